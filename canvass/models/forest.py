@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from canvass.operators.encoding import NUMERIC, Encoder
+from canvass.operators.encoding import Packing
 
 LEAF = -1
 
@@ -94,15 +94,6 @@ def _leaf_reached(nodes: list[Node], node_no: int, matrix: Matrix) -> np.ndarray
     return right + matrix.goes_left(node) * (left - right)
 
 
-def packed_entries(encoder: Encoder) -> dict[int, tuple[int, bool]]:
-    """For each slot: the entry of ``encoder.packed()`` that decides it, and whether it is numeric."""
-    return {
-        slot.slot: (entry, slot.kind == NUMERIC)
-        for entry, slots in enumerate(encoder.by_input())
-        for slot in slots
-    }
-
-
 def unpack(rows: pa.Array) -> np.ndarray:
     """A column of equally long arrays as a two-dimensional array, entries by rows."""
     values = rows.flatten().to_numpy()
@@ -118,12 +109,12 @@ def as_lists(values: pa.Array, rows: int) -> pa.ListArray:
 class Matrix:
     """A batch of packed rows that answers as if it were the wide one-hot matrix."""
 
-    def __init__(self, packed: np.ndarray, entries: dict[int, tuple[int, bool]]) -> None:
-        self.packed, self.entries, self.rows = packed, entries, packed.shape[1]
+    def __init__(self, packed: np.ndarray, packing: Packing) -> None:
+        self.packed, self.packing, self.rows = packed, packing, packed.shape[1]
 
     def column(self, slot: int) -> np.ndarray:
-        entry, is_numeric = self.entries[slot]
-        return self.packed[entry] if is_numeric else self.packed[entry] == slot
+        entry, code = self.packing[slot]
+        return self.packed[entry] if code is None else self.packed[entry] == code
 
     def goes_left(self, node: Node) -> np.ndarray:
         values = self.column(node.slot)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from canvass.models.forest import Forest, Matrix, as_lists, packed_entries, unpack
+from canvass.models.forest import Forest, Matrix, as_lists, unpack
 from canvass.operators import statistics
 from canvass.operators.cleaning import cap_outliers, impute_median, impute_mode
 from canvass.operators.encoding import Encoder
@@ -69,11 +69,11 @@ class ResponseModel:
         with NumPy, a whole Arrow batch per node.
         """
         forest, encoder = self.forest, self.tested()
-        entries = packed_entries(encoder)
+        packing = encoder.packing()
 
         @F.arrow_udf("array<double>")
         def evaluate_trees(packed: pa.Array) -> pa.Array:
-            log_odds = forest.log_odds(Matrix(unpack(packed), entries), stages)
+            log_odds = forest.log_odds(Matrix(unpack(packed), packing), stages)
             return as_lists(pa.array(log_odds.ravel()), len(packed))
 
         # Marked so that a filter on the score does not evaluate the trees a second time.

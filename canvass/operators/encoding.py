@@ -27,6 +27,8 @@ NUMERIC, INDICATOR = "numeric", "indicator"
 MISSING_LEVEL = "nan"
 MAX_SLOTS = 200_000
 
+Packing = dict[int, tuple[int, int | None]]
+
 
 def fit_one_hot(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
     """The layout: numeric features, then each categorical one's levels ascending, null last."""
@@ -75,19 +77,18 @@ def sparse_matrix(df: DataFrame, layout: DataFrame, row_id: str) -> DataFrame:
 
 def compare_layouts(fresh: DataFrame, saved: DataFrame) -> DataFrame:
     """Every matrix column of either layout, with both slots and whether they agree."""
-    both = union_all(
-        [fresh.withColumnRenamed("slot", "fresh_slot"), saved.withColumnRenamed("slot", "saved_slot")]
+    # Inside a struct, null equals null.
+    column = F.struct("feature", "kind", "level_text").alias("column")
+    both = fresh.select(column, F.col("slot").alias("fresh_slot")).join(
+        saved.select(column, F.col("slot").alias("saved_slot")), "column", "full"
     )
-    fresh_slot, saved_slot = F.max("fresh_slot"), F.max("saved_slot")
     status = (
-        F.when(saved_slot.isNull(), "fresh_only")
-        .when(fresh_slot.isNull(), "saved_only")
-        .when(fresh_slot == saved_slot, "same")
+        F.when(F.isnull("saved_slot"), "fresh_only")
+        .when(F.isnull("fresh_slot"), "saved_only")
+        .when(F.col("fresh_slot") == F.col("saved_slot"), "same")
         .otherwise("moved")
     )
-    return both.groupBy("feature", "kind", "level_text").agg(
-        fresh_slot.alias("fresh_slot"), saved_slot.alias("saved_slot"), status.alias("status")
-    )
+    return both.select("column.*", "fresh_slot", "saved_slot", status.alias("status"))
 
 
 class Slot(NamedTuple):
@@ -131,21 +132,35 @@ class Encoder:
     def packed(self) -> Column:
         """A matrix row as one double per feature, however wide the matrix is.
 
-        A numeric feature gives its value and a categorical one the slot that holds its 1.
+        A numeric feature gives its value and a categorical one the code of its level.
         A missing value and an unknown level both give NaN.
         """
         entries = (F.coalesce(_pack(slots), F.lit(float("nan"))) for slots in self.by_input())
         return F.array(*entries).cast("array<double>")
 
+    def packing(self) -> Packing:
+        """For each slot: the entry of ``packed`` that decides it and, for an indicator, its code."""
+        packing = {}
+        for entry, slots in enumerate(self.by_input()):
+            codes = {} if slots[0].kind == NUMERIC else level_codes(slots)
+            packing |= {slot.slot: (entry, codes.get(slot.level_text)) for slot in slots}
+        return packing
+
+
+def level_codes(slots: Sequence[Slot]) -> dict[str | None, int]:
+    """Numbers from 0 for the distinct levels of one feature's indicators."""
+    levels = dict.fromkeys(slot.level_text for slot in slots)
+    return {level: code for code, level in enumerate(levels)}
+
 
 def _pack(slots: Sequence[Slot]) -> Column:
     value = F.col(slots[0].feature)
     if slots[0].kind == NUMERIC:
         return value.cast("double")
-    slot_of = {slot.level_text: slot.slot for slot in slots}
-    missing_slot = slot_of.pop(None, None)
-    known = F.from_json(F.lit(json.dumps(slot_of)), "map<string,double>")
-    return F.when(value.isNull(), missing_slot).otherwise(known[value.cast("string")])
+    codes = level_codes(slots)
+    missing_code = codes.pop(None, None)
+    known = F.from_json(F.lit(json.dumps(codes)), "map<string,double>")
+    return F.when(value.isNull(), missing_code).otherwise(known[value.cast("string")])
 
 
 def _slot_value(slot: Slot) -> Column:

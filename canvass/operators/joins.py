@@ -112,10 +112,14 @@ def candidate_join(
     """Many-to-many join, for reports whose very result is the list of pairs.
 
     A large block of equal keys is cut into tiles of about ``tile_rows`` rows a side, so that no
-    task makes more than its share of the pairs. Both tables are read twice.
+    task makes more than its share of the pairs. Both tables are read several times.
     To pick one partner per row use ``linkage.nearest_match``, whose work stays linear.
     """
-    left, right = with_block_hash(left, on), with_block_hash(right, on)
+    if how == "left":
+        pairs = candidate_join(left, right, on, left_id, right_id, "inner", tile_rows)
+        alone = salted_join(left, right.select(*on).distinct(), on, left_id, "left_anti")
+        return pairs.unionByName(alone, allowMissingColumns=True)
+    left, right = (with_block_hash(rows.dropna(subset=list(on)), on) for rows in (left, right))
     large = large_blocks(left, right, tile_rows)
     tile = ["_block", "_left_strip", "_right_strip"]
     # A fixed count stops Spark from merging tiles, whose input is small but whose output is not.
@@ -137,4 +141,4 @@ def candidate_join(
 
     left_tiles = tiled(left, left_id, "left", "right")
     right_tiles = tiled(right, right_id, "right", "left")
-    return left_tiles.join(right_tiles, [*tile, *on], how).drop(*tile)
+    return left_tiles.join(right_tiles, [*tile, *on]).drop(*tile)

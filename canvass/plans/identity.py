@@ -11,7 +11,7 @@ from canvass.operators.clustering import connected_components, with_age_chains
 from canvass.operators.frames import union_all
 from canvass.operators.fuzzy import one_edit_join
 from canvass.operators.joins import candidate_join, join_back, lookup_join, salted_join, salts_used
-from canvass.operators.linkage import as_partners, closest_first, with_evidence
+from canvass.operators.linkage import as_partners, closest_first, order_candidates, with_evidence
 from canvass.operators.ranking import number_rows
 from canvass.plans.links import EVIDENCE
 from canvass.plans.prepare import BLOCK, NAME, CustomerFiles
@@ -45,6 +45,14 @@ def candidate_pairs(files: CustomerFiles, window_rows: int = WINDOW_ROWS) -> Dat
     return ranked.select(*pairs.columns, F.col("row_no").cast("int").alias("choice_no"))
 
 
+def candidates_for_review(files: CustomerFiles) -> DataFrame:
+    """Every contact beside each of its candidates, or alone, sorted for a person to read."""
+    contacts = files.contacts.select("campaign_id", *BLOCK, "title", "age", "company_email")
+    customers = files.customers.select("mortgage_id", *BLOCK, "title", "age", *MORTGAGE_KEY)
+    pairs = with_evidence(candidate_join(contacts, as_partners(customers), BLOCK, *IDS, "left"))
+    return order_candidates(pairs, ["first_name", "last_name", "area"], IDS)
+
+
 def link_with_second_choices(files: CustomerFiles, task_rows: int = TASK_ROWS) -> DataFrame:
     """One-to-one links in which whoever loses a partner takes the next best that is free."""
     keys = (CAMPAIGN_KEY, MORTGAGE_KEY)

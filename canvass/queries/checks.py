@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from canvass.operators import drift, quality
 from canvass.plans import validation
 from canvass.preset import AS_OF, CURRENT_MODEL, FEATURES
-from canvass.queries.features import model_tables, scoring_features
-from canvass.queries.inputs import catalog, customer_files, destination, table, table_to_parse
+from canvass.queries.features import scoring_features
+from canvass.queries.inputs import (
+    catalog,
+    customer_files,
+    destination,
+    model_tables,
+    table,
+    table_to_parse,
+)
 from canvass.sources import deliveries
 
 
@@ -27,6 +34,11 @@ def validate_scoring_run(
     )
 
 
+def check_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, keys, label leakage, feature types and gaps of the loaded tables, one row each."""
+    return validation.check_model_inputs(customer_files(spark, data_dir))
+
+
 def check_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file has its feed's columns, and no response if it is for scoring."""
     files = table(spark, data_dir, "csv_files")

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.models import store
 from canvass.operators import cleaning, encoding, sampling, statistics
 from canvass.plans import features, links, profiles
 from canvass.preset import CURRENT_MODEL, FEATURES, LABEL
-from canvass.queries.inputs import catalog, customer_files, destination, table, table_to_parse
+from canvass.queries.inputs import (
+    catalog,
+    customer_files,
+    destination,
+    model_tables,
+    table,
+    table_to_parse,
+)
 from canvass.sources import storage
 
 
@@ -22,12 +30,6 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.scoring_features(customer_files(spark, data_dir))
 
 
-def model_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The training and the scoring features, from one parse of the customer files."""
-    files = customer_files(spark, data_dir)
-    return features.training_features(files), features.scoring_features(files)
-
-
 def response_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response rate and lift for every level of every categorical feature."""
     return profiles.response_rate_by_level(training_features(spark, data_dir), FEATURES.categorical)
@@ -105,3 +107,17 @@ def encode_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring rows as the sparse matrix of the current model's saved encoder."""
     layout = catalog(spark, data_dir).layout(CURRENT_MODEL)
     return encoding.sparse_matrix(scoring_features(spark, data_dir), layout, "mortgage_id")
+
+
+def dense_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matrix with one named column per slot, for tools that want a plain wide table."""
+    encoder = encoding.Encoder.of(catalog(spark, data_dir).layout(CURRENT_MODEL))
+    return encoding.apply_one_hot(scoring_features(spark, data_dir), encoder, ["mortgage_id"])
+
+
+def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled contact's row of the current model's matrix as one array; NaN if missing."""
+    encoder = encoding.Encoder.of(catalog(spark, data_dir).layout(CURRENT_MODEL))
+    rows = training_features(spark, data_dir)
+    vectors = encoding.assemble_features(rows, encoder, ["campaign_id", LABEL])
+    return vectors.withColumn("features", vector_to_array("features"))

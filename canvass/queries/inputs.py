@@ -10,6 +10,7 @@ from canvass import preset
 from canvass.models.model import ResponseModel
 from canvass.models.store import ModelCatalog
 from canvass.operators.sizing import use_idle_cores
+from canvass.plans.features import scoring_features, training_features
 from canvass.plans.prepare import CustomerFiles
 from canvass.sources.tables import Tables
 from canvass.workspace import scratch_folder
@@ -30,6 +31,12 @@ def customer_files(spark: SparkSession, data_dir: str, as_of: date = preset.AS_O
     return CustomerFiles(*map(tables.read, ("campaign", "mortgage", "post_towns")), as_of)
 
 
+def model_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training and the scoring features, from one parse of the customer files."""
+    files = customer_files(spark, data_dir)
+    return training_features(files), scoring_features(files)
+
+
 def catalog(spark: SparkSession, data_dir: str) -> ModelCatalog:
     return ModelCatalog.of(Tables(spark, data_dir))
 

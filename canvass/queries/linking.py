@@ -13,6 +13,11 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.candidate_pairs(customer_files(spark, data_dir))
 
 
+def candidates_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contact beside its candidates' names and birth dates, sorted for manual review."""
+    return identity.candidates_for_review(customer_files(spark, data_dir))
+
+
 def link_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered contact with at most one customer, using each customer once."""
     return links.link_for_training(customer_files(spark, data_dir))

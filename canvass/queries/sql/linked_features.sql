@@ -34,8 +34,8 @@ SELECT
     age_c::DOUBLE AS age_c,
     hours_per_week::DOUBLE AS hours_per_week,
     demographic_characteristic::DOUBLE AS demographic_characteristic,
-    nullif(capital_gain, 'NaN') AS capital_gain,
-    nullif(capital_loss, 'NaN') AS capital_loss,
+    if(isnan(capital_gain), NULL, capital_gain) AS capital_gain,
+    if(isnan(capital_loss), NULL, capital_loss) AS capital_loss,
     occupation_level::DOUBLE AS occupation_level_c,
     education_num::DOUBLE AS education_num_c,
     familiarity_fb::DOUBLE AS familiarity_fb_c,

@@ -1,11 +1,16 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and running jobs side by side in it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,6 +24,14 @@ DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "canvass", settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(app_name: str = "canvass", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **settings}).getOrCreate()
+    configured = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
+    return configured.getOrCreate()
+
+
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], threads: int = 4) -> list[T]:
+    """Run independent jobs at once, so that one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]

@@ -56,12 +56,16 @@ def _infer_schema(text: DataFrame) -> StructType:
     return StructType([StructField(name, kind) for name, kind in zip(text.columns, kinds)])
 
 
+def is_csv(path: str) -> bool:
+    return path.lower().rstrip("/").endswith((".csv", ".csv.gz"))
+
+
 def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """A customer file by its declared schema: CSV if the path ends in ``.csv``, else Parquet.
 
     Columns that the file lacks are left out, so that ``quality.check_columns`` can tell.
     """
-    if path.lower().rstrip("/").endswith((".csv", ".csv.gz")):
+    if is_csv(path):
         return read_csv(spark, path, feed.columns, feed.extra_nulls, feed.row_id)
     present = spark.read.parquet(path).columns
     declared = StructType([field for field in feed.schema if field.name in present])

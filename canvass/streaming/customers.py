@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from canvass.models.model import ResponseModel, predict
 from canvass.operators.frames import union_all
 from canvass.operators.joins import lookup_join
-from canvass.operators.linkage import best_per_key
+from canvass.operators.linkage import nearest_match
 from canvass.plans import links
 from canvass.plans.features import features_of_customers
-from canvass.plans.prepare import NAME, CustomerFiles, with_birth_date
+from canvass.plans.prepare import BLOCK, NAME, CustomerFiles, with_birth_date
 from canvass.plans.scoring import IDS, SCORES
 from canvass.preset import MORTGAGE_KEY
 from canvass.sources.keyed_table import KeyedTable, changes_between
@@ -68,8 +68,8 @@ def score_arrivals(files: CustomerFiles, model: ResponseModel, output: str) -> D
     def scores(arrivals: DataFrame) -> DataFrame:
         book = replace(files, mortgage=arrivals)
         customers = book.customers_in_first_area
-        matched = links.match_customers(customers, _Namesakes(customers).among(contacts, "campaign_id"))
-        chosen = best_per_key(matched, ["mortgage_id"], links.scoring_order())
+        candidates = _Namesakes(customers).among(contacts, "campaign_id")
+        chosen = nearest_match(customers, candidates, BLOCK, "mortgage_id", "campaign_id")
         features = features_of_customers(chosen.withColumnRenamed("area", "postcode_area"), book)
         return predict(model, features).select(*IDS, *SCORES)
 
