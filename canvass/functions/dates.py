@@ -13,10 +13,10 @@ from canvass.functions.text import WHITE_SPACE
 
 
 class DateFormat(NamedTuple):
-    """A pattern for the whole text, and its groups rearranged as year-month-day."""
+    """A pattern for the whole text and, unless that is year-month-day, its groups in that form."""
 
     pattern: str
-    rearranged: str
+    rearranged: str | None = None
 
 
 _YEAR = "(?!0000)([0-9]{4})"
@@ -25,7 +25,7 @@ _DAY = "(0?[1-9]|[12][0-9]|3[01])"
 _PADDED_MONTH = "(0[1-9]|1[0-2])"
 _PADDED_DAY = "(0[1-9]|[12][0-9]|3[01])"
 
-YEAR_FIRST = DateFormat(f"{_YEAR}-{_PADDED_MONTH}-{_PADDED_DAY}", "$1-$2-$3")
+YEAR_FIRST = DateFormat(f"{_YEAR}-{_PADDED_MONTH}-{_PADDED_DAY}")
 MONTH_FIRST = DateFormat(f"{_MONTH}/{_DAY}/{_YEAR}", "$3-$1-$2")
 DAY_FIRST = DateFormat(f"{_DAY}/{_MONTH}/{_YEAR}", "$3-$2-$1")
 STANDARD_FORMATS = (YEAR_FIRST, MONTH_FIRST, DAY_FIRST)
@@ -55,7 +55,8 @@ _DECORATION = (
 
 def _read_format(text: Column, form: DateFormat) -> Column:
     whole = rf"\A{form.pattern}\z"
-    return F.when(text.rlike(whole), F.regexp_replace(text, whole, form.rearranged)).try_cast("date")
+    year_first = F.regexp_replace(text, whole, form.rearranged) if form.rearranged else text
+    return F.when(text.rlike(whole), year_first.try_cast("date"))
 
 
 def parse_date(col: Column, formats: Sequence[DateFormat] = STANDARD_FORMATS) -> Column:

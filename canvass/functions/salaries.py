@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from canvass.functions.text import strip_white_space
 
-# Pay periods in order of precedence: label, the wording that names it, payments a year.
+# Pay periods in order of precedence: label, the words that name it, payments a year.
 PAY_PERIODS = (
-    ("Annual", "year", 1.0),
-    ("Monthly", "month", 12.0),
-    ("Weekly", "week|pw", 52.14),
+    ("Annual", ("year",), 1.0),
+    ("Monthly", ("month",), 12.0),
+    ("Weekly", ("week", "pw"), 52.14),
 )
 
 # Wording that is no part of the currency.
@@ -60,12 +60,16 @@ def salary_amount(col: Column) -> Column:
 def salary_frequency(col: Column) -> Column:
     """Struct of the pay period's ``label`` and ``multiplier``; annual if the text names none."""
     wording = _wording(col)
-    periods = [
-        (wording.rlike(words), F.struct(F.lit(label).alias("label"), F.lit(n).alias("multiplier")))
-        for label, words, n in PAY_PERIODS
-    ]
-    annual = periods[0][1]
-    return F.coalesce(*(F.when(named, period) for named, period in periods), annual)
+
+    def period(label: str, multiplier: float) -> Column:
+        return F.struct(F.lit(label).alias("label"), F.lit(multiplier).alias("multiplier"))
+
+    named = (
+        F.when(wording.contains(word), period(label, multiplier))
+        for label, words, multiplier in PAY_PERIODS
+        for word in words
+    )
+    return F.coalesce(*named, period("Annual", 1.0))
 
 
 def annual_salary(col: Column) -> Column:

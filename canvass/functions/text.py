@@ -7,12 +7,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space, which includes tabs and no-break spaces.
+WHITE_SPACE_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
 def strip_white_space(col: Column) -> Column:
-    """Remove white space of any kind from both ends; ``trim`` removes only plain spaces."""
-    return F.regexp_replace(col, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
+    """Remove white space of any kind from both ends; a plain ``trim`` removes only spaces."""
+    return F.trim(col, F.lit(WHITE_SPACE_CHARACTERS))
 
 
 def fold_name(col: Column) -> Column:

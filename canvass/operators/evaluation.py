@@ -142,7 +142,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
 
 
 def approx_roc_auc(
-    df: DataFrame, label: str, score: str, by: Sequence[str] = (), points: int = 1000
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), points: int = 500
 ) -> DataFrame:
     """The area under the curve to within ``2 / points``, from one scan in bounded memory.
 

@@ -148,11 +148,7 @@ def shortlist(
     """
     left = with_block_hash(left, block)
     offers = with_block_hash(right.select(*block, "title", "age", right_id, *carry), block)
-    crowded = large_blocks(left, offers, crowd).select("_block")
-
-    def split(how: str) -> list[DataFrame]:
-        sides = ((left, left_id), (offers, right_id))
-        return [lookup_join(df, crowded, ["_block"], row_id, how) for df, row_id in sides]
+    crowded = large_blocks(left, offers, crowd).select("_block", F.lit(True).alias("_crowded"))
 
     def joined(askers: DataFrame, candidates: DataFrame) -> DataFrame:
         pairs = askers.join(as_partners(candidates), ["_block", *block], "left")
@@ -160,8 +156,13 @@ def shortlist(
 
     if crowded.isEmpty():
         return joined(left, offers)
-    searched = _search_by_age(*split("left_semi"), block, left_id, right_id, carry)
-    return joined(*split("left_anti")).unionByName(searched.drop("_block"))
+    marked = [
+        lookup_join(left, crowded, ["_block"], left_id),
+        lookup_join(offers, crowded, ["_block"], right_id),
+    ]
+    small = (rows.where(F.isnull("_crowded")).drop("_crowded") for rows in marked)
+    large = (rows.where("_crowded").drop("_crowded", "_block") for rows in marked)
+    return joined(*small).unionByName(_search_by_age(*large, block, left_id, right_id, carry))
 
 
 def _search_by_age(

@@ -49,6 +49,22 @@ class CustomerFiles:
         return self.customers.where("is_first_area")
 
 
+class Namesakes:
+    """Narrows tables to the names of some new rows, so that the rest is scanned but not linked.
+
+    Candidates and natural keys never cross names, so no other link can change. Names are compared
+    by hash; a collision only means that a name is linked again for nothing.
+    """
+
+    def __init__(self, new_rows: DataFrame) -> None:
+        self.names = materialize(new_rows.select(F.xxhash64(*NAME).alias("_name")).distinct())
+
+    def among(self, rows: DataFrame, row_id: str) -> DataFrame:
+        hashed = rows.withColumn("_name", F.xxhash64(*NAME))
+        found = lookup_join(hashed, self.names, ["_name"], row_id, "left_semi")
+        return materialize(found.drop("_name"))
+
+
 def prepare_campaign(campaign: DataFrame) -> DataFrame:
     """Suffix the columns and add ``area_c``, ``outer_code_c`` and, given answers, ``target``."""
     suffixed = suffix_columns(campaign, CAMPAIGN.suffix, keep=[CAMPAIGN.row_id])

@@ -1,84 +1,20 @@
-"""Bringing stored tables up to date with rows that arrived later."""
+"""Bringing stored scores and the target list up to date, scoring only what can have changed."""
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass import preset
 from canvass.models.model import ResponseModel
-from canvass.operators.frames import union_all
-from canvass.operators.joins import join_back, lookup_join, salts_used
 from canvass.operators.sizing import use_idle_cores
-from canvass.plans.prepare import NAME, CustomerFiles, with_name_parts
+from canvass.plans.prepare import NAME, CustomerFiles, Namesakes, with_name_parts
 from canvass.plans.scoring import MAILING_DETAILS, score_customers, target_list
-from canvass.preset import CAMPAIGN_KEY, RESPONSE
 from canvass.sources import storage
 from canvass.sources.keyed_table import KeyedTable, changes_between
 from canvass.sources.schemas import CAMPAIGN, MORTGAGE, Feed
-from canvass.workspace import materialize
-
-
-def stored_campaign(spark: SparkSession, output: str) -> KeyedTable:
-    """The campaign table that ``merge_late_replies`` maintains, with each row's winning reply."""
-    return KeyedTable(spark, f"{output}/campaign", [CAMPAIGN.row_id])
-
-
-def merge_late_replies(campaign: DataFrame, replies: DataFrame, output: str) -> DataFrame:
-    """Give every contact in the stored copy of ``campaign`` their latest yes or no.
-
-    A reply replaces only an older one, so merging the same replies again changes nothing. Replies
-    that match no contact are written to ``<output>/unmatched_replies``. Returns each contact's
-    stored answer, and how it differs from the answer in ``campaign``.
-    """
-    table = stored_campaign(campaign.sparkSession, output)
-    no_reply = {"reply_id": F.lit(None).cast("long"), "replied_at": F.lit(None).cast("timestamp_ntz")}
-    table.apply("campaign", campaign.withColumns(no_reply))
-    contacts = table.read()
-
-    # Structs compare field by field with null first, which makes a null time the oldest.
-    recency = F.struct("replied_at", "reply_id")
-    answers = replies.where(F.col(RESPONSE).isin(preset.YES, preset.NO))
-    reply = F.struct(recency.alias("recency"), RESPONSE).alias("reply")
-    by_key = materialize(
-        union_all([contacts.select(*CAMPAIGN_KEY, "campaign_id"), answers.select(*CAMPAIGN_KEY, "reply_id", reply)])
-        .dropna(subset=list(CAMPAIGN_KEY))
-        .groupBy(*CAMPAIGN_KEY)
-        .agg(
-            F.max("reply").alias("reply"),
-            salts_used("campaign_id"),
-            salts_used("reply_id").alias("reply_salts"),
-        )
-        .where(F.col("reply").isNotNull() & (F.size("_salts") > 0))
-    )
-    answered = join_back(contacts, by_key.drop("reply_salts"), CAMPAIGN_KEY, "campaign_id", "inner")
-    winner = {
-        RESPONSE: F.col("reply")[RESPONSE],
-        "reply_id": F.col("reply.recency.reply_id"),
-        "replied_at": F.col("reply.recency.replied_at"),
-    }
-    updates = materialize(
-        answered.where(F.col("reply.recency") > recency).withColumns(winner).drop("reply")
-    )
-    if not updates.isEmpty():
-        table.apply(f"replies-{uuid.uuid4().hex}", updates)
-
-    matched_keys = by_key.select(*CAMPAIGN_KEY, F.col("reply_salts").alias("_salts"))
-    unmatched = join_back(answers, matched_keys, CAMPAIGN_KEY, "reply_id", "left_anti")
-    storage.write_table(unmatched.distinct(), f"{output}/unmatched_replies")
-
-    original = campaign.select("campaign_id", F.col(RESPONSE).alias("original"))
-    change_kind = (
-        F.when(F.col(RESPONSE).eqNullSafe(F.col("original")), "unchanged")
-        .when(F.col("original").isNull(), "filled")
-        .otherwise("changed")
-    )
-    merged = table.read().join(original, "campaign_id")
-    return merged.select("campaign_id", RESPONSE, "reply_id", change_kind.alias("change_kind"))
 
 
 def stored_scores(spark: SparkSession, output: str) -> KeyedTable:
@@ -91,23 +27,16 @@ def _is_before(feed: Feed, cutoff: date) -> Column:
 
 
 def _touched_since(files: CustomerFiles, cutoff: date) -> CustomerFiles:
-    """All rows, old and new, that share a name with a new row.
-
-    Candidates and natural keys never cross names, so no other customer's score can change.
-    """
-    # A hash collision only means that a name is scored again for nothing.
-    name_hash = F.xxhash64(*NAME).alias("name_hash")
-    campaign = files.campaign.select("*", name_hash)
+    """All rows, old and new, that share a name with a new row."""
     named = with_name_parts(use_idle_cores(files.mortgage, MORTGAGE.row_id))
-    mortgage = named.select(*files.mortgage.columns, name_hash)
-    tables = ((CAMPAIGN, campaign), (MORTGAGE, mortgage))
-    arrivals = union_all(rows.where(~_is_before(feed, cutoff)).select("name_hash") for feed, rows in tables)
-    touched = materialize(arrivals.distinct())
-    campaign, mortgage = (
-        materialize(lookup_join(rows, touched, ["name_hash"], feed.row_id, "left_semi").drop("name_hash"))
-        for feed, rows in tables
+    new_contacts = files.campaign.where(~_is_before(CAMPAIGN, cutoff))
+    new_customers = named.where(~_is_before(MORTGAGE, cutoff))
+    touched = Namesakes(new_contacts.select(*NAME).union(new_customers.select(*NAME)))
+    return replace(
+        files,
+        campaign=touched.among(files.campaign, CAMPAIGN.row_id),
+        mortgage=touched.among(named, MORTGAGE.row_id).select(*files.mortgage.columns),
     )
-    return replace(files, campaign=campaign, mortgage=mortgage)
 
 
 def refresh_target_list(

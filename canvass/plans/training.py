@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import warnings
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from canvass.operators.sampling import TEST, TRAIN, sample, stratified_folds, st
 from canvass.plans.features import training_features
 from canvass.plans.prepare import CustomerFiles
 from canvass.preset import FEATURES, LABEL, SENSITIVE_FEATURES, FeatureSet
+from canvass.session import concurrently
 from canvass.sources import storage
 from canvass.workspace import materialize
 
@@ -135,12 +137,13 @@ def holdout_metrics(predictions: DataFrame, trees: int) -> DataFrame:
 def report_on_model(data: TrainingSet, model: ResponseModel, output: str) -> DataFrame:
     """Write the model's evaluation and explanation tables, and return its headline metrics."""
     spark = data.rows.sparkSession
-    predictions = storage.write_table(data.predictions(model), f"{output}/predictions")
+    by_row = {
+        "predictions": data.predictions(model),
+        "contributions": explain.shap_values(model, data.test, ROW_ID),
+    }
+    predictions, contributions = storage.write_tables(by_row, output).values()
     test, layout = sample(predictions, TEST), model.layout(spark)
     importances = explain.feature_importance(model.nodes(spark), layout)
-    contributions = storage.write_table(
-        explain.shap_values(model, data.test, ROW_ID), f"{output}/contributions"
-    )
     tables = {
         "roc_curve": evaluation.roc_curve(test, LABEL, SCORE),
         "confusion_matrix": evaluation.confusion_matrix(test, LABEL, PREDICTION),
@@ -148,8 +151,7 @@ def report_on_model(data: TrainingSet, model: ResponseModel, output: str) -> Dat
         "top_features": explain.top_features(importances),
         "contribution_summary": explain.shap_summary(contributions, layout),
     }
-    for name, table in tables.items():
-        storage.write_table(table, f"{output}/{name}")
+    storage.write_tables(tables, output)
     # Written last, so that its presence shows the report to be complete.
     metrics = holdout_metrics(predictions, len(model.forest.trees))
     return storage.write_table(metrics, f"{output}/metrics")
@@ -213,4 +215,5 @@ def compare_without_features(
             "auc_score",
         )
 
-    return union_all(measured(name, variant) for name, variant in variants.items())
+    fits = [partial(measured, name, variant) for name, variant in variants.items()]
+    return union_all(concurrently(data.rows.sparkSession, fits))

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvass.plans import refresh
+from canvass.plans import refresh, replies
 from canvass.preset import AS_OF
 from canvass.queries.inputs import current_model, customer_files, destination, table
 from canvass.sources.tables import Tables
@@ -53,8 +53,8 @@ def stream_ingest_quality(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_reply_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily replies and response rate from a stream that delivers some twice or late."""
-    replies = _stream(spark, data_dir, "campaign_replies")
-    return monitors.count_replies(replies, destination(spark, output))
+    arrivals = _stream(spark, data_dir, "campaign_replies")
+    return monitors.count_replies(arrivals, destination(spark, output))
 
 
 def stream_score_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,8 +65,8 @@ def stream_score_monitor(spark: SparkSession, data_dir: str, output: str | None
 
 def merge_late_replies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge separately delivered answers into a stored copy of the campaign file."""
-    campaign, replies = table(spark, data_dir, "campaign"), table(spark, data_dir, "campaign_replies")
-    return refresh.merge_late_replies(campaign, replies, destination(spark, output))
+    campaign, answers = map(Tables(spark, data_dir).read, ("campaign", "campaign_replies"))
+    return replies.merge_late_replies(campaign, answers, destination(spark, output))
 
 
 def refresh_target_list(

@@ -17,6 +17,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    store, location = locate(spark, path)
+    return store.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     store, location = locate(spark, path)
     return store.getFileStatus(location).isDirectory()

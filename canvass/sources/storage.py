@@ -8,12 +8,14 @@ result in place. Nothing is deleted; expire old versions with the store's lifecy
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canvass.session import concurrently
 from canvass.sources import files
 
 _MARKER = "_COMMITTED"
@@ -74,6 +76,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
         return write_parquet(df, folder)
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``write_table`` for several independent tables at once, each under its name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
+    return dict(zip(tables, concurrently(spark, writes)))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``write_table`` last stored at ``path``."""
     return spark.read.parquet(latest(spark, path))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canvass.sources import files
-from canvass.sources.schemas import SCHEMAS
+from canvass.sources.csv_files import read_feed
+from canvass.sources.schemas import FEEDS, SCHEMAS
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -17,7 +19,10 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of ``schemas.SCHEMAS``, stored as ``<folder>/<name>.parquet``."""
+    """The tables of ``schemas.SCHEMAS``, stored as ``<folder>/<name>.parquet``.
+
+    The two customer files may instead be headered CSV, named ``<folder>/<name>.csv``.
+    """
 
     spark: SparkSession
     folder: str
@@ -26,7 +31,11 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, self.path(name), name)
+        feed = next((feed for feed in FEEDS if feed.name == name), None)
+        if feed is None or files.exists(self.spark, self.path(name)):
+            return read_parquet(self.spark, self.path(name), name)
+        rows = read_feed(self.spark, f"{self.folder}/{name}.csv", feed)
+        return rows.withColumn(feed.timestamp, F.lit(None).cast("timestamp_ntz"))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, those added later included."""

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from canvass.models.model import ResponseModel, predict
 from canvass.operators.frames import union_all
-from canvass.operators.joins import lookup_join
 from canvass.operators.linkage import nearest_match
 from canvass.plans import links
 from canvass.plans.features import features_of_customers
-from canvass.plans.prepare import BLOCK, NAME, CustomerFiles, with_birth_date
+from canvass.plans.prepare import BLOCK, CustomerFiles, Namesakes, with_birth_date
 from canvass.plans.scoring import IDS, SCORES
 from canvass.preset import MORTGAGE_KEY
 from canvass.sources.keyed_table import KeyedTable, changes_between
@@ -45,36 +44,21 @@ def upsert_customers(mortgage: DataFrame, output: str) -> DataFrame:
         return maintain_aggregate(latest, MORTGAGE_KEY, output)
 
 
-class _Namesakes:
-    """Narrows standing tables to the names in a batch, so that they are scanned but not shuffled.
-
-    Candidates and natural keys never cross names, so no other row can matter to the batch.
-    """
-
-    def __init__(self, records: DataFrame) -> None:
-        self.names = materialize(records.select(F.xxhash64(*NAME).alias("name_hash")).distinct())
-
-    def among(self, rows: DataFrame, row_id: str) -> DataFrame:
-        hashed = rows.withColumn("name_hash", F.xxhash64(*NAME))
-        found = lookup_join(hashed, self.names, ["name_hash"], row_id, "left_semi")
-        return materialize(found.drop("name_hash"))
-
-
 def score_arrivals(files: CustomerFiles, model: ResponseModel, output: str) -> DataFrame:
     """Score each row of the streaming ``files.mortgage`` alone, with its own best contact."""
-    contacts = files.contacts
     path = f"{output}/table"
 
     def scores(arrivals: DataFrame) -> DataFrame:
-        book = replace(files, mortgage=arrivals)
-        customers = book.customers_in_first_area
-        candidates = _Namesakes(customers).among(contacts, "campaign_id")
-        chosen = nearest_match(customers, candidates, BLOCK, "mortgage_id", "campaign_id")
+        customers = replace(files, mortgage=arrivals).customers_in_first_area
+        campaign = Namesakes(customers).among(files.campaign, "campaign_id")
+        book = replace(files, mortgage=arrivals, campaign=campaign)
+        chosen = nearest_match(customers, book.contacts, BLOCK, "mortgage_id", "campaign_id")
         features = features_of_customers(chosen.withColumnRenamed("area", "postcode_area"), book)
         return predict(model, features).select(*IDS, *SCORES)
 
     drain(files.mortgage, output, lambda batch, tag: append_once(scores(batch), path, tag))
-    return read_appended(contacts.sparkSession, path) or scores(no_rows(files.mortgage))
+    stored = read_appended(files.mortgage.sparkSession, path)
+    return scores(no_rows(files.mortgage)) if stored is None else stored
 
 
 def link_contacts(files: CustomerFiles, output: str) -> DataFrame:
@@ -94,7 +78,7 @@ def link_contacts(files: CustomerFiles, output: str) -> DataFrame:
 
     def relink(batch: DataFrame, tag: str) -> None:
         contacts = replace(files, campaign=batch).contacts
-        namesakes = _Namesakes(contacts)
+        namesakes = Namesakes(contacts)
         matched = links.match_contacts(contacts, namesakes.among(customers, "mortgage_id"))
         # Reading from before this batch makes a replay find the same changes as the first try.
         if set(choices.tags()) - {tag}:

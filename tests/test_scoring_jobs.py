@@ -9,6 +9,7 @@ import pytest
 
 from canvass import cli
 from canvass.plans import refresh
+from canvass.plans.replies import merge_late_replies, stored_campaign
 from canvass.plans.scoring import IDS, SCORES
 from canvass.queries import scoring, sql, updates
 from canvass.sources import storage
@@ -72,9 +73,10 @@ def test_refresh_reaches_the_scores_of_a_full_run_and_can_be_repeated(spark, awk
 
 def test_replies_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
     campaign, replies = map(Tables(spark, awkward_dir).read, ("campaign", "campaign_replies"))
+    merge_late_replies(campaign.where("campaign_id < 50"), replies.limit(0), str(tmp_path))
     for delivery in ("reply_id % 2 = 0", "reply_id % 2 = 1", "true"):
-        merged = refresh.merge_late_replies(campaign, replies.where(delivery), str(tmp_path))
-    assert len(refresh.stored_campaign(spark, str(tmp_path)).tags()) == 3
+        merged = merge_late_replies(campaign, replies.where(delivery), str(tmp_path))
+    assert len(stored_campaign(spark, str(tmp_path)).tags()) == 4
     assert_same_rows(merged, sql_result(awkward_dir, sql.statement("merge_late_replies")))
     unmatched = """SELECT DISTINCT * FROM campaign_replies
         ANTI JOIN campaign USING (first_name, last_name, company_email)
