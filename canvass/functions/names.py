@@ -25,7 +25,7 @@ RARE_SUFFIXES = tuple("bsc cbe dds esq frs jnr kc llb mba mbe mp msc obe qc snr"
 RARE_PARTICLES = tuple("al bin bint da das del della den di dos el ibn st ten ter zu".split())
 
 # What gets typed when the name is not known.
-PLACEHOLDERS = ("unknown", "not known", "not given", "no name", "n/a", "none", "null", "tbc", "test")
+PLACEHOLDERS = ("unknown", "not known", "not given", "no name", "n/a", "none", "null", "tbc")
 
 NAME_PARTS = ("title", "first", "middle", "last")
 

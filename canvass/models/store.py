@@ -92,7 +92,9 @@ class ModelCatalog:
         header = _named(self.models, name).first()
         if header is None:
             raise KeyError(f"No saved model is named {name!r}")
-        return ResponseModel(*_model(header.base_score, self.layout(name), _named(self.trees, name)))
+        return ResponseModel(
+            *_model(header.base_score, self.layout(name), _named(self.trees, name))
+        )
 
 
 def _named(table: DataFrame, name: str) -> DataFrame:

@@ -88,7 +88,9 @@ def _records(
     side = F.lit(is_left).alias("is_left")
     person = F.to_json(F.struct(side, *key)).alias("person")
     comparable = table.dropna(subset=[*name, "area"])
-    return comparable.select(*name, F.col(row_id).alias("row_id"), side, person, "area", "title", "age")
+    return comparable.select(
+        *name, F.col(row_id).alias("row_id"), side, person, "area", "title", "age"
+    )
 
 
 def _with_candidates(records: DataFrame, name: Sequence[str]) -> DataFrame:
@@ -100,7 +102,9 @@ def _with_candidates(records: DataFrame, name: Sequence[str]) -> DataFrame:
         .where(F.col("lefts").between(1, F.col("rows") - 1))
     )
     name_rows = F.sum("rows").over(Window.partitionBy(*name)).alias("name_rows")
-    return join_back(records, two_sided.select(*block, "_salts", name_rows), block, "row_id", "inner")
+    return join_back(
+        records, two_sided.select(*block, "_salts", name_rows), block, "row_id", "inner"
+    )
 
 
 def _only_pairs(records: DataFrame, name: Sequence[str]) -> DataFrame:
@@ -144,7 +148,7 @@ class _Lane:
         return stack[-1] if stack else None
 
     def nearest(self, age: int | None) -> Iterator[tuple[float, _Record]]:
-        """Gap and record of the best choice on either side of ``age``; an unknown gap is infinite."""
+        """The best choice on either side of ``age``, with its gap; an unknown gap is infinite."""
         if age is not None:
             for offset in (0, -1):
                 while 0 <= (at := bisect_left(self.ages, age) + offset) < len(self.ages):

@@ -15,8 +15,9 @@ from canvass.functions.recoding import flag
 
 def cap_outliers(df: DataFrame, bounds: DataFrame) -> DataFrame:
     """Clamp each feature to its fences from ``statistics.iqr_bounds``; null stays null."""
+    fences = bounds.select("feature", "lower_fence", "upper_fence").dropna().collect()
     capped = {}
-    for name, lower, upper in bounds.select("feature", "lower_fence", "upper_fence").dropna().collect():
+    for name, lower, upper in fences:
         value = F.col(name)
         capped[name] = F.when(value > upper, upper).when(value < lower, lower).otherwise(value)
     return df.withColumns(capped)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.operators.frames import feature_rows, levels_long, numbers_long, union_all
+from canvass.operators.frames import feature_rows, levels_long, numbers_long
 from canvass.operators.ranking import running_totals
 from canvass.workspace import materialize
 
@@ -53,7 +53,8 @@ def feature_drift(
 
     # Rounding is slow, so it is applied to distinct values rather than to rows.
     distinct_values = numbers_long(both, numeric, sides).groupBy("feature", "value").agg(*totals)
-    values = distinct_values.groupBy("feature", F.round("value", DECIMALS).alias("value")).agg(*totals)
+    rounded = F.round("value", DECIMALS).alias("value")
+    values = distinct_values.groupBy("feature", rounded).agg(*totals)
     present = F.col("value").isNotNull()
     known = values.withColumns({f"{side}_n": F.col(side) * present.cast("int") for side in sides})
     ranked = running_totals(known, ["feature"], ["value"], ["train_n", "score_n"])

@@ -31,7 +31,9 @@ MAX_SLOTS = 200_000
 Packing = dict[int, tuple[int, int | None]]
 
 
-def fit_one_hot(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
+def fit_one_hot(
+    df: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = ()
+) -> DataFrame:
     """The layout: numeric features, then each categorical one's levels ascending, null last."""
     columns = union_all(
         [
@@ -140,7 +142,7 @@ class Encoder:
         return F.array(*entries).cast("array<double>")
 
     def packing(self) -> Packing:
-        """For each slot: the entry of ``packed`` that decides it and, for an indicator, its code."""
+        """Per slot: the entry of ``packed`` that decides it and, for an indicator, its code."""
         packing = {}
         for entry, slots in enumerate(self.by_input()):
             codes = {} if slots[0].kind == NUMERIC else level_codes(slots)

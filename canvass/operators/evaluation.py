@@ -63,7 +63,9 @@ def classification_metrics(
     )
 
 
-def precision_recall(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+def precision_recall(
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Precision and recall of class 1."""
     metrics = classification_metrics(df, label, prediction, by)
     return metrics.select(*by, "precision_rate", "recall_rate")
@@ -74,11 +76,15 @@ def accuracy(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ())
     return classification_metrics(df, label, prediction, by).select(*by, "accuracy")
 
 
-def confusion_matrix(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+def confusion_matrix(
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Four rows per group, with the ``row_count`` of each actual and predicted class."""
     cells = (
         F.struct(
-            F.lit(actual).alias(label), F.lit(guess).alias(prediction), F.col(cell).alias("row_count")
+            F.lit(actual).alias(label),
+            F.lit(guess).alias(prediction),
+            F.col(cell).alias("row_count"),
         )
         for cell, (actual, guess) in _CELLS.items()
     )
@@ -112,7 +118,8 @@ def roc_curve(
     listed = F.when(F.col("kept_so_far") == 1, F.array(origin, point)).otherwise(F.array(point))
     return (
         points.select(*by, F.inline(listed), "neg_total", "pos_total")
-        .withColumns({"fpr": F.try_divide("fp", "neg_total"), "tpr": F.try_divide("tp", "pos_total")})
+        .withColumn("fpr", F.try_divide("fp", "neg_total"))
+        .withColumn("tpr", F.try_divide("tp", "pos_total"))
         .drop("neg_total", "pos_total")
     )
 
@@ -151,7 +158,8 @@ def approx_roc_auc(
     """
     midpoints = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
     sketches = df.groupBy(*by, label).agg(
-        F.count("*").alias("rows"), F.percentile_approx(score, midpoints, 5 * points).alias("scores")
+        F.count("*").alias("rows"),
+        F.percentile_approx(score, midpoints, 5 * points).alias("scores"),
     )
     is_positive = F.col(label) == 1
     stand_ins = (

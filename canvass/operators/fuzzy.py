@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators.joins import candidate_join, join_back, salts_used
@@ -13,13 +13,11 @@ from canvass.workspace import materialize
 
 def _signatures(df: DataFrame, exact: Sequence[str], text: str) -> DataFrame:
     """One row for the text itself and one for each way of deleting a character from it."""
-    spelling, length = F.col(text), F.length(text)
 
-    def without(position):
-        rest = F.concat(spelling.substr(F.lit(1), position - 1), spelling.substr(position + 1, length))
-        return F.xxhash64(*exact, rest)
+    def without(position: Column) -> Column:
+        return F.xxhash64(*exact, F.overlay(text, F.lit(""), position, 1))
 
-    variants = F.array_distinct(F.transform(F.sequence(F.lit(1), length + 1), without))
+    variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
     return df.withColumn("_signature", F.explode(variants))
 
 

@@ -129,15 +129,11 @@ def candidate_join(
         return F.greatest(F.ceil(F.col(f"{side}_rows") / tile_rows), F.lit(1))
 
     def tiled(rows: DataFrame, row_id: str, side: str, other: str) -> DataFrame:
-        own_strip = F.pmod(F.xxhash64(row_id), strips(side))
-        every_strip = F.explode(F.sequence(F.lit(0), strips(other) - 1))
-        return (
-            lookup_join(rows, large, ["_block"], row_id)
-            .select(
-                *rows.columns, own_strip.alias(f"_{side}_strip"), every_strip.alias(f"_{other}_strip")
-            )
-            .repartition(partitions, *tile, *on)
-        )
+        own_strip = F.pmod(F.xxhash64(row_id), strips(side)).alias(f"_{side}_strip")
+        every_strip = F.explode(F.sequence(F.lit(0), strips(other) - 1)).alias(f"_{other}_strip")
+        sized = lookup_join(rows, large, ["_block"], row_id)
+        copies = sized.select(*rows.columns, own_strip, every_strip)
+        return copies.repartition(partitions, *tile, *on)
 
     left_tiles = tiled(left, left_id, "left", "right")
     right_tiles = tiled(right, right_id, "right", "left")

@@ -97,7 +97,10 @@ def unique_claim(
     if on_conflict != "unmatch":
         raise ValueError(f"on_conflict must be 'drop' or 'unmatch', not {on_conflict!r}")
     won = F.col("_winner") == F.col(row_id)
-    settled = {claimed_id: F.when(won, F.col(claimed_id)), "lost_to": F.when(~won, F.col("_winner"))}
+    settled = {
+        claimed_id: F.when(won, F.col(claimed_id)),
+        "lost_to": F.when(~won, F.col("_winner")),
+    }
     judged = with_first_of_key(materialize(claims), claim, order, row_id, "_winner")
     return judged.withColumns(settled).drop("_alone", "_winner")
 
@@ -223,7 +226,8 @@ def _nearest_offer(lane: Sequence[str], right_id: str) -> Column:
         )
         found = F.min(passed).over(profiles.orderBy(position))
         gap = absolute_gap(age, found["age"])
-        return F.when(gap.isNotNull(), F.struct(gap.alias("age_diff"), found["offer"].alias("offer")))
+        choice = F.struct(gap.alias("age_diff"), found["offer"].alias("offer"))
+        return F.when(gap.isNotNull(), choice)
 
     ageless = F.struct(
         F.lit(None).cast("long").alias("age_diff"), F.min(offer).over(profiles).alias("offer")

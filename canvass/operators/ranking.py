@@ -56,7 +56,7 @@ class SortedRanges:
         )
 
     def neighbours(self, ranged: DataFrame, value: Column) -> DataFrame:
-        """Add the non-null ``value`` of the row ``before`` and ``after``; null at a group's ends."""
+        """Add the non-null ``value`` of the row ``before`` and ``after``, if there is one."""
         local = ranged.withColumns(
             {"before": F.lag(value).over(self.within), "after": F.lead(value).over(self.within)}
         )

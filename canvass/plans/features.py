@@ -101,7 +101,9 @@ def features_of_customers(
 ) -> DataFrame:
     """The features of matched customer records, whose age comes from the date of birth."""
     customers = links.join(files.mortgage.drop("full_name"), "mortgage_id", "left")
-    linked = optional_join(customers, _contact_details(files.campaign), "campaign_id", "mortgage_id")
+    linked = optional_join(
+        customers, _contact_details(files.campaign), "campaign_id", "mortgage_id"
+    )
     contact_area = F.when(F.col("campaign_id").isNotNull(), F.col("postcode_area"))
     aged = replace_columns(linked.withColumn("area_c", contact_area), {"age": "age_c"})
     return build_features(aged, ["mortgage_id", "campaign_id", *keep])

@@ -57,10 +57,13 @@ def ingest_files(files: DataFrame, lines: DataFrame, feed: Feed, path: str) -> L
             sorted_out = kept.withColumn("part", F.when(is_ok, ROWS).otherwise(QUARANTINE))
             sorted_out.write.partitionBy("part").parquet(f"{folder}/lines")
             new_files.write.parquet(f"{folder}/files")
-    return LoadedFeed(feed, *(_read_part(spark, path, part, kept.schema) for part in (ROWS, QUARANTINE)))
+    rows, quarantine = (_read_part(spark, path, part, kept.schema) for part in (ROWS, QUARANTINE))
+    return LoadedFeed(feed, rows, quarantine)
 
 
 def _read_part(spark: SparkSession, path: str, part: str, schema: StructType) -> DataFrame:
     loads = storage.versions(spark, path)
-    folders = [found for load in loads for found in matching(spark, load.path, f"lines/part={part}")]
+    folders = [
+        found for load in loads for found in matching(spark, load.path, f"lines/part={part}")
+    ]
     return spark.read.schema(schema).parquet(*folders)

@@ -29,7 +29,9 @@ def response_rate_by_area(training_links: DataFrame) -> DataFrame:
 
 def _side_by_side(contacts: DataFrame, customers: DataFrame, *keys: str) -> DataFrame:
     """The ``contacts`` and ``customers`` per value of the keys. Pairs are their product."""
-    both = union_all([contacts.select(*keys, "campaign_id"), customers.select(*keys, "mortgage_id")])
+    both = union_all(
+        [contacts.select(*keys, "campaign_id"), customers.select(*keys, "mortgage_id")]
+    )
     return both.groupBy(*keys).agg(
         F.count("campaign_id").alias("contacts"), F.count("mortgage_id").alias("customers")
     )
@@ -42,9 +44,9 @@ def largest_name_blocks(files: CustomerFiles, k: int = 100) -> DataFrame:
     blocks = materialize(paired.where(F.col("pairs") > 0))
     all_pairs = blocks.agg(F.sum(F.col("pairs").cast("double"))).scalar()
     names = ["first_name", "last_name", "area"]
-    return top_rows(blocks, [F.desc("pairs"), *names], k).select(
-        "place", *names, "contacts", "customers", "pairs", (F.col("pairs") / all_pairs).alias("pair_share")
-    )
+    pair_share = (F.col("pairs") / all_pairs).alias("pair_share")
+    largest = top_rows(blocks, [F.desc("pairs"), *names], k)
+    return largest.select("place", *names, "contacts", "customers", "pairs", pair_share)
 
 
 def _stages(rows: DataFrame, stages: dict[tuple[str, str], tuple[Column, ...]]) -> DataFrame:

@@ -29,7 +29,9 @@ def backtest(
         for name, model in models.items()
     }
     all_stages = F.concat(*(_log_odds(models[name], counts) for name, counts in stages.items()))
-    scored = materialize(labelled.select(label, F.posexplode(all_stages).alias("stage", "log_odds")))
+    scored = materialize(
+        labelled.select(label, F.posexplode(all_stages).alias("stage", "log_odds"))
+    )
 
     guess = predicted(probability(F.col("log_odds")))
     against_truth = F.when(F.col(label) == 1, -F.col("log_odds")).otherwise(F.col("log_odds"))

@@ -69,7 +69,9 @@ def prepare_campaign(campaign: DataFrame) -> DataFrame:
     """Suffix the columns and add ``area_c``, ``outer_code_c`` and, given answers, ``target``."""
     suffixed = suffix_columns(campaign, CAMPAIGN.suffix, keep=[CAMPAIGN.row_id])
     postcode = split_postcode(F.col("postcode_c"))
-    prepared = compute_once(suffixed, area_c=postcode["area"], outer_code_c=postcode["outward_code"])
+    prepared = compute_once(
+        suffixed, area_c=postcode["area"], outer_code_c=postcode["outward_code"]
+    )
     if preset.RESPONSE not in campaign.columns:
         return prepared
     target = encode_target(F.col("created_account_c"), preset.YES, preset.NO)

@@ -64,7 +64,9 @@ def salary_profile(mortgage: DataFrame) -> DataFrame:
     """Per currency text and pay period: rows, unread amounts and the spread of yearly pay."""
     keys = ["currency", "salary_frequency"]
     salary = F.when(F.col("amount").isNotNull(), F.col("salary_calculated"))
-    counted = materialize(with_salary_features(mortgage).groupBy(*keys, salary.alias("value")).count())
+    counted = materialize(
+        with_salary_features(mortgage).groupBy(*keys, salary.alias("value")).count()
+    )
     middle = exact_quantiles(counted, keys, [0.5], weight="count").select(*keys, "quantile")
     with_amount = F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0))
     return (

@@ -78,4 +78,6 @@ def _list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     in_old, in_new = F.col("in_old"), F.col("in_new")
     kind = F.when(in_old & in_new, "kept").when(in_new, "added").otherwise("removed")
     listed = state(old, "old").join(state(new, "new"), "mortgage_id", "full").where(in_old | in_new)
-    return listed.select("mortgage_id", kind.alias("change_kind"), "old_probability", "new_probability")
+    return listed.select(
+        "mortgage_id", kind.alias("change_kind"), "old_probability", "new_probability"
+    )

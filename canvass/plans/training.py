@@ -17,7 +17,7 @@ from canvass.models.shapley import expected_log_odds
 from canvass.models.tuning import TREE_COUNT_GRID, Grid, Metric, grid_search
 from canvass.operators import evaluation, quality
 from canvass.operators.encoding import Encoder, fit_one_hot
-from canvass.operators.frames import union_all
+from canvass.operators.frames import feature_rows, union_all
 from canvass.operators.ranking import top_rows
 from canvass.operators.sampling import TEST, TRAIN, sample, stratified_folds, stratified_split
 from canvass.plans.features import training_features
@@ -63,7 +63,10 @@ def _encoder(train: DataFrame, features: FeatureSet) -> Encoder:
 
 
 def fit_model(
-    data: TrainingSet, model_path: str, params: BoostingParams = BoostingParams(), clean: bool = False
+    data: TrainingSet,
+    model_path: str,
+    params: BoostingParams = BoostingParams(),
+    clean: bool = False,
 ) -> ResponseModel:
     """Fit one model, save it, and return it as loaded back.
 
@@ -92,7 +95,8 @@ def search_settings(
 ) -> DataFrame:
     """Cross-validate the grid on the train part: one row per setting and fold."""
     folded = materialize(stratified_folds(data.train, LABEL, ROW_ID))
-    return grid_search(folded, _encoder(folded, data.features), LABEL, grid, base, refit=False).results
+    encoder = _encoder(folded, data.features)
+    return grid_search(folded, encoder, LABEL, grid, base, refit=False).results
 
 
 def tune_model(
@@ -102,7 +106,7 @@ def tune_model(
     base: BoostingParams = BoostingParams(),
     metric: Metric = "accuracy",
 ) -> ResponseModel:
-    """Refit the grid's best setting, save it with the search results and return it as loaded back."""
+    """Refit the best setting, save it with the search results, and return it as loaded back."""
     spark = data.rows.sparkSession
     folded = materialize(stratified_folds(data.train, LABEL, ROW_ID))
     encoder = _encoder(folded, data.features)
@@ -180,16 +184,17 @@ def rank_features(data: TrainingSet, model: ResponseModel, contributions_path: s
         F.explode("contributions").alias("feature", "contribution")
     )
     importances = explain.feature_importance(model.nodes(spark), model.layout(spark))
+    names = data.features.names
     by_feature = (
-        union_all([contributions, importances.select("feature", "importance_pct")])
+        union_all([feature_rows(spark, names), contributions, importances])
         .groupBy("feature")
         .agg(
-            F.sum("importance_pct").alias("importance_pct"),
+            F.zeroifnull(F.sum("importance_pct")).alias("importance_pct"),
             F.zeroifnull(F.avg(F.abs("contribution"))).alias("mean_abs_contribution"),
         )
     )
-    order = [F.desc("mean_abs_contribution"), "feature"]
-    return top_rows(by_feature, order, len(data.features.names)).select(*by_feature.columns, "place")
+    placed = top_rows(by_feature, [F.desc("mean_abs_contribution"), "feature"], len(names))
+    return placed.select(*by_feature.columns, "place")
 
 
 def compare_without_features(
@@ -198,7 +203,7 @@ def compare_without_features(
     withheld: tuple[str, ...] = SENSITIVE_FEATURES,
     params: BoostingParams = BoostingParams(),
 ) -> DataFrame:
-    """Test quality with ``all`` features and ``restricted``; each model is saved under that name."""
+    """Test quality of the variants ``all`` and ``restricted``, each saved under that name."""
     variants = {"all": data, "restricted": replace(data, features=data.features.without(withheld))}
 
     def measured(name: str, variant: TrainingSet) -> DataFrame:

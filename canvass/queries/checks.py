@@ -47,7 +47,8 @@ def check_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The natural keys that repeat, telling plain copies from conflicting versions."""
-    campaign, mortgage = (table_to_parse(spark, data_dir, name) for name in ("campaign", "mortgage"))
+    campaign = table_to_parse(spark, data_dir, "campaign")
+    mortgage = table_to_parse(spark, data_dir, "mortgage")
     return validation.duplicate_keys(campaign, mortgage)
 
 

@@ -18,12 +18,16 @@ def _ingest(spark: SparkSession, data_dir: str, feed: Feed, output: str | None)
     return ingest_files(files, lines, feed, destination(spark, output)).every_line()
 
 
-def ingest_mortgage_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_mortgage_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the delivered mortgage files once each; every line, typed, with its status."""
     return _ingest(spark, data_dir, MORTGAGE, output)
 
 
-def ingest_campaign_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_campaign_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the delivered campaign files once each; every line, typed, with its status."""
     return _ingest(spark, data_dir, CAMPAIGN, output)
 
@@ -34,13 +38,17 @@ def extract_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_html_table(pages, "html", preset.LOOKUP_TABLE_CLASS, keep=["page_id"])
 
 
-def build_postcode_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_postcode_lookup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the town and area pairs that the latest usable pages list."""
     pairs = lookup.build_postcode_lookup(table(spark, data_dir, "postcode_pages"))
     return storage.write_table(pairs, destination(spark, output))
 
 
-def refresh_postcode_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_postcode_lookup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the pages' pairs into the lookup in use, and count the customers each pair touches."""
     in_use, pages = table(spark, data_dir, "post_towns"), table(spark, data_dir, "postcode_pages")
     merged = lookup.refresh_postcode_lookup(in_use, pages, destination(spark, output))

@@ -43,7 +43,8 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_mortgage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linkage keys of every mortgage row, once per lookup row of its town."""
-    mortgage, lookup = table_to_parse(spark, data_dir, "mortgage"), table(spark, data_dir, "post_towns")
+    mortgage = table_to_parse(spark, data_dir, "mortgage")
+    lookup = table(spark, data_dir, "post_towns")
     return prepare.prepare_mortgage(mortgage, lookup, AS_OF).select(
         "mortgage_id", *_NAME_PARTS, "birth_date", "age", "post_town", "postcode_area"
     )

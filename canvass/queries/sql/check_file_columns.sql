@@ -1,7 +1,8 @@
 WITH found AS (
     SELECT
         *,
-        [n FOR n IN standard IF n NOT IN names AND (n, stage) <> ('created_account', 'score')] AS absent,
+        [n FOR n IN standard IF n NOT IN names AND (n, stage) <> ('created_account', 'score')]
+            AS absent,
         [n FOR n IN list_distinct(names) IF n NOT IN standard] AS extra,
         [n FOR n IN list_distinct(names) IF len([m FOR m IN names IF m = n]) > 1] AS repeated
     FROM delivered_headers

@@ -25,9 +25,9 @@ WITH split AS (
                 'demographic_characteristic', 'age', 'interested_insurance', 'occupation_level',
                 'education_num', 'familiarity_fb', 'view_fb'
             ) THEN regexp_full_match(cell, ' *[+-]?[0-9]+ *') AND try_cast(cell AS INT) IS NOT NULL
-            WHEN name IN ('capital_gain', 'capital_loss')
-                THEN regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-                    AND coalesce(isfinite(try_cast(cell AS DOUBLE)), false)
+            WHEN name IN ('capital_gain', 'capital_loss') THEN
+                regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+                AND coalesce(isfinite(try_cast(cell AS DOUBLE)), false)
             ELSE true
         END AS readable
     FROM named

@@ -10,7 +10,8 @@ WITH counts AS (
         train / nullif(sum(train) OVER whole, 0) - score / nullif(sum(score) OVER whole, 0)
             AS share_gap,
         sum(train) OVER (known ORDER BY rounded) / nullif(sum(train) OVER known, 0)
-            - sum(score) OVER (known ORDER BY rounded) / nullif(sum(score) OVER known, 0) AS cdf_gap,
+            - sum(score) OVER (known ORDER BY rounded) / nullif(sum(score) OVER known, 0)
+            AS cdf_gap,
         rounded BETWEEN min(rounded) FILTER (train > 0) OVER whole
             AND max(rounded) FILTER (train > 0) OVER whole AS in_range
     FROM counts
@@ -22,7 +23,8 @@ SELECT
     sum(if(is_missing, score, 0)) / nullif(sum(score), 0) AS score_null_share,
     if(kind = 'numeric', max(abs(cdf_gap)) FILTER (NOT is_missing), sum(abs(share_gap)) / 2)
         AS distance,
-    sum(if(if(kind = 'numeric', NOT is_missing AND in_range IS NOT true, train = 0), score, 0))::BIGINT
-        AS unseen_rows
+    sum(
+        if(if(kind = 'numeric', NOT is_missing AND in_range IS NOT true, train = 0), score, 0)
+    )::BIGINT AS unseen_rows
 FROM gaps
 GROUP BY feature, kind

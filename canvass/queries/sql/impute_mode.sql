@@ -3,7 +3,9 @@ WITH modes AS (
     FROM feature_cells
     WHERE side = 'training' AND level_text IS NOT NULL
     GROUP BY feature, level_size, level_text
-    QUALIFY row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, level_size, level_text) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY feature ORDER BY count(*) DESC, level_size, level_text
+    ) = 1
 )
 SELECT * EXCLUDE (filled_count) REPLACE (
     married_flg1::INT AS married_flg1,

@@ -10,7 +10,6 @@ WITH training AS (
 )
 SELECT
     campaign_id, mortgage_id,
-    CASE WHEN trained AND scored THEN 'both' WHEN trained THEN 'training_only' ELSE 'scoring_only' END
-        AS found_in,
+    if(trained, if(scored, 'both', 'training_only'), 'scoring_only') AS found_in,
     town_areas
 FROM training FULL JOIN scoring USING (campaign_id, mortgage_id) JOIN areas USING (mortgage_id)

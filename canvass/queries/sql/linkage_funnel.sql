@@ -6,7 +6,8 @@ WITH stages (direction, stage, stage_no) AS (
 ), progress AS (
     SELECT
         'training' AS side, mortgage_id AS partner_id, age_diff, title_match_flag,
-        (key_rank = 1)::INT + survives::INT + (survives AND created_account IS NOT NULL)::INT AS reached
+        (key_rank = 1)::INT + survives::INT + (survives AND created_account IS NOT NULL)::INT
+            AS reached
     FROM training_link_steps
     UNION ALL
     SELECT 'scoring', campaign_id, age_diff, title_match_flag, (key_rank = 1)::INT + survives::INT

@@ -42,10 +42,10 @@ WITH words AS (
 )
 SELECT
     mortgage_id,
-    coalesce(string_agg(word, ' ' ORDER BY word_no) FILTER (part = 'title'), absent) AS name_title,
-    coalesce(string_agg(word, ' ' ORDER BY word_no) FILTER (part = 'first'), absent) AS first_name,
-    coalesce(string_agg(word, ' ' ORDER BY word_no) FILTER (part = 'middle'), absent) AS middle_name,
-    coalesce(string_agg(word, ' ' ORDER BY word_no) FILTER (part = 'last'), absent) AS last_name
-FROM (SELECT mortgage_id, CASE WHEN full_name IS NOT NULL THEN '' END AS absent FROM mortgage)
+    coalesce(string_agg(word, ' ' ORDER BY word_no) FILTER (part = 'title'), blank) AS name_title,
+    coalesce(string_agg(word, ' ' ORDER BY word_no) FILTER (part = 'first'), blank) AS first_name,
+    coalesce(string_agg(word, ' ' ORDER BY word_no) FILTER (part = 'middle'), blank) AS middle_name,
+    coalesce(string_agg(word, ' ' ORDER BY word_no) FILTER (part = 'last'), blank) AS last_name
+FROM (SELECT mortgage_id, CASE WHEN full_name IS NOT NULL THEN '' END AS blank FROM mortgage)
 LEFT JOIN parts USING (mortgage_id)
-GROUP BY mortgage_id, absent
+GROUP BY mortgage_id, blank

@@ -1,12 +1,15 @@
 -- The score of every linked row under every saved model, after each fifty trees and after all.
 WITH RECURSIVE walk AS (
     SELECT
-        model_name, side, if(side = 'training', campaign_id, mortgage_id) AS row_id, tree_no, node_no
+        model_name, side, if(side = 'training', campaign_id, mortgage_id) AS row_id,
+        tree_no, node_no
     FROM linked_features, saved_trees
     WHERE node_no = 0
     UNION ALL
     SELECT model_name, side, row_id, tree_no, if(
-        coalesce(if(kind = 'numeric', slot_value, coalesce(slot_value, 0)) < threshold, missing_left),
+        coalesce(
+            if(kind = 'numeric', slot_value, coalesce(slot_value, 0)) < threshold, missing_left
+        ),
         left_no,
         right_no
     )

@@ -13,5 +13,6 @@ WITH valid AS (
 )
 SELECT bins.*, count(score) AS row_count
 FROM bins LEFT JOIN valid
-    ON bins.run_name = valid.run_name AND score >= lower_edge AND (score < upper_edge OR bin_no = 10)
+    ON bins.run_name = valid.run_name
+    AND score >= lower_edge AND (score < upper_edge OR bin_no = 10)
 GROUP BY ALL

@@ -18,7 +18,9 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Tables(spark, data_dir).stream(name)
 
 
-def stream_mortgage_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_mortgage_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each customer's latest mortgage record as rows stream in."""
     arrivals = _stream(spark, data_dir, "mortgage")
     return customers.upsert_customers(arrivals, destination(spark, output)).select(
@@ -45,7 +47,9 @@ def stream_link_contacts(
     return customers.link_contacts(files, destination(spark, output))
 
 
-def stream_ingest_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest_quality(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count good, blank and bad lines per delivered file while the lines stream in."""
     files, lines = table(spark, data_dir, "csv_files"), _stream(spark, data_dir, "csv_lines")
     return monitors.count_line_quality(files, lines, destination(spark, output))
@@ -57,7 +61,9 @@ def stream_reply_counts(spark: SparkSession, data_dir: str, output: str | None =
     return monitors.count_replies(arrivals, destination(spark, output))
 
 
-def stream_score_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each run's weekly volume, targeting and accuracy as its score log streams in."""
     score_log = _stream(spark, data_dir, "past_scores")
     return monitors.monitor_scores(score_log, destination(spark, output))

@@ -24,7 +24,9 @@ DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "canvass", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "canvass", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from ``spark-submit``."""
     configured = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
     return configured.getOrCreate()

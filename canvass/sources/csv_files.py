@@ -38,7 +38,9 @@ def read_csv(
     place = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    numbered = number_rows(raw.select(F.struct(*values).alias("row"), place.alias("at")), [], ["at"])
+    numbered = number_rows(
+        raw.select(F.struct(*values).alias("row"), place.alias("at")), [], ["at"]
+    )
     return materialize(numbered.select(F.col("row_no").alias(row_id), "row.*"))
 
 

@@ -28,7 +28,7 @@ from canvass.workspace import materialize
 def upsert_customers(mortgage: DataFrame, output: str) -> DataFrame:
     """Keep each customer's latest row, with all its columns, and the number of ``rows_seen``.
 
-    A null time is the oldest and the highest id wins a tie, so a late row never replaces a newer one.
+    A null time is the oldest and the highest id wins a tie. A late row never replaces a newer one.
     """
     details = F.struct(*(name for name in mortgage.columns if name not in MORTGAGE_KEY))
     latest = (

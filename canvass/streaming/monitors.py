@@ -72,7 +72,7 @@ def line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def count_line_quality(files: DataFrame, lines: DataFrame, output: str) -> DataFrame:
-    """Keep the counts of good, blank and bad lines per file, adding each batch's to the stored ones."""
+    """Add each batch's good, blank and bad lines to the stored counts of their files."""
     spark = files.sparkSession
     table = KeyedTable(spark, f"{output}/table", ["file_id"])
 

@@ -21,7 +21,11 @@ ANSWERS = ["Yes", "No", "No", "No", "yes", "", None]
 CHOICES = {
     "mortgage": {
         "full_name": [
-            *(f"{title}Ann {middle}Lee" for title in ("", "Dr. ", "Ms. ") for middle in ("", "B. ")),
+            *(
+                f"{title}Ann {middle}Lee"
+                for title in ("", "Dr. ", "Ms. ")
+                for middle in ("", "B. ")
+            ),
             *("Lee, Dr. Ann", "Ann Lee Jr.", "Ben Fox", "Mr. Ben Fox", "Ben Föx", "ann lee"),
             *(None, "", " , ", "Dr. Jr.", "Ben"),
         ],
@@ -31,7 +35,16 @@ CHOICES = {
             *("9999-12-31", "1970-4-3", None),
         ],
         "town": ["TWOAREA", "TWOAREA", "TWOAREA", "ONEAREA", "NOAREA", " onearea", "NOWHERE", None],
-        "salary_band": [None, "", "£1,200 per month", "1.2.3", "-.5-", "£ \t", "5 per monthly", "."],
+        "salary_band": [
+            None,
+            "",
+            "£1,200 per month",
+            "1.2.3",
+            "-.5-",
+            "£ \t",
+            "5 per monthly",
+            ".",
+        ],
         "years_with_employer": [None, -1, 0, 2, 75, 2**31 - 1],
         "months_with_employer": [None, -3, 0, 3, 9, 15],
         "capital_gain": [None, NAN, -0.0, 0.0, 1e12],
@@ -128,7 +141,9 @@ def write_awkward_tables(source: str, folder: Path) -> None:
     extend("post_towns", [{"post_town": town, "postcode_area": area} for town, area in POST_TOWNS])
     files, lines = [], []
     for file_id, (feed, stage, header, raw_lines) in enumerate(DELIVERIES, start=10**6):
-        files.append(dict(zip(SCHEMAS["csv_files"].names, (file_id, feed, stage, header, TIMES[1]))))
+        files.append(
+            dict(zip(SCHEMAS["csv_files"].names, (file_id, feed, stage, header, TIMES[1])))
+        )
         lines += [
             dict(zip(SCHEMAS["csv_lines"].names, (100 * file_id + line_no, file_id, line_no, raw)))
             for line_no, raw in enumerate(raw_lines, start=1)

@@ -27,7 +27,7 @@ def sql_result(data_dir: str, statement: str) -> pa.Table:
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
-    """The rows as tuples, sorted by their exact columns first so that rounding cannot reorder them."""
+    """The rows as tuples, sorted by exact columns first so that rounding cannot reorder them."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     rows = list(zip(*result.to_pydict().values()) if isinstance(result, pa.Table) else result)

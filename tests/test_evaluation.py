@@ -19,7 +19,8 @@ def scored(table):
 
 def test_worked_example(scored):
     assert_same_rows(
-        evaluation.confusion_matrix(scored, "y", "guess"), [(1, 1, 2), (0, 1, 1), (1, 0, 1), (0, 0, 4)]
+        evaluation.confusion_matrix(scored, "y", "guess"),
+        [(1, 1, 2), (0, 1, 1), (1, 0, 1), (0, 0, 4)],
     )
     assert_same_rows(evaluation.precision_recall(scored, "y", "guess"), [(2 / 3, 2 / 3)])
     assert_same_rows(evaluation.accuracy(scored, "y", "guess"), [(3 / 4,)])
@@ -82,7 +83,9 @@ def test_isotonic_fit_matches_the_max_min_formula(table, many_ranges):
                 for start in range(i + 1)
             )
             expected.append((run, score, len(group), sum(group), fitted))
-    assert_same_rows(isotonic_fit(table("run string, s double, y int", rows), "y", "s", ["run"]), expected)
+    assert_same_rows(
+        isotonic_fit(table("run string, s double, y int", rows), "y", "s", ["run"]), expected
+    )
 
 
 def mean_of(groups):

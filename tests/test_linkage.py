@@ -55,7 +55,9 @@ def ranked_pairs(left, right):
         for a, b in product(left, right)
         if None not in (a.name, a.area) and (a.name, a.area) == (b.name, b.area)
     ]
-    return sorted(pairs, key=lambda p: (math.inf if p[2] is None else p[2], -p[3], p[0].id, p[1].id))
+    return sorted(
+        pairs, key=lambda p: (math.inf if p[2] is None else p[2], -p[3], p[0].id, p[1].id)
+    )
 
 
 @pytest.mark.parametrize("crowd", [0, 10, 1000])
@@ -97,7 +99,9 @@ def test_candidate_join_spreads_a_large_block_and_makes_each_pair_once(table):
 
 
 def test_one_edit_join_misses_no_pair(table):
-    words = ["".join(letters) for n in (1, 2, 3, 4) for letters in product("a\U0001f600é", repeat=n)]
+    words = [
+        "".join(letters) for n in (1, 2, 3, 4) for letters in product("a\U0001f600é", repeat=n)
+    ]
 
     def distance(a, b):
         if not a or not b:
@@ -131,7 +135,7 @@ def test_claims_and_ambiguity_treat_null_keys_as_equal(table):
         + [(6, "b", None, 2), (7, "c", 3, 1)],
     )
     claim = (["key"], ["rank"], "id", "partner")
-    assert rows_of(linkage.unique_claim(rows, *claim).select("id")) == [(2,), (3,), (5,), (6,), (7,)]
+    assert [row[0] for row in rows_of(linkage.unique_claim(rows, *claim))] == [2, 3, 5, 6, 7]
     losers = linkage.unique_claim(rows, *claim, "unmatch").dropna(subset="lost_to")
     assert rows_of(losers.select("id", "partner", "lost_to")) == [(1, None, 2), (4, None, 3)]
     assert rows_of(linkage.drop_ambiguous(rows, ["key"])) == [(7, "c", 3, 1)]

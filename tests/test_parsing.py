@@ -53,24 +53,29 @@ def test_split_name(check):
 def test_split_name_reads_very_long_text_whole(check):
     middle = " ".join(["Al"] * 20_000)
     check(
-        lambda rows: rows.select("id", split_name(F.col(X))["middle"]), {f"Ann {middle} Lee": middle}
+        lambda rows: rows.select("id", split_name(F.col(X))["middle"]),
+        {f"Ann {middle} Lee": middle},
     )
 
 
 def test_irregular_names(check):
+    def joined_parts(rows):
+        parsed = parsing.parse_irregular_names(rows, X, "id")
+        return parsed.select("id", F.concat_ws("|", *parsed.columns[1:]))
+
     check(
-        lambda rows: parsing.parse_irregular_names(rows, X, "id"),
+        joined_parts,
         {
-            'Sir Ben "Bo" Fox': ("person", "Sir", "Ben", "", "Fox", "", "Bo", "", "", ""),
-            "Ann (Nan) O'Lee, Jr., OBE": ("person", "", "Ann", "", "O'Lee", "Jr. OBE", "Nan", "", "", ""),
-            "The Hon. Eli J dos Roe": ("person", "The Hon.", "Eli", "J", "dos Roe", "", "", "", "", ""),
-            "Mrs. Lee": ("person", "Mrs.", "", "", "Lee", "", "", "", "", ""),
-            "Mr. and Mrs. Ben A Fox": ("joint", "Mr.", "Ben", "A", "Fox", "", "", "Mrs.", "", "Fox"),
-            "Ann & Dr. Ben Lee": ("joint", "", "Ann", "", "Lee", "", "", "Dr.", "Ben", "Lee"),
-            "Lee, Ann and Ben": ("joint", "", "Ann", "", "Lee", "", "", "", "Ben", "Lee"),
-            " Unknown": ("placeholder", *[None] * 9),
-            "-": ("placeholder", *[None] * 9),
-            None: ("placeholder", *[None] * 9),
+            'Sir Ben "Bo" Fox': "person|Sir|Ben||Fox||Bo|||",
+            "Ann (Nan) O'Lee, Jr., OBE": "person||Ann||O'Lee|Jr. OBE|Nan|||",
+            "The Hon. Eli J dos Roe": "person|The Hon.|Eli|J|dos Roe|||||",
+            "Mrs. Lee": "person|Mrs.|||Lee|||||",
+            "Mr. and Mrs. Ben A Fox": "joint|Mr.|Ben|A|Fox|||Mrs.||Fox",
+            "Ann & Dr. Ben Lee": "joint||Ann||Lee|||Dr.|Ben|Lee",
+            "Lee, Ann and Ben": "joint||Ann||Lee||||Ben|Lee",
+            " Unknown": "placeholder",
+            "-": "placeholder",
+            None: "placeholder",
         },
     )
 
@@ -100,7 +105,9 @@ def test_split_postcode(check):
 
 def test_parse_date(check):
     check(
-        lambda rows: rows.select("id", dates.parse_date(F.col(X)), dates.is_ambiguous_date(F.col(X))),
+        lambda rows: rows.select(
+            "id", dates.parse_date(F.col(X)), dates.is_ambiguous_date(F.col(X))
+        ),
         {
             " 1980-04-23 ": (date(1980, 4, 23), False),
             "03/04/1980": (date(1980, 3, 4), True),

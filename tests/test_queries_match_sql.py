@@ -35,5 +35,7 @@ def test_query_matches_sql(name, spark, awkward_dir):
         "score_histogram",
     ],
 )
-def test_routes_for_large_tables_match_sql(name, spark, awkward_dir, nothing_broadcast, many_ranges):
+def test_routes_for_large_tables_match_sql(
+    name, spark, awkward_dir, nothing_broadcast, many_ranges
+):
     check(name, spark, awkward_dir)

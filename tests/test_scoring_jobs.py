@@ -13,7 +13,7 @@ from canvass.plans.replies import merge_late_replies, stored_campaign
 from canvass.plans.scoring import IDS, SCORES
 from canvass.queries import scoring, sql, updates
 from canvass.sources import storage
-from canvass.sources.schemas import CAMPAIGN, FEEDS
+from canvass.sources.schemas import FEEDS
 from canvass.sources.tables import Tables
 from tests.comparison import assert_same_rows, rows_of, sql_result
 
@@ -108,7 +108,7 @@ def test_scoring_csv_files_without_answers(spark, small_dir, sources, tmp_path,
     scores = storage.read_table(spark, f"{tmp_path}/scores").select(*IDS, *SCORES)
     assert_same_rows(scores, sql_result(small_dir, BOOK))
     assert "Targeting" in caplog.text
-    with pytest.raises(SystemExit, match=f"{CAMPAIGN.name}.csv lacks these columns: created_account"):
+    with pytest.raises(SystemExit, match="campaign.csv lacks these columns: created_account"):
         command("train", **sources, output=tmp_path)
 
 

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from canvass.plans import lookup
 from canvass.plans.ingest import ingest_files

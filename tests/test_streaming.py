@@ -46,7 +46,9 @@ def crash(run, monkeypatch, after_commit):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLE)
-def test_stored_table_is_right_after_every_delivery(name, spark, awkward_dir, tmp_path, monkeypatch):
+def test_stored_table_is_right_after_every_delivery(
+    name, spark, awkward_dir, tmp_path, monkeypatch
+):
     def run():
         return getattr(updates, name)(spark, f"{tmp_path}/data", f"{tmp_path}/output")
 

@@ -92,7 +92,9 @@ def test_exact_quantiles_match_numpy(table, many_ranges):
     probabilities = [0, 0.1, 0.25, 1 / 3, 0.5, 0.999, 1]
     values = [(key, value) for key, numbers in groups.items() for value in [*numbers, None]]
     assert_same_rows(
-        statistics.exact_quantiles(table("key string, value double", values), ["key"], probabilities),
+        statistics.exact_quantiles(
+            table("key string, value double", values), ["key"], probabilities
+        ),
         [
             (key, float(p), len(numbers), float(np.quantile(numbers, p)))
             for key, numbers in groups.items()
@@ -155,7 +157,9 @@ def test_encoding_tells_a_missing_level_from_an_unseen_one(table):
     dense = encoding.apply_one_hot(score, encoder, ["id"])
     assert dense.columns == ["id", "x", "s_a", "s_b.c", "s_nan", "n_9", "n_10"]
     assert dense.collect() == matrix
-    vectors = [row.features.toArray() for row in encoding.assemble_features(score, encoder).collect()]
+    vectors = [
+        row.features.toArray() for row in encoding.assemble_features(score, encoder).collect()
+    ]
     np.testing.assert_array_equal(vectors, np.array(matrix, dtype=float)[:, 1:])
     assert_same_rows(
         encoding.sparse_matrix(score, layout, "id").drop("column_name"),
@@ -196,8 +200,11 @@ def test_distinct_key_estimates_are_close(spark, medium_dir):
             SELECT 'mortgage', recorded_at, [mortgage.full_name, birth_date::VARCHAR]
             FROM mortgage JOIN ({sql.statement("mortgage_keys")}) USING (mortgage_id))
         SELECT source_table, month_text, count(*) AS row_count, count(DISTINCT key) AS keys
-        FROM keyed, unnest([coalesce(strftime(moment, '%Y-%m'), 'unknown'), 'all']) AS m (month_text)
+        FROM keyed,
+            unnest([coalesce(strftime(moment, '%Y-%m'), 'unknown'), 'all']) AS m (month_text)
         GROUP BY ALL""",
     )
     estimates = rows_of(checks.approx_distinct_keys(spark, medium_dir))
-    assert estimates == [(*row[:3], pytest.approx(row[3], rel=0.03, abs=2)) for row in rows_of(exact)]
+    assert estimates == [
+        (*row[:3], pytest.approx(row[3], rel=0.03, abs=2)) for row in rows_of(exact)
+    ]
