@@ -76,7 +76,8 @@ def build_features(linked: DataFrame, keep: Sequence[str]) -> DataFrame:
     return select_features(derived, FEATURES.categorical, FEATURES.numeric, keep)
 
 
-def _contact_details(campaign: DataFrame) -> DataFrame:
+def contact_details(campaign: DataFrame) -> DataFrame:
+    """The campaign columns as features name them, without the answer."""
     unanswered = drop_if_present(campaign, [preset.RESPONSE])
     return suffix_columns(unanswered, CAMPAIGN.suffix, keep=[CAMPAIGN.row_id])
 
@@ -86,7 +87,7 @@ def training_features(files: CustomerFiles) -> DataFrame:
 
     Linkage shuffles narrow records; the wide rows are fetched by id once it is settled.
     """
-    contacts = labelled_links(files).join(_contact_details(files.campaign), "campaign_id", "left")
+    contacts = labelled_links(files).join(contact_details(files.campaign), "campaign_id", "left")
     linked = optional_join(contacts, files.mortgage, "mortgage_id", "campaign_id").withColumns(
         {
             "post_town": F.col("town"),
@@ -97,13 +98,13 @@ def training_features(files: CustomerFiles) -> DataFrame:
 
 
 def features_of_customers(
-    links: DataFrame, files: CustomerFiles, keep: Sequence[str] = ()
+    links: DataFrame, mortgage: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The features of matched customer records, whose age comes from the date of birth."""
-    customers = links.join(files.mortgage.drop("full_name"), "mortgage_id", "left")
-    linked = optional_join(
-        customers, _contact_details(files.campaign), "campaign_id", "mortgage_id"
-    )
+    """The features of scoring links that carry their ``contact_details``.
+
+    Age comes from the date of birth here, since customers without a contact declared none.
+    """
+    linked = links.join(mortgage.drop("full_name"), "mortgage_id", "left")
     contact_area = F.when(F.col("campaign_id").isNotNull(), F.col("postcode_area"))
     aged = replace_columns(linked.withColumn("area_c", contact_area), {"age": "age_c"})
     return build_features(aged, ["mortgage_id", "campaign_id", *keep])
@@ -111,4 +112,6 @@ def features_of_customers(
 
 def scoring_features(files: CustomerFiles, keep: Sequence[str] = ()) -> DataFrame:
     """One unlabelled row per customer to be scored, with any further columns in ``keep``."""
-    return features_of_customers(link_for_scoring(files), files, keep)
+    details = contact_details(files.campaign)
+    links = optional_join(link_for_scoring(files), details, "campaign_id", "mortgage_id")
+    return features_of_customers(links, files.mortgage, keep)

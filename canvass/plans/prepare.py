@@ -122,13 +122,9 @@ def contact_records(campaign: DataFrame) -> DataFrame:
 
 def customer_records(mortgage: DataFrame, lookup: DataFrame, as_of: date) -> DataFrame:
     """The narrow form of the mortgage rows: one per distinct area of the town, null included."""
-    first_area = F.min("postcode_area").over(Window.partitionBy("post_town"))
-    areas = lookup.select(
-        F.col("post_town").alias("town"),
-        "post_town",
-        F.col("postcode_area").alias("area"),
-        first_area.alias("first_area"),
-    ).distinct()
+    first_area = F.min("area").over(Window.partitionBy("post_town"))
+    pairs = lookup.select("post_town", F.col("postcode_area").alias("area")).distinct()
+    areas = pairs.withColumns({"town": F.col("post_town"), "first_area": first_area})
     people = _with_personal_details(use_idle_cores(mortgage, "mortgage_id"), as_of)
     return lookup_join(people, areas, ["town"], "mortgage_id").select(
         "mortgage_id",

@@ -14,6 +14,7 @@ WITH split AS (
     SELECT
         *,
         CASE WHEN well_shaped THEN fields[list_position(names, name)] END AS raw,
+        -- The spellings of a missing value.
         CASE WHEN (raw <> '?' OR feed = 'campaign') AND raw NOT IN (
             '', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
             'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'

@@ -4,6 +4,7 @@ WITH parts AS (
         regexp_extract_all(regexp_replace(salary_band, '[^0-9.-]', '', 'g'), '[^-]+') AS pieces,
         [try_cast(piece AS DOUBLE) FOR piece IN pieces] AS figures,
         regexp_replace(coalesce(salary_band, ''), '[0-9.,-]', '', 'g') AS wording,
+        -- The words that are no part of the currency.
         regexp_replace(
             wording, 'annual|pw|yearly|year|week|monthly|month|per week|per month|SOS|range|\t|" "',
             '', 'g'

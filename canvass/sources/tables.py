@@ -11,6 +11,8 @@ from canvass.sources import files
 from canvass.sources.csv_files import read_feed
 from canvass.sources.schemas import FEEDS, SCHEMAS
 
+FILES_PER_BATCH = 10_000
+
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a table by its declared schema; a column that the files lack is null."""
@@ -31,18 +33,18 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        feed = next((feed for feed in FEEDS if feed.name == name), None)
-        if feed is None or files.exists(self.spark, self.path(name)):
-            return read_parquet(self.spark, self.path(name), name)
-        rows = read_feed(self.spark, f"{self.folder}/{name}.csv", feed)
-        return rows.withColumn(feed.timestamp, F.lit(None).cast("timestamp_ntz"))
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, those added later included."""
+        csv_path = f"{self.folder}/{name}.csv"
+        for feed in FEEDS:
+            if feed.name == name and files.exists(self.spark, csv_path):
+                rows = read_feed(self.spark, csv_path, feed)
+                return rows.withColumn(feed.timestamp, F.lit(None).cast("timestamp_ntz"))
+        return read_parquet(self.spark, self.path(name), name)
+
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The table as a stream of its Parquet files, those added later included."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.path(name)
-        # A file stream rejects the path of a single file, but accepts a pattern that matches it.
-        is_folder = files.is_folder(self.spark, path)
-        return reader.parquet(path if is_folder else f"{self.folder}/{{{name}.parquet}}")
+        if not files.is_folder(self.spark, path):
+            # A file stream rejects the path of a single file, but accepts a pattern matching it.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

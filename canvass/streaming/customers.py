@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from canvass.models.model import ResponseModel, predict
 from canvass.operators.frames import union_all
+from canvass.operators.joins import lookup_join
 from canvass.operators.linkage import nearest_match
 from canvass.plans import links
-from canvass.plans.features import features_of_customers
-from canvass.plans.prepare import BLOCK, CustomerFiles, Namesakes, with_birth_date
+from canvass.plans.features import contact_details, features_of_customers
+from canvass.plans.prepare import BLOCK, CustomerFiles, Namesakes, contact_records, with_birth_date
 from canvass.plans.scoring import IDS, SCORES
 from canvass.preset import MORTGAGE_KEY
 from canvass.sources.keyed_table import KeyedTable, changes_between
@@ -51,9 +52,12 @@ def score_arrivals(files: CustomerFiles, model: ResponseModel, output: str) -> D
     def scores(arrivals: DataFrame) -> DataFrame:
         customers = replace(files, mortgage=arrivals).customers_in_first_area
         campaign = Namesakes(customers).among(files.campaign, "campaign_id")
-        book = replace(files, mortgage=arrivals, campaign=campaign)
-        chosen = nearest_match(customers, book.contacts, BLOCK, "mortgage_id", "campaign_id")
-        features = features_of_customers(chosen.withColumnRenamed("area", "postcode_area"), book)
+        contacts = contact_records(campaign)
+        chosen = nearest_match(customers, contacts, BLOCK, "mortgage_id", "campaign_id")
+        chosen = materialize(chosen.withColumnRenamed("area", "postcode_area"))
+        # Here any number of customers may choose one contact, so the join must withstand a hot key.
+        linked = lookup_join(chosen, contact_details(campaign), ["campaign_id"], "mortgage_id")
+        features = features_of_customers(linked, arrivals)
         return predict(model, features).select(*IDS, *SCORES)
 
     drain(files.mortgage, output, lambda batch, tag: append_once(scores(batch), path, tag))
