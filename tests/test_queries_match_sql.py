@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result, awkward rows included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from canvass.queries import sql
@@ -15,9 +17,18 @@ def check(name, spark, data_dir):
     assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_dir):
+    """Checks the selected queries side by side, since one small query leaves most cores idle."""
+    selected = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name, spark, awkward_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
-def test_query_matches_sql(name, spark, awkward_dir):
-    check(name, spark, awkward_dir)
+def test_query_matches_sql(name, outcomes):
+    outcomes[name].result()
 
 
 @pytest.mark.parametrize(

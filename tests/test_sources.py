@@ -26,6 +26,12 @@ def test_csv_columns_are_found_by_name_and_null_tokens_depend_on_the_feed(spark,
     assert rows_of(campaign) == [(1, "?"), (2, None)]
 
 
+def test_a_data_folder_may_hold_a_customer_file_as_csv(spark, tmp_path):
+    (tmp_path / "campaign.csv").write_text("age,first_name\n41,Ann\n")
+    row = Tables(spark, str(tmp_path)).read("campaign").first()
+    assert row.asDict() == {"campaign_id": 1, "first_name": "Ann", "age": 41, "contacted_at": None}
+
+
 def test_csv_types_are_inferred_after_null_tokens_are_removed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a.b,c,d\n1,1.5,x\nNA,?,2\n")
     rows = read_csv(spark, str(tmp_path), extra_nulls=["?"])
