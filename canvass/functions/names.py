@@ -44,8 +44,9 @@ def _any_of(words: Sequence[str]) -> str:
 
 def _separated_words(col: Column) -> Column:
     """The words of a name, each followed by exactly one space or comma."""
-    spaced = F.regexp_replace(F.concat(col, F.lit(" ")), f"{WHITE_SPACE}+", " ")
-    return F.ltrim(F.regexp_replace(spaced, " ?,[ ,]*", ","), F.lit(" ,"))
+    spaced = F.regexp_replace(col, f"{WHITE_SPACE}{{2,}}|[{WHITE_SPACE}&&[^ ]]", " ")
+    separated = F.regexp_replace(spaced, " ?,[ ,]*", ",")
+    return F.concat(F.btrim(separated, F.lit(" ,")), F.lit(" "))
 
 
 def split_name(

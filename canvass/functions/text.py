@@ -16,7 +16,7 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 
 def strip_white_space(col: Column) -> Column:
     """Remove white space of any kind from both ends; a plain ``trim`` removes only spaces."""
-    return F.trim(col, F.lit(WHITE_SPACE_CHARACTERS))
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARACTERS))
 
 
 def fold_name(col: Column) -> Column:

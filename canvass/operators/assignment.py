@@ -1,44 +1,35 @@
 """One-to-one matching in which a record that loses its best partner takes the next best.
 
-Pairs are accepted in order of age gap, title agreement, left id and right id, unless an accepted
-pair already holds either person. Each decision can depend on all earlier ones for the same name,
-so that part runs as a sequential step inside tasks, and Spark bounds what a task has to hold.
+Pairs take turns in order of age gap, title agreement, left id and right id, and a pair is accepted
+unless an accepted pair already holds either person. No list of candidate pairs is ever built.
+
+A decision can depend on all earlier ones for the same name, so the route depends on its size:
+
+* one row on each side is a join;
+* up to ``TASK_ROWS`` rows are settled in order by one task;
+* a larger name is split by age, because pairs of equal age all come first and are nearly all the
+  pairs. What is left of the name is then settled as one group.
+
+A group that is still too large is settled in instalments: a task sees only the lowest ids of each
+profile and stops where an unseen row could matter. Every route gives the exact result.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.operators.assignment_step import PAIR, Record, accept_in_order
 from canvass.operators.batches import scan_groups
 from canvass.operators.frames import union_all
-from canvass.operators.joins import join_back, salts_used
+from canvass.operators.joins import join_back, lookup_join, salts_used
 from canvass.operators.linkage import as_partners, with_evidence
 from canvass.operators.ranking import number_rows
 from canvass.workspace import materialize
 
-TASK_ROWS = 500_000
-
-_PAIR = "left_id long, right_id long, age_diff long, title_match_flag int, persons array<string>"
-
-
-class _Record(NamedTuple):
-    """A row of either table. ``is_edge`` marks the stand-in for the unseen rest of its profile."""
-
-    row_id: int
-    is_left: bool
-    person: str
-    area: str
-    title: str | None
-    age: int | None
-    is_edge: bool
+TASK_ROWS = 200_000
 
 
 def greedy_match(
@@ -52,34 +43,19 @@ def greedy_match(
     """The accepted pairs among the rows that agree in ``name`` and ``area``.
 
     ``ids`` and ``keys`` give the row id and the natural key of each table; rows with one key
-    must have one name. No list of candidate pairs is ever built.
-
-    A name with one row on each side is settled by a join, and one with up to ``task_rows`` rows
-    by a single task. Of a larger name a task sees only the lowest ids of each profile, and stops
-    where an unseen row could matter. The matched persons are then removed and the rest go again.
+    must have one name. A task holds at most about twice ``task_rows`` rows.
     """
-    records = union_all(
-        _records(table, is_left, name, row_id, key)
-        for table, is_left, row_id, key in zip((left, right), (True, False), ids, keys)
+    records = _records(left, True, name, ids[0], keys[0]).union(
+        _records(right, False, name, ids[1], keys[1])
     )
-    accepted = []
-    while True:
-        live = materialize(_with_candidates(records, name))
-        size = F.col("name_rows")
-        accepted.append(_only_pairs(live.where(size == 2), name))
-        whole = live.where(size.between(3, task_rows)).withColumn("is_edge", F.lit(False))
-        accepted.append(_settle_names(whole, name))
-        oversize = live.where(size > max(task_rows, 2))
-        if oversize.isEmpty():
-            pairs = union_all(accepted).drop("persons")
-            return pairs.withColumnsRenamed(dict(zip(("left_id", "right_id"), ids)))
-        # Of a person's rows with one profile, only the first can ever be accepted.
-        copies = oversize.groupBy(*(column for column in live.columns if column != "row_id"))
-        distinct = materialize(copies.agg(F.min("row_id").alias("row_id")))
-        settled = materialize(_settle_names(_profile_heads(distinct, name, task_rows), name))
-        accepted.append(settled)
-        matched = settled.select(F.explode("persons").alias("person"))
-        records = distinct.join(matched, "person", "left_anti").drop("name_rows")
+    live, size = _with_candidates(records, name), F.col("size")
+    accepted = [
+        _only_pairs(live.where(size == 2), name),
+        _settle(_unabridged(live.where(size.between(3, task_rows))), name),
+        *_settle_large_names(live.where(size > max(task_rows, 2)).drop("size"), name, task_rows),
+    ]
+    pairs = union_all(accepted).select("left_id", "right_id", "age_diff", "title_match_flag")
+    return pairs.toDF(*ids, *pairs.columns[2:])
 
 
 def _records(
@@ -87,24 +63,21 @@ def _records(
 ) -> DataFrame:
     side = F.lit(is_left).alias("is_left")
     person = F.to_json(F.struct(side, *key)).alias("person")
-    comparable = table.dropna(subset=[*name, "area"])
-    return comparable.select(
-        *name, F.col(row_id).alias("row_id"), side, person, "area", "title", "age"
-    )
+    return table.select(*name, F.col(row_id).alias("row_id"), side, person, "area", "title", "age")
 
 
-def _with_candidates(records: DataFrame, name: Sequence[str]) -> DataFrame:
-    """The records whose block has both sides, with the ``name_rows`` of that kind."""
-    block = [*name, "area"]
+def _with_candidates(records: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The records that have a candidate within their group, with the ``size`` of that group."""
+    block = [*group, "area"]
     two_sided = (
-        records.groupBy(*block)
+        records.dropna(subset=block)
+        .groupBy(*block)
         .agg(F.count("*").alias("rows"), F.count_if("is_left").alias("lefts"), salts_used("row_id"))
         .where(F.col("lefts").between(1, F.col("rows") - 1))
     )
-    name_rows = F.sum("rows").over(Window.partitionBy(*name)).alias("name_rows")
-    return join_back(
-        records, two_sided.select(*block, "_salts", name_rows), block, "row_id", "inner"
-    )
+    size = F.sum("rows").over(Window.partitionBy(*group)).alias("size")
+    sized = two_sided.select(*block, "_salts", size)
+    return materialize(join_back(records, sized, block, "row_id", "inner"))
 
 
 def _only_pairs(records: DataFrame, name: Sequence[str]) -> DataFrame:
@@ -112,85 +85,99 @@ def _only_pairs(records: DataFrame, name: Sequence[str]) -> DataFrame:
         rows = records.where(F.col("is_left") == is_left)
         return rows.select(*name, F.col("row_id").alias(row_id), "title", "age")
 
-    pairs = side(True, "left_id").join(as_partners(side(False, "right_id")), list(name))
-    return with_evidence(pairs).drop(*name, "title", "age")
+    lefts, rights = side(True, "left_id"), as_partners(side(False, "right_id"))
+    return with_evidence(lefts.join(rights, list(name)))
 
 
-def _profile_heads(records: DataFrame, name: Sequence[str], task_rows: int) -> DataFrame:
+def _unabridged(records: DataFrame) -> DataFrame:
+    return records.withColumns({"areas": F.array("area"), "is_edge": F.lit(False)})
+
+
+def _settle(
+    records: DataFrame, group: Sequence[str], leavers: DataFrame | None = None
+) -> DataFrame:
+    """Run ``accept_in_order`` on each group."""
+    if leavers is None:
+        records = records.withColumn("leaves_at", F.lit(None).cast("array<long>"))
+    else:
+        records = records.join(leavers, ["person", "age"], "left")
+    # The keys are copied because age can be both a key and a field of the record.
+    keys = {f"_{column}": column for column in group}
+    keyed = records.select(*(F.col(old).alias(new) for new, old in keys.items()), *Record._fields)
+    grouped = keyed.repartition(*keys).sortWithinPartitions(*keys)
+    return scan_groups(grouped, len(keys), accept_in_order, PAIR).withColumnsRenamed(keys)
+
+
+def _settle_large_names(
+    records: DataFrame, name: Sequence[str], task_rows: int
+) -> Iterator[DataFrame]:
+    if records.isEmpty():
+        return
+    # Of a person's rows with one profile, only the first can ever be accepted.
+    copies = records.groupBy(*(column for column in records.columns if column != "row_id"))
+    free = materialize(copies.agg(F.min("row_id").alias("row_id")))
+    for group in ([*name, "age"], name):
+        while not (contested := _with_candidates(free, group)).isEmpty():
+            shown = _instalment(contested, group, task_rows)
+            if "age" in group:
+                pairs = _settle_ages_apart(materialize(shown), name)
+            else:
+                pairs = materialize(_settle(shown, name).dropna(subset="persons"))
+            yield pairs
+            matched = pairs.select(F.explode("persons").alias("person"))
+            free = materialize(free.join(matched, "person", "left_anti"))
+
+
+def _instalment(records: DataFrame, group: Sequence[str], task_rows: int) -> DataFrame:
     """Each profile's share of ``task_rows``, lowest ids first, and one edge row for the rest."""
-    numbered = number_rows(records, [*name, "is_left", "area", "title", "age"], ["row_id"])
-    # A few spare rows keep rare profiles from running out early and ending the step.
-    spare = task_rows // 20_000
-    shown = F.ceil(F.col("group_rows") / F.col("name_rows") * task_rows) + spare
-    heads = numbered.where(F.col("row_no") <= shown + 1)
-    return heads.withColumn("is_edge", F.col("row_no") > shown)
-
-
-def _settle_names(records: DataFrame, name: Sequence[str]) -> DataFrame:
-    by_name = records.select(*name, *_Record._fields).repartition(*name).sortWithinPartitions(*name)
-    return scan_groups(by_name, len(name), _settle, _PAIR).drop(*name)
-
-
-class _Lane:
-    """The free right-hand records of one area, with one title or with any."""
-
-    def __init__(self, records: Iterable[_Record], taken: set[str]) -> None:
-        self.taken = taken
-        self.everyone = sorted(records, key=lambda record: -record.row_id)
-        self.by_age = defaultdict(list)
-        for record in self.everyone:
-            self.by_age[record.age].append(record)
-        self.ages = sorted(age for age in self.by_age if age is not None)
-
-    def _first_free(self, stack: list[_Record]) -> _Record | None:
-        while stack and stack[-1].person in self.taken and not stack[-1].is_edge:
-            stack.pop()
-        return stack[-1] if stack else None
-
-    def nearest(self, age: int | None) -> Iterator[tuple[float, _Record]]:
-        """The best choice on either side of ``age``, with its gap; an unknown gap is infinite."""
-        if age is not None:
-            for offset in (0, -1):
-                while 0 <= (at := bisect_left(self.ages, age) + offset) < len(self.ages):
-                    if record := self._first_free(self.by_age[self.ages[at]]):
-                        yield abs(record.age - age), record
-                        break
-                    del self.ages[at]
-        if record := self._first_free(self.everyone):
-            yield math.inf, record
-
-
-def _settle(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Accept the pairs of one name in order, up to the first that involves an edge row."""
-    taken: set[str] = set()
-    members, waiting = defaultdict(list), []
-    for record in map(_Record._make, rows):
-        if record.is_left:
-            waiting.append((0, False, record.row_id, record))
-        else:
-            for title in {None, record.title}:
-                members[record.area, title].append(record)
-    lanes = {key: _Lane(records, taken) for key, records in members.items()}
-
-    # A record waits under the best gap and title it may still get, and queues again if those went.
-    heapq.heapify(waiting)
-    while waiting:
-        *hoped_for, _, record = heapq.heappop(waiting)
-        choices = [
-            (gap, title is None, partner.row_id, partner)
-            for title in {None, record.title}
-            if (record.area, title) in lanes
-            for gap, partner in lanes[record.area, title].nearest(record.age)
-        ]
-        if not choices or (record.person in taken and not record.is_edge):
-            continue
-        gap, titles_differ, _, partner = min(choices)
-        if [gap, titles_differ] != hoped_for:
-            heapq.heappush(waiting, (gap, titles_differ, record.row_id, record))
-        elif record.is_edge or partner.is_edge:
-            return
-        else:
-            persons = [record.person, partner.person]
-            taken.update(persons)
-            age_diff = None if gap == math.inf else gap
-            yield record.row_id, partner.row_id, age_diff, int(not titles_differ), persons
+    if records.where(F.col("size") > task_rows).isEmpty():
+        return _unabridged(records)
+    traits = list(dict.fromkeys([*group, "is_left", "title", "age"]))
+    areas = F.sort_array(F.collect_list("area")).alias("areas")
+    rows = records.groupBy(*traits, "person", "row_id").agg(areas)
+    numbered = materialize(number_rows(rows, [*traits, "areas"], ["row_id"]))
+    sizes = numbered.groupBy(*group).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("row_no") == 1).alias("profiles")
+    )
+    # The even share keeps rare profiles from running out early and ending the instalment.
+    portion = F.greatest(F.col("group_rows") / F.col("rows"), 1 / F.col("profiles"))
+    shown = F.ceil(portion * task_rows)
+    sized = lookup_join(numbered, materialize(sizes), group, "row_id")
+    return sized.where(F.col("row_no") <= shown + 1).withColumn("is_edge", F.col("row_no") > shown)
+
+
+def _turn() -> Column:
+    return F.array("age_diff", 1 - F.col("title_match_flag"), "left_id")
+
+
+def _settle_ages_apart(records: DataFrame, name: Sequence[str]) -> DataFrame:
+    """The pairs of equal age, with every age of a name in a task of its own.
+
+    Ages depend on one another only through persons whose rows state several. Each attempt tells
+    the tasks when the attempt before first matched such a person at another age. That corrects at
+    least the earliest wrong decision, so the attempts stop changing, and are then exact.
+    """
+    appearances, leavers = records.select("person", "age"), None
+    while True:
+        pairs = _before_first_stop(materialize(_settle(records, [*name, "age"], leavers)), name)
+        first_match = (
+            pairs.select(F.explode("persons").alias("person"), _turn().alias("turn"), "age")
+            .groupBy("person")
+            .agg(F.min("turn").alias("leaves_at"), F.min_by("age", "turn").alias("matched_age"))
+        )
+        elsewhere = appearances.join(first_match, "person").where("age != matched_age")
+        found = materialize(elsewhere.select("person", "age", "leaves_at").distinct())
+        either = found if leavers is None else found.union(leavers)
+        if either.groupBy(*found.columns).count().where("count = 1").isEmpty():
+            return pairs
+        leavers = found
+
+
+def _before_first_stop(attempt: DataFrame, name: Sequence[str]) -> DataFrame:
+    """The pairs that come before any task of their name had to stop at an edge row."""
+    stops = attempt.where(F.isnull("persons"))
+    if stops.isEmpty():
+        return attempt
+    first_stops = materialize(stops.groupBy(*name).agg(F.min(_turn()).alias("stop")))
+    bounded = lookup_join(attempt, first_stops, name, "left_id")
+    return bounded.where(F.isnull("stop") | (_turn() < F.col("stop"))).drop("stop")

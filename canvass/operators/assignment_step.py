@@ -1,0 +1,106 @@
+"""The part of ``assignment`` that runs inside a task: accepting one group's pairs in order."""
+
+from __future__ import annotations
+
+import heapq
+import math
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import product
+from typing import NamedTuple
+
+PAIR = "left_id long, right_id long, age_diff long, title_match_flag int, persons array<string>"
+
+
+class Record(NamedTuple):
+    """A row of either table.
+
+    ``is_edge`` marks the stand-in for the unseen rest of its profile. ``leaves_at`` is the turn,
+    as (gap, titles differ, left id), at which its person is matched in another group.
+    """
+
+    row_id: int
+    is_left: bool
+    person: str
+    areas: list[str]
+    title: str | None
+    age: int | None
+    is_edge: bool
+    leaves_at: list[int] | None
+
+    def queues(self) -> Iterator[tuple[str, str | None]]:
+        """Each of its areas, with its own title and with None for any title."""
+        return product(self.areas, {None, self.title})
+
+
+class _Queue:
+    """The free right-hand records of one area, with one title or with any."""
+
+    def __init__(self, records: Iterable[Record], taken: set[str]) -> None:
+        self.taken = taken
+        self.everyone = sorted(records, key=lambda record: -record.row_id)
+        self.by_age = defaultdict(list)
+        for record in self.everyone:
+            self.by_age[record.age].append(record)
+        self.ages = sorted(age for age in self.by_age if age is not None)
+
+    def _first_free(self, stack: list[Record]) -> Record | None:
+        while stack and stack[-1].person in self.taken and not stack[-1].is_edge:
+            stack.pop()
+        return stack[-1] if stack else None
+
+    def nearest(self, age: int | None) -> Iterator[tuple[float, Record]]:
+        """The best choice on either side of ``age``, with its gap; an unknown gap is infinite."""
+        if age is not None:
+            for offset in (0, -1):
+                while 0 <= (at := bisect_left(self.ages, age) + offset) < len(self.ages):
+                    if record := self._first_free(self.by_age[self.ages[at]]):
+                        yield abs(record.age - age), record
+                        break
+                    del self.ages[at]
+        if record := self._first_free(self.everyone):
+            yield math.inf, record
+
+
+def accept_in_order(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Yield the group's accepted pairs as ``PAIR`` rows.
+
+    The first pair that involves an edge row cannot be decided. It comes last, without ``persons``.
+    """
+    taken: set[str] = set()
+    members, waiting, leaving = defaultdict(list), [], []
+    for record in map(Record._make, rows):
+        if record.leaves_at:
+            heapq.heappush(leaving, (record.leaves_at, record.person))
+        if record.is_left:
+            heapq.heappush(waiting, (0, False, record.row_id, record))
+        else:
+            for key in record.queues():
+                members[key].append(record)
+    queues = {key: _Queue(records, taken) for key, records in members.items()}
+
+    # A record waits under the best gap and title it may still get, and waits again if those went.
+    while waiting:
+        *turn, record = heapq.heappop(waiting)
+        while leaving and leaving[0][0] < turn:
+            taken.add(heapq.heappop(leaving)[1])
+        choices = [
+            (gap, title is None, partner.row_id, partner)
+            for area, title in record.queues()
+            if (area, title) in queues
+            for gap, partner in queues[area, title].nearest(record.age)
+        ]
+        if not choices or (record.person in taken and not record.is_edge):
+            continue
+        gap, titles_differ, _, partner = min(choices)
+        if [gap, titles_differ, record.row_id] != turn:
+            heapq.heappush(waiting, (gap, titles_differ, record.row_id, record))
+            continue
+        age_diff = None if gap == math.inf else gap
+        pair = (record.row_id, partner.row_id, age_diff, int(not titles_differ))
+        if record.is_edge or partner.is_edge:
+            yield *pair, None
+            return
+        taken.update((record.person, partner.person))
+        yield *pair, [record.person, partner.person]

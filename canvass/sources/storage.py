@@ -2,7 +2,8 @@
 
 Each write goes to a new numbered folder and counts only once its commit marker exists. A reader
 takes the newest committed folder, so it never sees half a table, and a failed job leaves the last
-result in place. Nothing is deleted; expire old versions with the store's lifecycle rules.
+result in place. Nothing is deleted here. Old versions of a replaced table may be expired at any
+time; a table that is appended to consists of all its versions.
 """
 
 from __future__ import annotations

@@ -72,9 +72,31 @@ def test_nearest_match_picks_the_first_pair_by_either_route(table, crowd):
     )
 
 
-@pytest.mark.parametrize("seed, task_rows", [(3, 1000), (4, 1000), (5, 70), (6, 30)])
-def test_greedy_match_equals_accepting_pairs_in_order(table, seed, task_rows):
-    left, right = people(seed, 220), people(-seed * 7, 200)
+def tangled_people(seed):
+    """Many names in which most persons have several rows, of differing ages and areas."""
+    rng = random.Random(seed)
+    return [
+        Person(
+            row_id,
+            f"name{rng.randrange(40)}",
+            rng.choice("AAB"),
+            rng.choice(["Dr.", "Dr.", None]),
+            rng.choice([None, 30, 30, 30, 31, 31, 33]),
+            rng.randrange(25),
+        )
+        for row_id in rng.sample(range(5000), 1000)
+    ]
+
+
+@pytest.mark.parametrize(
+    "left, right, task_rows",
+    [
+        pytest.param(people(3, 220), people(4, 200), 1000, id="one task per name"),
+        pytest.param(people(5, 220), people(6, 200), 150, id="split by age"),
+        pytest.param(tangled_people(1), tangled_people(2), 16, id="in instalments"),
+    ],
+)
+def test_greedy_match_equals_accepting_pairs_in_order(table, left, right, task_rows):
     taken, expected = set(), []
     for a, b, gap, flag in ranked_pairs(left, right):
         persons = {("left", a.name, a.key), ("right", b.name, b.key)}
@@ -181,6 +203,24 @@ def test_candidates_of_one_contact_can_be_ranked_across_tasks(spark, awkward_dir
     assert_same_rows(pairs, sql_result(awkward_dir, sql.statement("candidate_pairs")))
 
 
+def test_second_choices_accept_the_candidate_pairs_in_order(spark, awkward_dir):
+    pairs = sql_result(
+        awkward_dir,
+        f"""SELECT campaign_id, mortgage_id, age_diff, title_match_flag,
+            first_name, last_name, company_email, full_name, birth_date
+        FROM ({sql.statement("candidate_pairs")})
+        JOIN campaign USING (campaign_id)
+        JOIN ({sql.statement("mortgage_keys")}) USING (mortgage_id)
+        ORDER BY age_diff, title_match_flag DESC, campaign_id, mortgage_id""",
+    )
+    taken, expected = set(), []
+    for pair in zip(*pairs.to_pydict().values()):
+        if taken.isdisjoint(keys := {pair[4:7], pair[7:]}):
+            taken |= keys
+            expected.append(pair[:4])
+    assert_same_rows(linking.link_with_second_choices(spark, awkward_dir), expected)
+
+
 def test_review_list_has_every_contact_in_reading_order(spark, awkward_dir):
     expected = sql_result(
         awkward_dir,

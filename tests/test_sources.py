@@ -1,5 +1,6 @@
 """Readers and stored tables. The damaged CSV and HTML is made up for the tests."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -149,7 +150,7 @@ def test_a_failed_write_leaves_the_last_table_in_place(spark, tmp_path):
 
 def test_keyed_table_applies_each_tag_once_across_snapshots(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
-    stored, expected, states = KeyedTable(spark, str(tmp_path), ["key"]), {}, []
+    stored, expected, states = KeyedTable(spark, f"{tmp_path}/all", ["key"]), {}, []
     commits = [
         [("a", 1, False), (None, 1, False), ("gone", 1, True)],
         [("a", 2, True), ("b", 2, False)],
@@ -165,6 +166,8 @@ def test_keyed_table_applies_each_tag_once_across_snapshots(spark, table, tmp_pa
     stored.apply("n1", table("key string, n int", [("replayed", 0)]))
     assert_same_rows(stored.read(), states[-1])
     assert_same_rows(stored.read(before="n2"), states[1])
+    shutil.copytree(tmp_path / "all", tmp_path / "recent", ignore=shutil.ignore_patterns("*-n0"))
+    assert_same_rows(KeyedTable(spark, f"{tmp_path}/recent", ["key"]).read(), states[-1])
 
 
 def test_changes_between_lists_only_what_differs(table):

@@ -36,9 +36,11 @@ def crash(run, monkeypatch, after_commit):
     create_marker = files.create_marker
 
     def die(spark, path):
-        if after_commit:
+        is_commit = path.endswith("_COMMITTED")
+        if after_commit or not is_commit:
             create_marker(spark, path)
-        raise ConnectionError("made-up failure")
+        if is_commit:
+            raise ConnectionError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(files, "create_marker", die)
