@@ -37,10 +37,9 @@ def isotonic_fit(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
     points = df.groupBy(*by, F.col(score).alias("score")).agg(
         F.count("*").alias("row_count"), F.sum(label).alias("responders")
     )
-    ranges = SortedRanges(by, ["score"])
-    ranged = ranges.cut(points)
+    ranges = SortedRanges.cut(points, by, ["score"])
 
-    singletons = ranged.sortWithinPartitions(*by, RANGE, "score").select(
+    singletons = ranges.rows.sortWithinPartitions(*by, RANGE, "score").select(
         *by,
         RANGE,
         "score",
@@ -59,7 +58,7 @@ def isotonic_fit(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
         (F.col("responders") / F.col("row_count")).alias("rate"),
     )
     return (
-        union_all([ranged, markers])
+        ranges.place(union_all([ranges.rows, markers]))
         .withColumn("calibrated", F.max("rate").over(ranges.within))
         .where(F.col("rate").isNull())
         .drop(RANGE, "rate")

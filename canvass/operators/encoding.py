@@ -8,6 +8,7 @@ the layout lacks gives only zeros. MLlib's indexer cannot tell those two cases a
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -175,15 +176,16 @@ def _slot_value(slot: Slot) -> Column:
 def apply_one_hot(df: DataFrame, encoder: Encoder, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the dense matrix, one named column per slot.
 
-    Spark ignores case in column names, so names that differ in nothing else get their slot added.
+    Spark reads dots and backticks in a name as syntax, so they are left out. It also ignores case,
+    so names that differ in nothing else get their slot added.
     """
-    uses = Counter(slot.column_name.lower() for slot in encoder.slots)
-
-    def name(slot: Slot) -> str:
-        is_unique = uses[slot.column_name.lower()] == 1
-        return slot.column_name if is_unique else f"{slot.column_name}_{slot.slot}"
-
-    return df.select(*keep, *(_slot_value(slot).alias(name(slot)) for slot in encoder.slots))
+    names = [re.sub("[.`]", "", slot.column_name) for slot in encoder.slots]
+    uses = Counter(map(str.lower, names))
+    columns = (
+        _slot_value(slot).alias(name if uses[name.lower()] == 1 else f"{name}_{slot.slot}")
+        for slot, name in zip(encoder.slots, names)
+    )
+    return df.select(*keep, *columns)
 
 
 def assemble_features(df: DataFrame, encoder: Encoder, keep: Sequence[str] = ()) -> DataFrame:

@@ -105,12 +105,14 @@ def roc_curve(
 
     ``drop_intermediate`` leaves out points that lie midway between their two neighbours.
     """
-    ranges = SortedRanges(by, [F.desc("score")])
-    step = F.struct("neg", "pos")
-    steps = ranges.neighbours(ranges.cut(counts_by_score(df, label, score, by)), step)
-    is_corner = F.col("before").isNull() | ~F.col("after").eqNullSafe(step)
-    marked = steps.withColumn("kept", flag(is_corner) if drop_intermediate else F.lit(1))
-    points = ranges.running_totals(marked, ["neg", "pos", "kept"]).where(F.col("kept") == 1)
+    steps = SortedRanges.cut(counts_by_score(df, label, score, by), by, [F.desc("score")])
+    is_kept = F.lit(True)
+    if drop_intermediate:
+        step = F.struct("neg", "pos")
+        steps = steps.with_neighbours(step)
+        is_kept = F.col("before").isNull() | ~F.col("after").eqNullSafe(step)
+    counts = {"neg": F.col("neg"), "pos": F.col("pos"), "kept": flag(is_kept)}
+    points = steps.running_totals(counts).where(is_kept)
 
     fields = "struct<point_no:bigint,threshold:double,fp:bigint,tp:bigint>"
     point = F.struct("kept_so_far", "score", "neg_so_far", "pos_so_far").cast(fields)

@@ -8,8 +8,9 @@ whatever the data, and is safe to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,40 +25,54 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class SortedRanges:
-    """Groups by ``keys``, each sorted by ``order``, which must leave no ties."""
+    """Groups by ``keys``, each sorted by ``order``, which must leave no ties.
+
+    ``rows`` has the column ``RANGE``, and each range lies in a partition of its own. Spark knows
+    that only if ``is_placed``; it forgets how stored rows were partitioned.
+    """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
+    rows: DataFrame
+    range_count: int
+    is_placed: bool = False
+
+    @classmethod
+    def cut(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> SortedRanges:
+        """The cuts come from a sample, so the result is stored to fix them."""
+        ranged = df.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id())
+        rows = materialize(ranged)
+        return cls(keys, order, rows, max(1, rows.rdd.getNumPartitions()))
 
-    def cut(self, df: DataFrame) -> DataFrame:
-        """Number the ranges. The cuts come from a sample, so the result is stored to fix them."""
-        ranged = df.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranged.withColumn(RANGE, F.spark_partition_id()))
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Give each range a task. Left to itself, a window would hash several ranges into one."""
+        return rows.repartitionById(self.range_count, RANGE)
 
     @property
     def within(self) -> WindowSpec:
         """The rows of one group in one range, in order."""
         return Window.partitionBy(*self.keys, RANGE).orderBy(*self.order)
 
-    def running_totals(self, ranged: DataFrame, counts: Sequence[str]) -> DataFrame:
-        """Add ``<count>_so_far``, this row included, and the group's ``<count>_total``."""
-        pieces = ranged.groupBy(*self.keys, RANGE).agg(*(F.sum(n).alias(n) for n in counts))
+    def running_totals(self, counts: Mapping[str, Column]) -> DataFrame:
+        """Add ``<name>_so_far``, this row included, and the group's ``<name>_total`` per count."""
         frames = {"so_far": _SO_FAR, "total": _WHOLE}
-        totals = [(n, f"{n}_{kind}", frame) for n in counts for kind, frame in frames.items()]
-        local = {out: F.sum(n).over(self.within.rowsBetween(*frame)) for n, out, frame in totals}
-        elsewhere = {
-            out: F.sum(n).over(self._across.rowsBetween(*frame)) - F.col(n)
-            for n, out, frame in totals
-        }
+        local, elsewhere = {}, {}
+        for (name, count), (kind, frame) in product(counts.items(), frames.items()):
+            local[f"{name}_{kind}"] = F.sum(count).over(self.within.rowsBetween(*frame))
+            with_own_piece = F.sum(name).over(self._across.rowsBetween(*frame))
+            elsewhere[f"{name}_{kind}"] = with_own_piece - F.col(name)
+        pieces = self.rows.groupBy(*self.keys, RANGE).agg(
+            *(F.sum(count).alias(name) for name, count in counts.items())
+        )
         return (
-            self._carry(ranged.withColumns(local), pieces, elsewhere)
+            self._carry(self._placed.withColumns(local), pieces, elsewhere)
             .withColumns({out: F.col(out) + F.zeroifnull(F.col("_carried")[out]) for out in local})
-            .drop("_carried")
+            .drop("_carried", RANGE)
         )
 
-    def neighbours(self, ranged: DataFrame, value: Column) -> DataFrame:
+    def with_neighbours(self, value: Column) -> SortedRanges:
         """Add the non-null ``value`` of the row ``before`` and ``after``, if there is one."""
-        local = ranged.withColumns(
+        local = self._placed.withColumns(
             {"before": F.lag(value).over(self.within), "after": F.lead(value).over(self.within)}
         )
         pieces = local.groupBy(*self.keys, RANGE).agg(
@@ -68,11 +83,16 @@ class SortedRanges:
             "before": F.lag("last").over(self._across),
             "after": F.lead("first").over(self._across),
         }
-        return (
+        completed = (
             self._carry(local, pieces, beyond)
             .withColumns({side: F.coalesce(side, F.col("_carried")[side]) for side in beyond})
             .drop("_carried")
         )
+        return replace(self, rows=completed, is_placed=True)
+
+    @property
+    def _placed(self) -> DataFrame:
+        return self.rows if self.is_placed else self.place(self.rows)
 
     @property
     def _across(self) -> WindowSpec:
@@ -95,16 +115,13 @@ def running_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
 ) -> DataFrame:
     """Add ``<count>_so_far`` and ``<count>_total`` for each group, sorted without ties."""
-    ranges = SortedRanges(keys, order)
-    return ranges.running_totals(ranges.cut(df), counts).drop(RANGE)
+    return SortedRanges.cut(df, keys, order).running_totals({name: F.col(name) for name in counts})
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``row_no``, from 1, and ``group_rows`` for each group, sorted without ties."""
-    numbered = running_totals(df.withColumn("_one", F.lit(1)), keys, order, ["_one"])
-    return numbered.drop("_one").withColumnsRenamed(
-        {"_one_so_far": "row_no", "_one_total": "group_rows"}
-    )
+    numbered = SortedRanges.cut(df, keys, order).running_totals({"_rows": F.lit(1)})
+    return numbered.withColumnsRenamed({"_rows_so_far": "row_no", "_rows_total": "group_rows"})
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:

@@ -19,6 +19,7 @@ from canvass.preset import CAMPAIGN_KEY, MORTGAGE_KEY
 from canvass.workspace import materialize
 
 IDS = ("campaign_id", "mortgage_id")
+_FIRST_IDS = ("first_campaign_id", "first_mortgage_id")
 
 # The most candidates that one contact may have for a plain window to rank them.
 WINDOW_ROWS = 1_000_000
@@ -29,12 +30,12 @@ def candidate_pairs(files: CustomerFiles, window_rows: int = WINDOW_ROWS) -> Dat
 
     The result grows with the square of a block, so this is a report; no link is built from it.
     """
-    compared = (*BLOCK, "title", "age")
-    contacts = files.contacts.select("campaign_id", *compared)
-    customers = files.customers.select("mortgage_id", *compared)
-    pairs = with_evidence(candidate_join(contacts, as_partners(customers), BLOCK, *IDS)).select(
-        *IDS, "area", *EVIDENCE
+    contacts, customers = (
+        records.select(row_id, *BLOCK, "title", "age")
+        for records, row_id in zip(files.records(), IDS)
     )
+    joined = candidate_join(contacts, as_partners(customers), BLOCK, *IDS)
+    pairs = with_evidence(joined).select(*IDS, "area", *EVIDENCE)
     order = [F.asc_nulls_last(column) for column in (*closest_first(), "mortgage_id")]
     block_sizes = customers.groupBy(F.xxhash64(*BLOCK)).count()
     if block_sizes.where(F.col("count") > window_rows).isEmpty():
@@ -56,7 +57,7 @@ def candidates_for_review(files: CustomerFiles) -> DataFrame:
 def link_with_second_choices(files: CustomerFiles, task_rows: int = TASK_ROWS) -> DataFrame:
     """One-to-one links in which whoever loses a partner takes the next best that is free."""
     keys = (CAMPAIGN_KEY, MORTGAGE_KEY)
-    return greedy_match(files.contacts, files.customers, NAME, IDS, keys, task_rows)
+    return greedy_match(*files.records(), NAME, IDS, keys, task_rows)
 
 
 def near_miss_links(files: CustomerFiles) -> DataFrame:
@@ -64,7 +65,7 @@ def near_miss_links(files: CustomerFiles) -> DataFrame:
 
     Names are compared without case, padding or accent encoding, and surnames may be one edit apart.
     """
-    contacts, customers = files.contacts, files.customers
+    contacts, customers = files.records()
     blocks = customers.select(*BLOCK).distinct()
     unmatched = salted_join(contacts, blocks, BLOCK, "campaign_id", "left_anti")
 
@@ -85,56 +86,60 @@ def identity_clusters(files: CustomerFiles) -> DataFrame:
     and a customer are tied if they are candidates with ages at most a year apart; those ties form
     *chains* within a block. Only the few persons who lie in several chains need a graph search.
     """
+    rows = materialize(_rows_with_chains(files))
+    persons = materialize(
+        rows.groupBy("person").agg(
+            F.min(F.array_min("chains")).alias("node"),
+            F.max(F.array_max("chains")).alias("last_chain"),
+            *(F.min(row_id).alias(first) for row_id, first in zip(IDS, _FIRST_IDS)),
+            F.count("*").alias("cluster_size"),
+            salts_used("row_id"),
+        )
+    )
+    bridging = persons.where("node != last_chain").select("person", "node", "_salts")
+    bridges = join_back(rows, bridging, ["person"], "row_id", "inner")
+    components = connected_components(bridges.select("node", F.explode("chains")))
+
+    alone = persons.where(F.isnull("node"))
+    chained = _with_cluster_totals(persons.where(F.isnotnull("node")), components)
+    clusters = union_all([alone, chained]).select("person", *_FIRST_IDS, "cluster_size", "_salts")
+    listed = rows.select("source_table", "row_id", "person")
+    return join_back(listed, clusters, ["person"], "row_id").drop("person")
+
+
+def _rows_with_chains(files: CustomerFiles) -> DataFrame:
+    """Every row of both files with its ``person`` and its ``chains``, at most one per area."""
 
     def as_members(records: DataFrame, table: str, row_id: str, key: tuple[str, ...]) -> DataFrame:
         complete = F.least(*map(F.isnotnull, key))
         person = F.when(complete, F.to_json(F.struct(*key))).otherwise(F.to_json(F.struct(row_id)))
-        return records.select(
-            F.lit(table).alias("source_table"),
-            F.col(row_id).alias("row_id"),
-            row_id,
-            person.alias("person"),
-            *BLOCK,
-            "age",
-        )
+        added = {"source_table": F.lit(table), "row_id": F.col(row_id), "person": person}
+        return records.withColumns(added).select(*added, row_id, *BLOCK, "age")
 
-    records = union_all(
+    contacts, customers = files.records()
+    members = union_all(
         [
-            as_members(files.contacts, "campaign", "campaign_id", CAMPAIGN_KEY),
-            as_members(files.customers, "mortgage", "mortgage_id", MORTGAGE_KEY),
+            as_members(contacts, "campaign", "campaign_id", CAMPAIGN_KEY),
+            as_members(customers, "mortgage", "mortgage_id", MORTGAGE_KEY),
         ]
     )
-    # A mortgage row has one record, and so at most one chain, per area of its town.
-    rows = materialize(
-        with_age_chains(records, BLOCK, *IDS, "row_id")
-        .groupBy("source_table", "row_id", *IDS, "person")
+    return (
+        with_age_chains(members, BLOCK, *IDS, "row_id")
+        .groupBy("row_id", "source_table", *IDS, "person")
         .agg(F.collect_list("chain").alias("chains"))
     )
-    persons = materialize(
-        rows.groupBy("person").agg(
-            F.min(F.array_min("chains")).alias("node"),
-            *(F.min(row_id).alias(row_id) for row_id in IDS),
-            F.count("*").alias("rows"),
-            salts_used("row_id"),
-        )
-    )
-    memberships = rows.select("row_id", "person", F.explode("chains").alias("chain"))
-    bridges = join_back(
-        memberships, persons.select("person", "node", "_salts"), ["person"], "row_id", "inner"
-    )
-    components = connected_components(bridges.select("chain", "node"))
 
-    cluster = F.coalesce(F.coalesce("component", "node").cast("string"), "person")
+
+def _with_cluster_totals(persons: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each person's own first ids and size by those of their connected chains."""
+    # The salts of a person's rows are set aside while persons are themselves joined with salts.
     members = lookup_join(
         persons.withColumnRenamed("_salts", "row_salts"), components, ["node"], "person"
-    ).withColumn("cluster", cluster)
-    clusters = members.groupBy("cluster").agg(
-        *(F.min(row_id).alias(f"first_{row_id}") for row_id in IDS),
-        F.sum("rows").alias("cluster_size"),
+    ).withColumn("cluster", F.coalesce("component", "node"))
+    totals = members.groupBy("cluster").agg(
+        *(F.min(first).alias(first) for first in _FIRST_IDS),
+        F.sum("cluster_size").alias("cluster_size"),
         salts_used("person"),
     )
-    described = join_back(
-        members.select("person", "cluster", "row_salts"), clusters, ["cluster"], "person"
-    ).withColumnRenamed("row_salts", "_salts")
-    listed = rows.select("source_table", "row_id", "person")
-    return join_back(listed, described.drop("cluster"), ["person"], "row_id").drop("person")
+    bare = members.select("person", "cluster", "row_salts")
+    return join_back(bare, totals, ["cluster"], "person").withColumnRenamed("row_salts", "_salts")

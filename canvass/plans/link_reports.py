@@ -10,7 +10,7 @@ from canvass.operators.frames import union_all
 from canvass.operators.linkage import unique_claim, with_first_of_key
 from canvass.operators.ranking import top_rows
 from canvass.plans import links
-from canvass.plans.prepare import BLOCK, CustomerFiles
+from canvass.plans.prepare import BLOCK, CustomerFiles, in_first_area
 from canvass.preset import CAMPAIGN_KEY, LABEL, MORTGAGE_KEY
 from canvass.workspace import materialize
 
@@ -39,7 +39,7 @@ def _side_by_side(contacts: DataFrame, customers: DataFrame, *keys: str) -> Data
 
 def largest_name_blocks(files: CustomerFiles, k: int = 100) -> DataFrame:
     """The ``k`` names and areas with the most candidate pairs, counted without forming them."""
-    sizes = _side_by_side(files.contacts, files.customers, *BLOCK)
+    sizes = _side_by_side(*files.records(), *BLOCK)
     paired = sizes.dropna().withColumn("pairs", F.col("contacts") * F.col("customers"))
     blocks = materialize(paired.where(F.col("pairs") > 0))
     all_pairs = blocks.agg(F.sum(F.col("pairs").cast("double"))).scalar()
@@ -68,7 +68,7 @@ def linkage_funnel(files: CustomerFiles) -> DataFrame:
     in_block = F.least(*map(F.isnotnull, BLOCK))
     pairs = F.col("contacts") * F.col("customers") * flag(in_block)
     blocks = (
-        _side_by_side(files.contacts, files.customers, *BLOCK, "title", "age")
+        _side_by_side(*files.records(), *BLOCK, "title", "age")
         .groupBy(*BLOCK)
         .agg(
             F.sum("contacts").alias("contacts"),
@@ -111,8 +111,9 @@ def linkage_funnel(files: CustomerFiles) -> DataFrame:
 
 def unscored_customers(files: CustomerFiles) -> DataFrame:
     """The mortgage rows that the scoring link drops: why, and in favour of which row."""
+    contacts, customers = files.records()
+    records = in_first_area(customers)
     # Rows with one key and one area have the same candidates, so area and id decide between them.
-    records = files.customers_in_first_area
     judged = materialize(
         with_first_of_key(records, MORTGAGE_KEY, ["area", "mortgage_id"], "mortgage_id", "kept_id")
     )
@@ -120,7 +121,7 @@ def unscored_customers(files: CustomerFiles) -> DataFrame:
     repeated = judged.where(~is_kept).select(
         "mortgage_id", F.lit("repeated_key").alias("reason"), F.col("kept_id").alias("displaced_by")
     )
-    matched = links.match_customers(judged.where(is_kept), files.contacts)
+    matched = links.match_customers(judged.where(is_kept), contacts)
     choices = links.customer_choices(matched.where(F.col("campaign_id").isNotNull()))
     claims = unique_claim(
         choices, CAMPAIGN_KEY, links.scoring_order(), "mortgage_id", "campaign_id", "unmatch"

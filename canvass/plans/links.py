@@ -18,7 +18,7 @@ from canvass.operators.linkage import (
     shortlist,
     unique_claim,
 )
-from canvass.plans.prepare import BLOCK, CustomerFiles
+from canvass.plans.prepare import BLOCK, CustomerFiles, in_first_area
 from canvass.preset import CAMPAIGN_KEY, LABEL, MORTGAGE_KEY
 
 EVIDENCE = ("age_diff", "title_match_flag")
@@ -64,12 +64,13 @@ def claim_contacts(choices: DataFrame) -> DataFrame:
 
 def training_choices(files: CustomerFiles) -> DataFrame:
     """Each campaign key with the customer it prefers, before claims are settled."""
-    return contact_choices(match_contacts(files.contacts, files.customers))
+    return contact_choices(match_contacts(*files.records()))
 
 
 def scoring_choices(files: CustomerFiles) -> DataFrame:
     """Each mortgage key with the contact it prefers, before claims are settled."""
-    return customer_choices(match_customers(files.customers_in_first_area, files.contacts))
+    contacts, customers = files.records()
+    return customer_choices(match_customers(in_first_area(customers), contacts))
 
 
 def answered_links(claims: DataFrame) -> DataFrame:
@@ -107,8 +108,8 @@ def link_keep_every_customer(files: CustomerFiles) -> DataFrame:
     """One row per mortgage key, with the best contact from any area of the customer's town."""
     unlinked = F.col("campaign_id").isNull()
     order = [unlinked, *closest_first(), "area", "mortgage_id", "campaign_id"]
-    matched = match_customers(files.customers, files.contacts)
-    choices = best_per_key(matched, MORTGAGE_KEY, order).select(
+    contacts, customers = files.records()
+    choices = best_per_key(match_customers(customers, contacts), MORTGAGE_KEY, order).select(
         "mortgage_id", "campaign_id", "area", *CAMPAIGN_KEY, *EVIDENCE
     )
     claims = unique_claim(choices, CAMPAIGN_KEY, order, "mortgage_id", "campaign_id", "unmatch")

@@ -17,6 +17,7 @@ from canvass.functions.recoding import encode_target
 from canvass.operators.frames import compute_once, suffix_columns
 from canvass.operators.joins import lookup_join
 from canvass.operators.sizing import use_idle_cores
+from canvass.session import concurrently
 from canvass.sources.schemas import CAMPAIGN
 from canvass.workspace import materialize
 
@@ -43,10 +44,10 @@ class CustomerFiles:
         """The customer records, parsed and materialized on first use."""
         return materialize(customer_records(self.mortgage, self.lookup, self.as_of))
 
-    @property
-    def customers_in_first_area(self) -> DataFrame:
-        """One record per mortgage row. Scoring sorts by area first, so it can keep no other."""
-        return self.customers.where("is_first_area")
+    def records(self) -> list[DataFrame]:
+        """``contacts`` and ``customers``, prepared side by side."""
+        both = [lambda: self.contacts, lambda: self.customers]
+        return concurrently(self.campaign.sparkSession, both)
 
 
 class Namesakes:
@@ -135,3 +136,8 @@ def customer_records(mortgage: DataFrame, lookup: DataFrame, as_of: date) -> Dat
         "post_town",
         F.col("area").eqNullSafe(F.col("first_area")).alias("is_first_area"),
     )
+
+
+def in_first_area(customers: DataFrame) -> DataFrame:
+    """One record per mortgage row. Scoring sorts by area first, so it can keep no other."""
+    return customers.where("is_first_area")

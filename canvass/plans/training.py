@@ -129,7 +129,10 @@ def holdout_metrics(predictions: DataFrame, trees: int) -> DataFrame:
         "on_train.class_prior",
         F.lit(trees).alias("trees"),
         F.col("on_train.accuracy").alias("train_accuracy"),
-        *("tp", "fp", "fn", "tn"),
+        "tp",
+        "fp",
+        "fn",
+        "tn",
         F.col("precision_rate").alias("test_precision"),
         F.col("recall_rate").alias("test_recall"),
         F.col("accuracy").alias("test_accuracy"),

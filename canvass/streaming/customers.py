@@ -17,12 +17,19 @@ from canvass.operators.joins import lookup_join
 from canvass.operators.linkage import nearest_match
 from canvass.plans import links
 from canvass.plans.features import contact_details, features_of_customers
-from canvass.plans.prepare import BLOCK, CustomerFiles, Namesakes, contact_records, with_birth_date
+from canvass.plans.prepare import (
+    BLOCK,
+    CustomerFiles,
+    Namesakes,
+    contact_records,
+    in_first_area,
+    with_birth_date,
+)
 from canvass.plans.scoring import IDS, SCORES
 from canvass.preset import MORTGAGE_KEY
 from canvass.sources.keyed_table import KeyedTable, changes_between
 from canvass.sources.storage import append_once, read_appended
-from canvass.streaming.runner import drain, maintain_aggregate, no_rows, state_on_disk
+from canvass.streaming.runner import drain, maintain_aggregate, no_rows
 from canvass.workspace import materialize
 
 
@@ -41,8 +48,7 @@ def upsert_customers(mortgage: DataFrame, output: str) -> DataFrame:
         )
         .select(*MORTGAGE_KEY, "latest.*", "rows_seen")
     )
-    with state_on_disk(mortgage.sparkSession):
-        return maintain_aggregate(latest, MORTGAGE_KEY, output)
+    return maintain_aggregate(latest, MORTGAGE_KEY, output, state_on_disk=True)
 
 
 def score_arrivals(files: CustomerFiles, model: ResponseModel, output: str) -> DataFrame:
@@ -50,7 +56,7 @@ def score_arrivals(files: CustomerFiles, model: ResponseModel, output: str) -> D
     path = f"{output}/table"
 
     def scores(arrivals: DataFrame) -> DataFrame:
-        customers = replace(files, mortgage=arrivals).customers_in_first_area
+        customers = in_first_area(replace(files, mortgage=arrivals).customers)
         campaign = Namesakes(customers).among(files.campaign, "campaign_id")
         contacts = contact_records(campaign)
         chosen = nearest_match(customers, contacts, BLOCK, "mortgage_id", "campaign_id")

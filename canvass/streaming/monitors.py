@@ -16,7 +16,7 @@ from canvass.plans.model_review import valid_scores
 from canvass.sources.deliveries import BAD_NUMBER, BAD_SHAPE, BLANK, OK, parse_lines
 from canvass.sources.keyed_table import KeyedTable
 from canvass.sources.schemas import FEEDS
-from canvass.streaming.runner import drain, maintain_aggregate, no_rows, state_on_disk
+from canvass.streaming.runner import drain, maintain_aggregate, no_rows
 from canvass.workspace import materialize
 
 
@@ -35,8 +35,7 @@ def count_replies(replies: DataFrame, output: str) -> DataFrame:
             F.try_divide(yes, yes + no).alias("response_rate"),
         )
     )
-    with state_on_disk(replies.sparkSession):
-        return maintain_aggregate(daily, ["reply_day"], output)
+    return maintain_aggregate(daily, ["reply_day"], output, state_on_disk=True)
 
 
 def monitor_scores(score_log: DataFrame, output: str) -> DataFrame:

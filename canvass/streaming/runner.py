@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from canvass.sources.keyed_table import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, so it need not fit the heap."""
-    previous = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, previous)
+# A stream copies the session's settings as it starts, so no two may start at the same moment.
+_starting = threading.Lock()
 
 
 def drain(
@@ -30,20 +22,29 @@ def drain(
     output: str,
     on_batch: Callable[[DataFrame, str], None],
     mode: Literal["append", "update"] = "append",
+    state_on_disk: bool = False,
 ) -> None:
     """Hand everything that has arrived since the last call to ``on_batch``, then stop.
 
     ``on_batch`` also gets a tag for the batch. After a crash the unfinished batch comes again
     with the same rows and the same tag, which is what lets ``KeyedTable`` apply it only once.
+    ``state_on_disk`` keeps state in RocksDB, for state that grows with the data.
     """
-    (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, batch_id: on_batch(batch, f"batch-{batch_id}"))
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
+    settings = stream.sparkSession.conf
+    with _starting:
+        configured = settings.get(_STATE_STORE)
+        settings.set(_STATE_STORE, _ROCKSDB if state_on_disk else configured)
+        try:
+            query = writer.start()
+        finally:
+            settings.set(_STATE_STORE, configured)
+    query.awaitTermination()
 
 
 def no_rows(stream: DataFrame) -> DataFrame:
@@ -51,7 +52,9 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)
 
 
-def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
+def maintain_aggregate(
+    aggregate: DataFrame, keys: Sequence[str], output: str, state_on_disk: bool = False
+) -> DataFrame:
     """Upsert the changed groups of a streaming aggregate into ``<output>/table``, and read it."""
     table = KeyedTable(aggregate.sparkSession, f"{output}/table", keys)
 
@@ -62,5 +65,5 @@ def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], output: str) -
         else:
             table.apply(tag, changed)
 
-    drain(aggregate, output, upsert, "update")
+    drain(aggregate, output, upsert, "update", state_on_disk)
     return table.read() if table.tags() else no_rows(aggregate)

@@ -65,13 +65,13 @@ def test_sorted_ranges_agree_with_one_window_per_group(spark, many_ranges, keys)
     rows = spark.range(600).selectExpr(
         "id", "if(id % 2 = 0, NULL, id % 23) AS key", "hash(id) % 9 AS n"
     )
-    ranges = ranking.SortedRanges(keys, [F.desc("id")])
-    ranged = ranges.cut(rows)
-    assert largest_task_share(ranged) < 0.25
+    ranges = ranking.SortedRanges.cut(rows, keys, [F.desc("id")])
+    totalled = ranges.with_neighbours(F.col("n")).running_totals({"n": F.col("n")})
+    assert largest_task_share(totalled) < 0.2
     group = Window.partitionBy(*keys)
     ordered = group.orderBy(F.desc("id"))
     assert_same_rows(
-        ranges.running_totals(ranges.neighbours(ranged, F.col("n")), ["n"]).drop(ranking.RANGE),
+        totalled,
         rows.select(
             "*",
             F.lag("n").over(ordered).alias("before"),
@@ -155,7 +155,7 @@ def test_encoding_tells_a_missing_level_from_an_unseen_one(table):
     matrix = [(1, 2.5, 1, 0, 0, 0, 1), (2, None, 0, 0, 1, 0, 0), (3, 0, 0, 0, 0, 1, 0)]
 
     dense = encoding.apply_one_hot(score, encoder, ["id"])
-    assert dense.columns == ["id", "x", "s_a", "s_b.c", "s_nan", "n_9", "n_10"]
+    assert dense.columns == ["id", "x", "s_a", "s_bc", "s_nan", "n_9", "n_10"]
     assert dense.collect() == matrix
     vectors = [
         row.features.toArray() for row in encoding.assemble_features(score, encoder).collect()
@@ -167,6 +167,12 @@ def test_encoding_tells_a_missing_level_from_an_unseen_one(table):
     )
 
 
+def test_levels_that_differ_only_in_case_get_distinct_columns(table):
+    rows = table("s string", [("a",), ("A",), ("b",)])
+    dense = encoding.apply_one_hot(rows, encoding.Encoder.of(encoding.fit_one_hot(rows, ["s"])))
+    assert dense.select(*dense.columns).columns == ["s_A_0", "s_a_1", "s_b"]
+
+
 def test_each_check_passes_on_a_clean_table_and_names_its_fault(table):
     clean = table("key string, x double", [("a", 1.0), (None, 2.0)])
 
