@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass import preset
@@ -123,9 +123,14 @@ def contact_records(campaign: DataFrame) -> DataFrame:
 
 def customer_records(mortgage: DataFrame, lookup: DataFrame, as_of: date) -> DataFrame:
     """The narrow form of the mortgage rows: one per distinct area of the town, null included."""
-    first_area = F.min("area").over(Window.partitionBy("post_town"))
-    pairs = lookup.select("post_town", F.col("postcode_area").alias("area")).distinct()
-    areas = pairs.withColumns({"town": F.col("post_town"), "first_area": first_area})
+    towns = lookup.groupBy("post_town").agg(
+        F.min("postcode_area").alias("first_area"),
+        # Wrapped in a struct, a null area stays in the set.
+        F.collect_set(F.struct(F.col("postcode_area").alias("area"))).alias("areas"),
+    )
+    areas = towns.select(
+        F.col("post_town").alias("town"), "post_town", "first_area", F.inline("areas")
+    )
     people = _with_personal_details(use_idle_cores(mortgage, "mortgage_id"), as_of)
     return lookup_join(people, areas, ["town"], "mortgage_id").select(
         "mortgage_id",
