@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +14,22 @@ from pyspark.sql.types import StructType
 _BATCH_ROWS = 10_000
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by a non-null column so that none of its values is split.
+
+    A table may hold many groups. Unlike ``applyInArrow``, this has no fixed cost per group.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_group = pc.index(batch[key], batch[key][-1]).as_py()
+        if last_group or (held and held[-1][key][-1] != batch[key][0]):
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def scan_groups(
     df: DataFrame, key_count: int, step: Callable[[Iterator[tuple]], Iterable[tuple]], result: str
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,18 @@ Pool = tuple[float, int, int, int, int]
 _POOL = "score double, first_range int, last_range int, row_count long, responders long"
 
 
+def pool_starts(rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
+    """Where the pools of the isotonic fit begin, for points given by ascending score.
+
+    Each sweep merges every run of neighbours whose rate does not rise.
+    """
+    starts = np.arange(len(rows))
+    while len(rising := np.flatnonzero(np.diff(positives / rows, prepend=-1) > 0)) < len(starts):
+        rows, positives = np.add.reduceat(rows, rising), np.add.reduceat(positives, rising)
+        starts = starts[rising]
+    return starts
+
+
 def _pool_violators(pools: Iterable[Pool]) -> list[Pool]:
     """Merge neighbours, given by ascending score, until their response rates strictly rise."""
     rising: list[Pool] = []

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 2**20
 
 _COMPRESSION_ALLOWANCE = 32
+_LEAST_ROW_BYTES = 32
 _BYTES_WORTH_A_TASK = 2**17
 _ROW_GROUP_BYTES = 2**27
 
@@ -21,14 +22,24 @@ def estimated_bytes(df: DataFrame) -> int:
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table is small enough to send to every executor.
 
-    Unless its files are plainly tiny, its rows are measured.
+    Unless its files are plainly tiny or its rows plainly too many, the rows are measured.
     """
-    if estimated_bytes(df) * _COMPRESSION_ALLOWANCE <= BROADCAST_BYTES:
+    estimate = estimated_bytes(df)
+    if estimate * _COMPRESSION_ALLOWANCE <= BROADCAST_BYTES:
         return True
+    # Looking for one row beyond the most that could fit reads no column and stops early.
+    most_rows = max(BROADCAST_BYTES // _LEAST_ROW_BYTES, 0)
+    if estimate > BROADCAST_BYTES and df.select().offset(most_rows).take(1):
+        return False
     measured = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (measured or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it fits. Otherwise a join with it shuffles."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def use_idle_cores(df: DataFrame, row_id: str) -> DataFrame:
     """Spread a small table before costly per-row work; a large one is left as it is.
 

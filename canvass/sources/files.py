@@ -27,10 +27,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.getFileStatus(location).isDirectory()
 
 
+def escape_glob(path: str) -> str:
+    """The path in a form that Spark and Hadoop will not read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted paths below the folder that match a glob pattern; none if there is no such folder."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    store, location = locate(spark, f"{literal}/{pattern}")
+    store, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
