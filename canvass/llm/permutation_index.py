@@ -112,13 +112,11 @@ class PermutationIndex:
         if not len(self.pivots):
             return self.exact_search(queries)
         found = materialize(self._search(self._queries(queries), self.reach))
-        complete = found.where(F.col("rank") == self.settings.k)
-        short = materialize(
-            self._queries(queries).join(
-                complete.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti"
-            )
-        )
-        return found if short.isEmpty() else found.union(self._search(short, self._everything))
+        complete = found.where(F.col("rank") == self.settings.k).select("query_id")
+        short = materialize(self._queries(queries).join(complete.toDF("vec_id"), "vec_id", "anti"))
+        if short.isEmpty():
+            return found
+        return found.join(complete, "query_id", "semi").union(self._search(short, self._everything))
 
     def exact_search(self, queries: DataFrame) -> DataFrame:
         """As ``search``, but reading every file and reranking every entry."""
