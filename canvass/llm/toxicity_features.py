@@ -73,32 +73,41 @@ class Tokens:
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """Texts by features: lexicon counts and densities, address, capitals, punctuation, disguise."""
+    """The ``named_features`` as a matrix of texts by features."""
+    return np.column_stack(list(named_features(texts, lexicon).values())).astype(np.float64)
+
+
+def named_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
+    """Lexicon counts and densities, and rates of address, capitals, punctuation and disguise."""
     tokens = Tokens(texts)
-    words = np.maximum(tokens.counts, 1)
     weights = _term_weights(tokens, lexicon)
     is_abusive = np.asarray(pc.is_in(tokens.words, pa.array(ABUSIVE_WORDS)))
     is_pronoun = np.asarray(pc.is_in(tokens.words, pa.array(SECOND_PERSON)))
     is_disguised = np.asarray(pc.match_substring_regex(tokens.bare, r"\pL[0-9@$*!#.]+\pL"))
     is_hit = is_abusive | (weights >= TIERS[1])
-
-    counts = [
-        *(tokens.per_text(weights >= tier) for tier in TIERS),
-        tokens.per_text(weights**4),
-        tokens.per_text(is_abusive),
-        tokens.per_text(is_hit & is_disguised),
-        _addressed_hits(tokens, is_hit, is_pronoun),
-    ]
-    style = [
-        is_pronoun,
-        is_disguised,
-        pc.and_(pc.utf8_is_upper(tokens.bare), pc.greater(pc.utf8_length(tokens.bare), 1)),
-        pc.count_substring(tokens.spellings, "!"),
-        pc.subtract(pc.utf8_length(tokens.spellings), pc.utf8_length(tokens.bare)),
-    ]
-    rates = [total / words for total in (*counts, *map(tokens.per_text, style))]
-    strongest = reduce_runs(np.maximum, weights[tokens.spelling_nos], tokens.counts)
-    return np.column_stack([*counts, *rates, strongest, tokens.counts]).astype(np.float64)
+    bare_length = pc.utf8_length(tokens.bare)
+
+    counts = {
+        **{f"lexicon_{tier}": tokens.per_text(weights >= tier) for tier in TIERS},
+        "lexicon_mass": tokens.per_text(weights**4),
+        "abusive": tokens.per_text(is_abusive),
+        "disguised_hits": tokens.per_text(is_hit & is_disguised),
+        "addressed_hits": _addressed_hits(tokens, is_hit, is_pronoun),
+    }
+    style = {
+        "pronouns": is_pronoun,
+        "disguised": is_disguised,
+        "capitals": pc.and_(pc.utf8_is_upper(tokens.bare), pc.greater(bare_length, 1)),
+        "exclamations": pc.count_substring(tokens.spellings, "!"),
+        "punctuation": pc.subtract(pc.utf8_length(tokens.spellings), bare_length),
+    }
+    totals = counts | {name: tokens.per_text(marks) for name, marks in style.items()}
+    return {
+        **counts,
+        **{f"{name}_rate": total / np.maximum(tokens.counts, 1) for name, total in totals.items()},
+        "strongest": reduce_runs(np.maximum, weights[tokens.spelling_nos], tokens.counts),
+        "words": tokens.counts,
+    }
 
 
 def _term_weights(tokens: Tokens, lexicon: Lexicon) -> np.ndarray:
