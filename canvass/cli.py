@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass import preset
 from canvass.models import store
+from canvass.models.binning import MAX_BINS
 from canvass.models.model import ResponseModel
 from canvass.models.tuning import FULL_GRID, TREE_COUNT_GRID, Grid
 from canvass.operators import quality
@@ -37,6 +38,9 @@ _OPTIONS = {
     "--model-name": dict(help="which model to take from the saved_* tables"),
     "--trees": dict(type=int, nargs="+", default=TREE_COUNT_GRID["trees"], help="counts to try"),
     "--full-grid": dict(action="store_true", help="also tune depth and regularisation"),
+    "--max-bins": dict(type=int, default=MAX_BINS, help="cuts to try per numeric feature"),
+    "--lenient": dict(action="store_true", help="also read irregular names and free-form dates"),
+    "--multi-line": dict(action="store_true", help="allow line breaks in quoted CSV fields"),
     "--withhold": dict(
         nargs="+", default=(), choices=preset.FEATURES.names, metavar="FEATURE", help="leave out"
     ),
@@ -45,7 +49,7 @@ _OPTIONS = {
 
 def _feed(spark: SparkSession, args: Namespace, feed: Feed, labelled: bool = True) -> DataFrame:
     path = getattr(args, feed.name)
-    rows = read_feed(spark, path, feed)
+    rows = read_feed(spark, path, feed, args.multi_line)
     report = quality.check_columns(rows, validation.required_columns(feed, labelled))
     if missing := quality.failed_subjects(report):
         raise SystemExit(f"{path} lacks these columns: {', '.join(missing)}")
@@ -54,7 +58,8 @@ def _feed(spark: SparkSession, args: Namespace, feed: Feed, labelled: bool = Tru
 
 def _files(spark: SparkSession, args: Namespace, labelled: bool = True) -> CustomerFiles:
     campaign, mortgage = (_feed(spark, args, feed, labelled) for feed in (CAMPAIGN, MORTGAGE))
-    return CustomerFiles(campaign, mortgage, read_lookup(spark, args.lookup), args.as_of)
+    lookup = read_lookup(spark, args.lookup)
+    return CustomerFiles(campaign, mortgage, lookup, args.as_of, args.lenient)
 
 
 def _model(spark: SparkSession, args: Namespace) -> ResponseModel:
@@ -70,7 +75,8 @@ def _grid(args: Namespace) -> Grid:
 def train(spark: SparkSession, args: Namespace) -> int:
     """Tune, evaluate, explain and save a response model."""
     files, features = _files(spark, args), preset.FEATURES.without(args.withhold)
-    training.train_response_model(files, args.output, features, _grid(args)).show(vertical=True)
+    metrics = training.train_response_model(files, args.output, features, _grid(args), args.max_bins)
+    metrics.show(vertical=True)
     return 0
 
 
@@ -105,6 +111,8 @@ def run(spark: SparkSession, args: Namespace) -> int:
         args.output,
         preset.FEATURES.without(args.withhold),
         _grid(args),
+        args.max_bins,
+        args.lenient,
     )
     return 0
 
@@ -133,8 +141,8 @@ def _parser() -> ArgumentParser:
             options.add_argument(flag, **_OPTIONS[flag])
         return options
 
-    common = ("--campaign", "--mortgage", "--as-of", "--output")
-    tuning = ("--trees", "--full-grid", "--withhold")
+    common = ("--campaign", "--mortgage", "--as-of", "--output", "--lenient", "--multi-line")
+    tuning = ("--trees", "--full-grid", "--max-bins", "--withhold")
     add(train, *common, "--lookup", *tuning)
     add(score, *common, "--lookup", "--model", "--model-name")
     add(check, *common, "--lookup", "--deliveries", "--model", "--model-name", "--withhold")

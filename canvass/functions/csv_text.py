@@ -31,21 +31,43 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-_WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)++\z'
+BAD_QUOTING, TOO_MANY_FIELDS, TOO_FEW_FIELDS = "bad_quoting", "too_many_fields", "too_few_fields"
+
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_ENDED_FIELD = rf'(?:(?:{_OPEN_FIELD}"|[^",]*+),)'
 # In a well-quoted line, group 1 is a field without its outer quotes.
 _FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether every field is either free of double quotes or wholly quoted."""
+    return F.concat(line, F.lit(",")).rlike(rf"\A{_ENDED_FIELD}++\z")
+
+
+def ends_within_quotes(line: Column) -> Column:
+    """Whether the line is well quoted but for a last field that is still open."""
+    return line.rlike(rf"\A{_ENDED_FIELD}*+{_OPEN_FIELD}\z")
+
+
 def split_fields(line: Column) -> Column:
     """Array of a line's fields, or null if its quoting is broken.
 
-    A field is either free of double quotes or wholly quoted. Inner quotes are still doubled;
-    ``unescape_field`` undoes that. Spark's ``from_csv`` would repair broken quoting silently.
+    Inner quotes are still doubled; ``unescape_field`` undoes that. Spark's own CSV parser would
+    repair broken quoting silently.
     """
     ended = F.concat(line, F.lit(","))
-    return F.when(ended.rlike(_WELL_QUOTED), F.regexp_extract_all(ended, F.lit(_FIELD), 1))
+    return F.when(is_well_quoted(line), F.regexp_extract_all(ended, F.lit(_FIELD), 1))
+
+
+def shape_fault(fields: Column, width: Column | int) -> Column:
+    """What is wrong with a result of ``split_fields`` under a header of that width, or null."""
+    return (
+        F.when(fields.isNull(), BAD_QUOTING)
+        .when(F.size(fields) > width, TOO_MANY_FIELDS)
+        .when(F.size(fields) < width, TOO_FEW_FIELDS)
+    )
 
 
 def unescape_field(field: Column) -> Column:

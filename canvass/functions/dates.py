@@ -92,7 +92,7 @@ def date_parts(col: Column) -> Column:
 def birth_date_from_parts(year: Column, month: Column, day: Column, as_of: date) -> Column:
     """The date that three texts spell, else null.
 
-    The month may be a name. A two-digit year is the latest one not after the year of ``as_of``.
+    The month may be a name. A two-digit year gives the latest date that is not after ``as_of``.
     """
     month_no = F.when(month.rlike(rf"\A{_MONTH}\z"), month)
     for number, name in enumerate(MONTH_NAMES, start=1):
@@ -103,4 +103,6 @@ def birth_date_from_parts(year: Column, month: Column, day: Column, as_of: date)
         (as_of.year - F.pmod(as_of.year - short_year, 100)).cast("string"),
     )
     day_no = F.regexp_substr(day, F.lit(rf"\A{_DAY}\z"))
-    return F.concat(full_year, F.lit("-"), month_no, F.lit("-"), day_no).try_cast("date")
+    spelt = F.concat(full_year, F.lit("-"), month_no, F.lit("-"), day_no).try_cast("date")
+    is_too_late = short_year.isNotNull() & (spelt > F.lit(as_of))
+    return F.when(is_too_late, F.add_months(spelt, -1200)).otherwise(spelt)

@@ -23,6 +23,8 @@ RARE_TITLES = tuple(
 )
 RARE_SUFFIXES = tuple("bsc cbe dds esq frs jnr kc llb mba mbe mp msc obe qc snr".split())
 RARE_PARTICLES = tuple("al bin bint da das del della den di dos el ibn st ten ter zu".split())
+# Particles that are more likely given names when spelt like this.
+_SHORT_GIVEN_NAMES = ("Al", "Del", "Della", "Den", "Di")
 
 # What gets typed when the name is not known.
 PLACEHOLDERS = ("unknown", "not known", "not given", "no name", "n/a", "none", "null", "tbc")
@@ -60,11 +62,15 @@ def split_name(
     Reads ``Dr. Ann May van Lee Jr.`` as well as ``van Lee, Dr. Ann May``. Suffixes are dropped,
     a surname starts at its first particle and spelling is kept. Null gives four nulls.
     """
-    unsuffixed = F.regexp_replace(_separated_words(col), rf"(?<![^ ,]){_any_of(suffixes)}++\z", "")
-    leading_titles = f"({_any_of(titles)}*+)"
-    first = f"((?:{_WORD})?){_SEPARATOR}?"
-    surname_first = f"([^,]++),(?=.){leading_titles}{first}(.*)"
-    surname_last = f"{first}((?:(?!{_any_of(particles)}){_WORD} (?=.))*+)(.*)"
+    return _split(col, _any_of(titles), _any_of(suffixes), _any_of(particles), _WORD)
+
+
+def _split(col: Column, title: str, suffix: str, particle: str, given_name: str) -> Column:
+    """Split by the patterns of a title, a suffix, a particle, and a given name that leads."""
+    unsuffixed = F.regexp_replace(_separated_words(col), rf"(?<![^ ,]){suffix}++\z", "")
+    leading_titles = f"({title}*+)"
+    surname_first = f"([^,]++),(?=.){leading_titles}((?:{_WORD})?){_SEPARATOR}?(.*)"
+    surname_last = f"((?:{given_name})?){_SEPARATOR}?((?:(?!{particle}){_WORD} (?=.))*+)(.*)"
     # One match rewrites either word order as four tab-ended parts; unused groups are empty.
     tabbed = F.regexp_replace(
         unsuffixed,
@@ -100,7 +106,13 @@ def joint_names(col: Column) -> Column:
 
 
 def split_irregular_name(col: Column) -> Column:
-    """As ``split_name``, also knowing rare honorifics, letters after a name and more particles."""
-    return split_name(
-        col, TITLES + RARE_TITLES, SUFFIXES + RARE_SUFFIXES, PARTICLES + RARE_PARTICLES
-    )
+    """As ``split_name``, also knowing rare honorifics, letters after a name and more particles.
+
+    A rare honorific alone before a comma is a surname, as in ``Lord, Ann``. A particle straight
+    after a title starts the surname, as in ``Dr. de la Cruz``.
+    """
+    title = rf"(?:(?!\A{_any_of(RARE_TITLES)}(?<=,)){_any_of(TITLES + RARE_TITLES)})"
+    particle = _any_of(PARTICLES + RARE_PARTICLES)
+    surname_after_title = f"(?<=.)(?!(?:{'|'.join(_SHORT_GIVEN_NAMES)}) ){particle}."
+    given_name = f"(?!{surname_after_title}){_WORD}"
+    return _split(col, title, _any_of(SUFFIXES + RARE_SUFFIXES), particle, given_name)

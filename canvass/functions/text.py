@@ -23,10 +23,13 @@ def fold_name(col: Column) -> Column:
     """Trim, compose accents (form NFC) and lower-case, so that variant spellings are equal.
 
     Spark has no Unicode normalisation, which makes this the one text function run in Python.
+    Only names with characters beyond ASCII are sent there.
     """
 
     @F.pandas_udf("string")
     def compose_and_lower(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFC").str.lower()
 
-    return compose_and_lower(F.trim(col))
+    name = F.trim(col)
+    beyond_ascii = F.when(F.octet_length(name) > F.length(name), name)
+    return F.coalesce(compose_and_lower(beyond_ascii), F.lower(name))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+import string
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,10 @@ from canvass.llm.texts import positions_in_runs, reduce_runs, sliced, split_word
 # A task forgets the words that it has encoded once it knows this many.
 CACHED_WORDS = 1_000_000
 
-_TEXTS_PER_CALL = 4096
+# The letters of Latin-1, which Unicode normalisation leaves alone, and marks that often follow.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,;:!?"
+_PROBE = "Déjà  VU, isn't it?!\n12 apples."
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
 
@@ -32,7 +37,8 @@ def token_pieces(
     Null and empty texts are the end id alone. Every row is a document, repeated or without an id.
 
     ``by_word`` encodes each distinct word just once, which is several times faster. It is exact for
-    tokenizers that drop white space and never merge across it, and wrong for all others.
+    tokenizers that drop white space and merge only within runs of letters or of other characters.
+    A tokenizer that fails a probe of this is refused.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
@@ -55,28 +61,21 @@ class _TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the number of ids of each."""
-        lists = self._id_lists(texts)
+        lists = _id_lists(map(self._ids, texts.to_pylist()))
         return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
-    def _id_lists(self, texts: pa.Array) -> pa.LargeListArray:
-        parts = [pa.array([], pa.large_list(pa.uint32()))]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            values = np.fromiter(chain.from_iterable(ids), np.uint32)
-            parts.append(pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, ids)]), values))
-        return pa.concat_arrays(parts)
+    def _ids(self, text: str) -> list[int]:
+        # The batch methods would start a thread per core of the machine in every task.
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class _WordEncoder(_TextEncoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
+        self._spelling = {ord(letter): self._as_merges_see(letter) for letter in _PLAIN_LETTERS}
         self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = self._id_lists(self._words)
+        if self.encode(pa.array([_PROBE]))[0].tolist() != self._ids(_PROBE):
+            raise ValueError("This tokenizer cannot be applied word by word.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > CACHED_WORDS:
@@ -85,11 +84,40 @@ class _WordEncoder(_TextEncoder):
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
         self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._id_lists(self._words[known:])])
-        lists = pc.take(self._ids, numbered.indices[known:])
+        self._lists = pa.concat_arrays([self._lists, self._encode_words(self._words[known:])])
+        lists = pc.take(self._lists, numbered.indices[known:])
         lengths = reduce_runs(np.add, lists.value_lengths().to_numpy(), counts)
         return lists.flatten().to_numpy(), lengths
 
+    def _forget(self) -> None:
+        self._words, self._lists = pa.array([], pa.string()), _id_lists([])
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Plain letters go straight to the merges, which skips two thirds of a word's cost."""
+        merge, spelling, ids_of = self._tokenizer.model.tokenize, self._spelling, cache(self._ids)
+
+        def encode_word(word: str) -> list[int]:
+            rest = word.lstrip(_PLAIN_LETTERS)
+            if rest.strip(_CLOSING_MARKS):
+                return self._ids(word)
+            letters = word.removesuffix(rest).translate(spelling)
+            return [token.id for token in merge(letters)] + ids_of(rest)
+
+        return _id_lists(map(encode_word, words.to_numpy(zero_copy_only=False)))
+
+    def _as_merges_see(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return splitter.pre_tokenize_str(letter)[0][0] if splitter else letter
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.LargeListArray:
+    ids, offsets = array("I"), array("q", [0])
+    for some in lists:
+        ids.fromlist(some)
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids))
+
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:
     piece_counts = -(-lengths // capacity)

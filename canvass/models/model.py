@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -40,17 +41,37 @@ class Cleaning(NamedTuple):
 
 @dataclass(frozen=True)
 class ResponseModel:
-    """All fitted state that scoring needs."""
+    """All fitted state that scoring needs.
+
+    ``encoder`` must hold the slots that the trees test. The other slots, which grow with the
+    data's levels, may stay in the table ``whole_layout``.
+    """
 
     encoder: Encoder
     forest: Forest
     cleaning: Cleaning | None = None
+    whole_layout: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls, layout: DataFrame, forest: Forest, cleaning: Cleaning | None = None
+    ) -> ResponseModel:
+        layout = layout.select(*schemas.LAYOUT.names)
+        return cls(Encoder.of(layout, forest.tested_slots()), forest, cleaning, layout)
 
     def layout(self, spark: SparkSession) -> DataFrame:
         """The encoder as a table, one row per matrix column."""
+        if self.whole_layout is not None:
+            return self.whole_layout
         rows = [slot._asdict() for slot in self.encoder.slots]
         return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schemas.LAYOUT)))
 
+    def digest(self) -> str:
+        """A hash that changes whenever any score could."""
+        figures = [sorted(map(repr, table.collect())) for table in self.cleaning or ()]
+        state = (self.forest.base_score, list(self.forest.node_lists()), self.tested(), figures)
+        return hashlib.sha256(repr(state).encode()).hexdigest()
+
     def nodes(self, spark: SparkSession) -> DataFrame:
         """The trees as a table, one row per node."""
         return spark.createDataFrame(self.forest.to_table())

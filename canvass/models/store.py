@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from canvass.models.forest import Forest
 from canvass.models.model import Cleaning, ResponseModel
-from canvass.operators.encoding import Encoder
 from canvass.operators.sizing import collect_bounded
 from canvass.sources import schemas, storage
 from canvass.sources.tables import Tables
@@ -18,9 +17,9 @@ MAX_NODES = 2_000_000
 MAX_MODELS = 1_000
 
 
-def _model(base_score: float, layout: DataFrame, nodes: DataFrame) -> tuple[Encoder, Forest]:
+def _forest(base_score: float, nodes: DataFrame) -> Forest:
     table = collect_bounded(nodes.select(*schemas.NODES.names), MAX_NODES, "tree nodes")
-    return Encoder.of(layout), Forest.from_table(base_score, table)
+    return Forest.from_table(base_score, table)
 
 
 def save_encoder(layout: DataFrame, path: str) -> None:
@@ -49,7 +48,7 @@ def save_model(
         parts["search"] = search
     with storage.publishing(spark, path) as folder:
         for name, table in parts.items():
-            table.repartition(1).write.parquet(f"{folder}/{name}")
+            table.hint("rebalance").write.parquet(f"{folder}/{name}")
 
 
 def load_model(spark: SparkSession, path: str) -> ResponseModel:
@@ -61,7 +60,7 @@ def load_model(spark: SparkSession, path: str) -> ResponseModel:
     cleaning = None
     if header.has_cleaning:
         cleaning = Cleaning(*(spark.read.parquet(f"{folder}/{name}") for name in Cleaning._fields))
-    return ResponseModel(*_model(header.base_score, layout, nodes), cleaning)
+    return ResponseModel.of(layout, _forest(header.base_score, nodes), cleaning)
 
 
 def load_search_results(spark: SparkSession, path: str) -> DataFrame:
@@ -92,9 +91,8 @@ class ModelCatalog:
         header = _named(self.models, name).first()
         if header is None:
             raise KeyError(f"No saved model is named {name!r}")
-        return ResponseModel(
-            *_model(header.base_score, self.layout(name), _named(self.trees, name))
-        )
+        forest = _forest(header.base_score, _named(self.trees, name))
+        return ResponseModel.of(self.layout(name), forest)
 
 
 def _named(table: DataFrame, name: str) -> DataFrame:

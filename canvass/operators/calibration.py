@@ -2,69 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.operators.batches import scan_groups
 from canvass.operators.frames import union_all
 from canvass.operators.ranking import RANGE, SortedRanges
 
-# A run of neighbouring scores that share one fitted value.
-Pool = tuple[float, int, int, int, int]
-_POOL = "score double, first_range int, last_range int, row_count long, responders long"
+# A task merges the surviving pools of this many neighbouring tasks of the level below.
+FAN_IN = 32
 
 
 def pool_starts(rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
     """Where the pools of the isotonic fit begin, for points given by ascending score.
 
-    Each sweep merges every run of neighbours whose rate does not rise.
+    Vectorised sweeps merge every run of neighbours whose rate does not rise, for as long as that
+    removes many. The few pools that are left are finished in one ordered pass.
     """
-    starts = np.arange(len(rows))
-    while len(rising := np.flatnonzero(np.diff(positives / rows, prepend=-1) > 0)) < len(starts):
+    starts, before = np.arange(len(rows)), np.inf
+    while 0 < len(starts) < 0.9 * before:
+        before, rising = len(starts), np.flatnonzero(np.diff(positives / rows, prepend=-1) > 0)
         rows, positives = np.add.reduceat(rows, rising), np.add.reduceat(positives, rising)
         starts = starts[rising]
-    return starts
-
-
-def _pool_violators(pools: Iterable[Pool]) -> list[Pool]:
-    """Merge neighbours, given by ascending score, until their response rates strictly rise."""
-    rising: list[Pool] = []
-    for score, first_range, last_range, rows, responders in pools:
-        while rising and rising[-1][4] * rows >= responders * rising[-1][3]:
-            score, first_range, _, earlier_rows, earlier_responders = rising.pop()
-            rows, responders = rows + earlier_rows, responders + earlier_responders
-        rising.append((score, first_range, last_range, rows, responders))
-    return rising
+    pools: list[tuple[int, int, int]] = []
+    for start, count, hits in zip(starts.tolist(), rows.tolist(), positives.tolist()):
+        while pools and pools[-1][2] * count >= hits * pools[-1][1]:
+            start, earlier_count, earlier_hits = pools.pop()
+            count, hits = count + earlier_count, hits + earlier_hits
+        pools.append((start, count, hits))
+    return np.array([start for start, *_ in pools], np.intp)
 
 
 def isotonic_fit(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct score: ``row_count``, ``responders`` and the exact fit ``calibrated``.
 
     Violators may be pooled in any order. So each range of sorted scores is pooled on its own, and
-    only the surviving pools of a group meet. Their rates are distinct fractions, so a range of
-    n rows leaves on the order of n^(2/3) of them at worst, and usually a handful.
+    the surviving pools meet level by level. Their rates are distinct fractions, so n rows leave on
+    the order of n^(2/3) of them at worst, and usually a handful.
     """
     points = df.groupBy(*by, F.col(score).alias("score")).agg(
         F.count("*").alias("row_count"), F.sum(label).alias("responders")
     )
     ranges = SortedRanges.cut(points, by, ["score"])
-
-    singletons = ranges.rows.sortWithinPartitions(*by, RANGE, "score").select(
-        *by,
-        RANGE,
-        "score",
-        F.col(RANGE).alias("first_range"),
-        F.col(RANGE).alias("last_range"),
-        "row_count",
-        "responders",
-    )
-    local_pools = scan_groups(singletons, len(by) + 1, _pool_violators, _POOL).drop(RANGE)
-    gathered = local_pools.repartition(F.lit(0), *by).sortWithinPartitions(*by, "score")
+    pools, span = _merged(_falling_runs(ranges), by, 1), 1
+    while span < ranges.range_count:
+        span *= FAN_IN
+        pools = _merged(pools, by, span)
     # Each final pool leaves a marker, at its least score, in every range that it reaches into.
-    markers = scan_groups(gathered, len(by), _pool_violators, _POOL).select(
+    markers = pools.select(
         *by,
         F.explode(F.sequence("first_range", "last_range")).alias(RANGE),
         "score",
@@ -76,3 +64,30 @@ def isotonic_fit(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
         .where(F.col("rate").isNull())
         .drop(RANGE, "rate")
     )
+
+
+def _falling_runs(ranges: SortedRanges) -> DataFrame:
+    """The first pools, made in the JVM: runs of neighbours whose rate does not rise."""
+    rate = F.col("responders") / F.col("row_count")
+    rises = F.coalesce(rate > F.lag(rate).over(ranges.within), F.lit(True))
+    marked = ranges.place(ranges.rows).withColumn("start", F.when(rises, F.col("score")))
+    runs = marked.withColumn("score", F.max("start").over(ranges.within))
+    pools = runs.groupBy(*ranges.keys, RANGE, "score").agg(
+        F.sum("row_count").alias("row_count"), F.sum("responders").alias("responders")
+    )
+    return pools.withColumn("last_range", F.col(RANGE)).withColumnRenamed(RANGE, "first_range")
+
+
+def _merged(pools: DataFrame, by: Sequence[str], span: int) -> DataFrame:
+    """Pool the violators within every ``span`` neighbouring ranges of a group."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        group = group.sort_by("score")
+        starts = pool_starts(group["row_count"].to_numpy(), group["responders"].to_numpy())
+        merged = dict(zip(group.column_names, group.take(starts).columns))
+        for name, how in (("row_count", np.add), ("responders", np.add), ("last_range", np.maximum)):
+            merged[name] = how.reduceat(group[name].to_numpy(), starts)
+        return pa.table(merged)
+
+    spanned = pools.withColumn("span", F.expr(f"first_range div {span}"))
+    return spanned.groupBy(*by, "span").applyInArrow(merge, spanned.schema)

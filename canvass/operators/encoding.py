@@ -27,7 +27,8 @@ from canvass.operators.statistics import level_order
 
 NUMERIC, INDICATOR = "numeric", "indicator"
 MISSING_LEVEL = "nan"
-MAX_SLOTS = 200_000
+# The most slots held in memory: those that a model's trees test, or the columns of a dense matrix.
+MAX_SLOTS = 1_000_000
 
 Packing = dict[int, tuple[int, int | None]]
 
@@ -36,12 +37,12 @@ def fit_one_hot(
     df: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = ()
 ) -> DataFrame:
     """The layout: numeric features, then each categorical one's levels ascending, null last."""
-    columns = union_all(
-        [
-            levels_long(df, categorical).distinct().withColumn("kind", F.lit(INDICATOR)),
-            feature_rows(df.sparkSession, numeric).withColumn("kind", F.lit(NUMERIC)),
-        ]
+    columns = feature_rows(df.sparkSession, numeric).withColumns(
+        {"kind": F.lit(NUMERIC), "level_text": F.lit(None).cast("string")}
     )
+    if categorical:
+        levels = levels_long(df, categorical).distinct()
+        columns = union_all([levels.withColumn("kind", F.lit(INDICATOR)), columns])
     position = F.array_position(F.lit([*numeric, *categorical]), F.col("feature"))
     numbered = number_rows(columns, [], [position, *map(F.asc_nulls_last, level_order(df))])
     slot = (F.col("row_no") - 1).cast("int")
@@ -60,25 +61,43 @@ def sparse_matrix(df: DataFrame, layout: DataFrame, row_id: str) -> DataFrame:
     This is a join, so it works for a layout of any width.
     """
 
-    def address(feature: Column, kind: Column, level_text: Column) -> Column:
-        # Feature names hold no colon, and a null level leaves no trailing one.
-        return F.concat_ws(":", kind, feature, level_text).alias("address")
-
     def cell(feature: str, kind: str) -> Column:
         level = F.lit(None) if kind == NUMERIC else F.col(feature)
         value = nan_as_null(F.col(feature)) if kind == NUMERIC else F.lit(1.0)
-        located = address(F.lit(feature), F.lit(kind), level.cast("string"))
-        return F.struct(located, value.alias("slot_value"))
+        return F.struct(_address(F.lit(feature), F.lit(kind), level), value.alias("slot_value"))
 
     inputs = layout.select("feature", "kind").distinct().collect()
     cells = df.select(row_id, F.inline(F.array(*(cell(*row) for row in inputs))))
-    slots = with_column_names(layout).select(
-        address(F.col("feature"), F.col("kind"), F.col("level_text")), "slot", "column_name"
-    )
+    slots = _addressed(with_column_names(layout), "slot", "column_name")
     encoded = lookup_join(cells, slots, ["address"], row_id, "inner")
     return encoded.select(row_id, "slot", "column_name", "slot_value")
 
 
+def with_level_slots(
+    df: DataFrame, layout: DataFrame, categorical: Sequence[str], row_id: str
+) -> DataFrame:
+    """Add ``level_slots``: per feature the slot of the row's level, or -1 if the layout lacks it.
+
+    This is a join too, so the levels need not fit in memory.
+    """
+    addresses = (_address(F.lit(name), F.lit(INDICATOR), F.col(name)) for name in categorical)
+    listed = F.posexplode_outer(F.array(*addresses).cast("array<string>"))
+    levels = df.select(row_id, listed.alias("position", "address"))
+    found = lookup_join(levels, _addressed(layout, "slot"), ["address"], row_id).fillna({"slot": -1})
+    in_order = F.sort_array(F.collect_list(F.struct("position", "slot")))["slot"]
+    slots = found.groupBy(row_id).agg(F.slice(in_order, 1, len(categorical)).alias("level_slots"))
+    return df.join(slots, row_id)
+
+
+def _address(feature: Column, kind: Column, level: Column) -> Column:
+    # Feature names hold no colon, and a null level leaves no trailing one.
+    return F.concat_ws(":", kind, feature, level.cast("string")).alias("address")
+
+
+def _addressed(layout: DataFrame, *keep: str) -> DataFrame:
+    return layout.select(_address(F.col("feature"), F.col("kind"), F.col("level_text")), *keep)
+
+
 def compare_layouts(fresh: DataFrame, saved: DataFrame) -> DataFrame:
     """Every matrix column of either layout, with both slots and whether they agree."""
     # Inside a struct, null equals null.
@@ -112,12 +131,15 @@ class Slot(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoder:
-    """A layout held in memory, as a model needs it."""
+    """A layout, or the part of it that a model tests, held in memory."""
 
     slots: tuple[Slot, ...]
 
     @classmethod
-    def of(cls, layout: DataFrame) -> Encoder:
+    def of(cls, layout: DataFrame, slots: Collection[int] | None = None) -> Encoder:
+        """The whole layout, or only the given slots."""
+        if slots is not None:
+            layout = layout.where(f"slot IN ({', '.join(map(str, slots)) or 'NULL'})")
         rows = collect_bounded(layout.select(*Slot._fields), MAX_SLOTS, "matrix columns")
         return cls(tuple(Slot(**row) for row in rows.sort_by("slot").to_pylist()))
 

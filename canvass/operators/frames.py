@@ -38,6 +38,16 @@ def drop_if_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.drop(*cols)
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """The table in exactly this schema; absent columns and values that do not fit are null."""
+    return df.select(
+        *(
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).try_cast(f.dataType)
+            for f in schema
+        )
+    ).toDF(*schema.names)
+
+
 def filter_labelled(df: DataFrame, response_col: str) -> DataFrame:
     """The rows that have an answer, be it a stray one."""
     return df.where(F.col(response_col).isNotNull())

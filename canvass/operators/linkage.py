@@ -52,9 +52,15 @@ def sort_key(order: Order) -> Column:
     return F.struct(*(part for column in order for part in (F.isnull(column), column)))
 
 
-def order_candidates(df: DataFrame, block_keys: Sequence[str], row_ids: Sequence[str]) -> DataFrame:
+def order_candidates(
+    df: DataFrame,
+    block_keys: Sequence[str],
+    row_ids: Sequence[str],
+    within_partitions: bool = False,
+) -> DataFrame:
     """Sort pairs for reading: block by block, the most convincing first."""
-    return df.orderBy(*map(F.asc_nulls_last, [*block_keys, *closest_first(), *row_ids]))
+    order = map(F.asc_nulls_last, [*block_keys, *closest_first(), *row_ids])
+    return df.sortWithinPartitions(*order) if within_partitions else df.orderBy(*order)
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -83,18 +83,25 @@ def contact_details(campaign: DataFrame) -> DataFrame:
 
 
 def training_features(files: CustomerFiles) -> DataFrame:
-    """One labelled row per contact who answered yes or no, linked to a customer or not.
+    """One labelled row per contact who answered yes or no, linked to a customer or not."""
+    return features_of_contacts(labelled_links(files), files)
+
+
+def features_of_contacts(
+    links: DataFrame, files: CustomerFiles, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ids, label, ``keep`` columns and features of training links.
 
     Linkage shuffles narrow records; the wide rows are fetched by id once it is settled.
     """
-    contacts = labelled_links(files).join(contact_details(files.campaign), "campaign_id", "left")
+    contacts = links.join(contact_details(files.campaign), "campaign_id", "left")
     linked = optional_join(contacts, files.mortgage, "mortgage_id", "campaign_id").withColumns(
         {
             "post_town": F.col("town"),
             "postcode_area": F.when(F.col("mortgage_id").isNotNull(), F.col("area_c")),
         }
     )
-    return build_features(linked, ["campaign_id", "mortgage_id", LABEL])
+    return build_features(linked, ["campaign_id", "mortgage_id", LABEL, *keep])
 
 
 def features_of_customers(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.text import fold_name
@@ -21,37 +24,51 @@ from canvass.workspace import materialize
 IDS = ("campaign_id", "mortgage_id")
 _FIRST_IDS = ("first_campaign_id", "first_mortgage_id")
 
-# The most candidates that one contact may have for a plain window to rank them.
-WINDOW_ROWS = 1_000_000
-
 
-def candidate_pairs(files: CustomerFiles, window_rows: int = WINDOW_ROWS) -> DataFrame:
+def candidate_pairs(files: CustomerFiles) -> DataFrame:
     """Every contact and customer who share a name and an area, ranked for each contact.
 
     The result grows with the square of a block, so this is a report; no link is built from it.
     """
-    contacts, customers = (
-        records.select(row_id, *BLOCK, "title", "age")
-        for records, row_id in zip(files.records(), IDS)
-    )
-    joined = candidate_join(contacts, as_partners(customers), BLOCK, *IDS)
-    pairs = with_evidence(joined).select(*IDS, "area", *EVIDENCE)
-    order = [F.asc_nulls_last(column) for column in (*closest_first(), "mortgage_id")]
-    block_sizes = customers.groupBy(F.xxhash64(*BLOCK)).count()
-    if block_sizes.where(F.col("count") > window_rows).isEmpty():
-        window = Window.partitionBy("campaign_id").orderBy(*order)
-        ranked = pairs.withColumn("row_no", F.row_number().over(window))
-    else:
-        ranked = number_rows(pairs, ["campaign_id"], order)
-    return ranked.select(*pairs.columns, F.col("row_no").cast("int").alias("choice_no"))
+    return _ranked_candidates(files, "inner").select(*IDS, "area", *EVIDENCE, "choice_no")
 
 
 def candidates_for_review(files: CustomerFiles) -> DataFrame:
-    """Every contact beside each of its candidates, or alone, sorted for a person to read."""
-    contacts = files.contacts.select("campaign_id", *BLOCK, "title", "age", "company_email")
-    customers = files.customers.select("mortgage_id", *BLOCK, "title", "age", *MORTGAGE_KEY)
-    pairs = with_evidence(candidate_join(contacts, as_partners(customers), BLOCK, *IDS, "left"))
-    return order_candidates(pairs, ["first_name", "last_name", "area"], IDS)
+    """Every contact beside each of its ranked candidates, or alone, for a person to read.
+
+    Each partition, and so each written file, is in reading order. The whole is not sorted.
+    """
+    pairs = _ranked_candidates(files, "left", ["company_email"], MORTGAGE_KEY)
+    return order_candidates(pairs, ["first_name", "last_name", "area"], IDS, within_partitions=True)
+
+
+def _ranked_candidates(
+    files: CustomerFiles,
+    how: Literal["inner", "left"],
+    of_contact: Sequence[str] = (),
+    of_customer: Sequence[str] = (),
+) -> DataFrame:
+    """Contacts with one block, title and age rank their candidates alike.
+
+    So each such profile is ranked once, and the pairs themselves are made last and never shuffled.
+    """
+    contacts, customers = files.records()
+    traits = [*BLOCK, "title", "age"]
+    # Within a struct, a null title or age equals another.
+    askers = contacts.select("campaign_id", *of_contact, F.struct(*traits).alias("profile"))
+    profiles = askers.groupBy("profile").agg(F.min("campaign_id").alias("profile_id"))
+    offers = as_partners(customers.select("mortgage_id", *of_customer, *traits))
+    joined = candidate_join(
+        materialize(profiles).select("*", "profile.*"), offers, BLOCK, "profile_id", "mortgage_id"
+    )
+    listed = ["profile", "mortgage_id", *of_customer, *EVIDENCE]
+    choices = materialize(with_evidence(joined).select("profile_id", *listed))
+    order = [F.asc_nulls_last(column) for column in (*closest_first(), "mortgage_id")]
+    ranked = number_rows(choices, ["profile_id"], order).select(
+        *listed, F.col("row_no").cast("int").alias("choice_no")
+    )
+    pairs = candidate_join(askers, materialize(ranked), ["profile"], *IDS, how)
+    return pairs.select("profile.*", "*").drop("profile")
 
 
 def link_with_second_choices(files: CustomerFiles, task_rows: int = TASK_ROWS) -> DataFrame:

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from canvass.operators.frames import suffix_columns
+from canvass.functions.csv_text import TOO_MANY_FIELDS
+from canvass.operators.frames import suffix_columns, union_all
 from canvass.sources import storage
 from canvass.sources.deliveries import OK, parse_lines
 from canvass.sources.files import matching
-from canvass.sources.schemas import Feed
+from canvass.sources.records import assemble_records, number_lines
+from canvass.sources.schemas import FEEDS, Feed
+from canvass.workspace import materialize
 
 LINE_COLUMNS = ("line_id", "file_id", "line_no", "raw_line", "status")
 ROWS, QUARANTINE = "rows", "quarantine"
@@ -67,3 +70,32 @@ def _read_part(spark: SparkSession, path: str, part: str, schema: StructType) ->
         found for load in loads for found in matching(spark, load.path, f"lines/part={part}")
     ]
     return spark.read.schema(schema).parquet(*folders)
+
+
+def ingest_records(spark: SparkSession, inbox: str, output: str, strict: bool = False) -> DataFrame:
+    """Load CSV files whose quoted fields may span lines, and return every record with its status.
+
+    A delivery is the text in ``<inbox>/feed=<name>/file_id=<id>``: one file, or parts in name
+    order. Its first line is its header, and only line feeds end lines. Good records are written to
+    ``<output>/<feed>`` with all their columns, and the others to ``quarantine`` with their raw text.
+    With ``strict``, a record with too many fields raises ValueError before anything is written.
+    """
+    scan = spark.read.schema("value string, feed string, file_id long").text(inbox, lineSep="\n")
+    lines = number_lines(scan, ["feed", "file_id"])
+    headers = lines.where(F.col("line_no") == 1).withColumnRenamed("text", "header_line")
+    found = assemble_records(lines.where(F.col("line_no") > 1), ["feed", "file_id"])
+    records = materialize(found.withColumn("line_id", F.xxhash64("file_id", "line_no")))
+
+    def parsed(feed: Feed) -> DataFrame:
+        typed = parse_lines(headers, records, feed, name_faults=True)
+        named = suffix_columns(typed, feed.suffix, keep=[*records.columns, "status"])
+        return materialize(named.drop("line_id").withColumnRenamed("line_no", "start_line"))
+
+    feeds, is_ok = {feed.name: parsed(feed) for feed in FEEDS}, F.col("status") == OK
+    about = ["feed", "file_id", "start_line", "line_span", "status", "raw_line"]
+    rejected = union_all(rows.where(~is_ok).select(*about) for rows in feeds.values())
+    too_long = rejected.where(F.col("status") == TOO_MANY_FIELDS)
+    if strict and (first := too_long.orderBy("file_id", "start_line").first()):
+        raise ValueError(f"File {first.file_id}, line {first.start_line}: too many fields")
+    tables = {name: rows.where(is_ok).drop("raw_line") for name, rows in feeds.items()}
+    return union_all(storage.write_tables({**tables, QUARANTINE: rejected}, output).values())

@@ -19,7 +19,7 @@ from canvass.operators.linkage import (
     unique_claim,
 )
 from canvass.plans.prepare import BLOCK, CustomerFiles, in_first_area
-from canvass.preset import CAMPAIGN_KEY, LABEL, MORTGAGE_KEY
+from canvass.preset import CAMPAIGN_KEY, LABEL, MORTGAGE_KEY, RESPONSE
 
 EVIDENCE = ("age_diff", "title_match_flag")
 
@@ -75,6 +75,8 @@ def scoring_choices(files: CustomerFiles) -> DataFrame:
 
 def answered_links(claims: DataFrame) -> DataFrame:
     """The training links among settled claims: those of contacts who answered."""
+    if LABEL not in claims.columns:
+        raise ValueError(f"The campaign file lacks the column {RESPONSE}, which training needs.")
     return filter_labelled(claims, "created_account_c").select(
         "campaign_id", "mortgage_id", F.col("area").alias("area_c"), *EVIDENCE, LABEL
     )

@@ -14,8 +14,8 @@ from canvass.operators.frames import compute_once
 PLAUSIBLE_AGES = (16, 110)
 
 
-def parse_irregular_names(df: DataFrame, name_col: str, row_id: str) -> DataFrame:
-    """Name parts, with suffix, nickname, the partner in a joint name, and ``name_kind``.
+def parse_irregular_names(df: DataFrame, name_col: str, *keep: str) -> DataFrame:
+    """The ``keep`` columns, ``name_kind``, and name parts with suffix, nickname and partner.
 
     The kind is ``person``, ``joint`` or ``placeholder``; a placeholder has no parts. People in a
     joint name share what only one of them states: ``Ann and Ben Lee`` are both Lee, and in
@@ -24,7 +24,7 @@ def parse_irregular_names(df: DataFrame, name_col: str, row_id: str) -> DataFram
     text = F.col(name_col)
     people = names.joint_names(text)
     parsed = compute_once(
-        df.select(row_id, name_col),
+        df.select(*dict.fromkeys([*keep, name_col])),
         lead=names.split_irregular_name(people[0]),
         partner=names.split_irregular_name(F.coalesce(F.get(people, 1), F.lit(""))),
         is_joint=F.size(people) > 1,
@@ -43,7 +43,7 @@ def parse_irregular_names(df: DataFrame, name_col: str, row_id: str) -> DataFram
 
     lead_first, lead_last = given_and_family(lead, ~is_joint)
     partner_first, partner_last = given_and_family(partner, is_joint)
-    title_only = is_joint & (lead["first"] == "")
+    title_only = is_joint & (lead["first"] == "") & (lead["last"] == "")
     parts = {
         "name_title": lead["title"],
         "first_name": F.when(title_only, partner_first).otherwise(lead_first),
@@ -59,14 +59,14 @@ def parse_irregular_names(df: DataFrame, name_col: str, row_id: str) -> DataFram
     }
     kind = F.when(is_placeholder, "placeholder").when(is_joint, "joint").otherwise("person")
     return parsed.select(
-        row_id,
+        *keep,
         kind.alias("name_kind"),
         *(F.when(~is_placeholder, part).alias(name) for name, part in parts.items()),
     )
 
 
-def parse_free_form_dates(df: DataFrame, date_col: str, row_id: str, as_of: date) -> DataFrame:
-    """Dates of birth in any form: ``3rd of May 1970``, ``19700503``, ``03.05.70``.
+def parse_free_form_dates(df: DataFrame, date_col: str, as_of: date, *keep: str) -> DataFrame:
+    """The ``keep`` columns and dates in any form: ``3rd of May 1970``, ``19700503``, ``03.05.70``.
 
     The standard formats come first, so no date that they read changes. Other text is tried with
     a leading four-digit year, then day first, then month first; slashes put the month first.
@@ -74,7 +74,7 @@ def parse_free_form_dates(df: DataFrame, date_col: str, row_id: str, as_of: date
     another real date, and ``plausible`` whether a customer can have that age.
     """
     text = F.col(date_col)
-    split = compute_once(df.select(row_id, date_col), parts=dates.date_parts(text))
+    split = compute_once(df.select(*dict.fromkeys([*keep, date_col])), parts=dates.date_parts(text))
     a, b, c = (F.when(F.size("parts") == 3, F.get("parts", n)) for n in range(3))
     readings = compute_once(
         split,
@@ -97,7 +97,7 @@ def parse_free_form_dates(df: DataFrame, date_col: str, row_id: str, as_of: date
     )
     age = dates.age_at(chosen["birth_date"], as_of)
     return readings.select(
-        row_id,
+        *keep,
         chosen["birth_date"].alias("birth_date"),
         age.alias("age"),
         chosen["read_as"].alias("read_as"),

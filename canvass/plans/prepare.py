@@ -17,6 +17,7 @@ from canvass.functions.recoding import encode_target
 from canvass.operators.frames import compute_once, suffix_columns
 from canvass.operators.joins import lookup_join
 from canvass.operators.sizing import use_idle_cores
+from canvass.plans.parsing import parse_free_form_dates, parse_irregular_names
 from canvass.session import concurrently
 from canvass.sources.schemas import CAMPAIGN
 from canvass.workspace import materialize
@@ -27,12 +28,16 @@ BLOCK = (*NAME, "area")
 
 @dataclass(frozen=True)
 class CustomerFiles:
-    """What every linkage job starts from: both files, the town lookup and the date for ages."""
+    """What every linkage job starts from: both files, the town lookup and the date for ages.
+
+    With ``lenient``, customers' irregular names and free-form dates of birth are understood too.
+    """
 
     campaign: DataFrame
     mortgage: DataFrame
     lookup: DataFrame
     as_of: date
+    lenient: bool = False
 
     @cached_property
     def contacts(self) -> DataFrame:
@@ -42,7 +47,7 @@ class CustomerFiles:
     @cached_property
     def customers(self) -> DataFrame:
         """The customer records, parsed and materialized on first use."""
-        return materialize(customer_records(self.mortgage, self.lookup, self.as_of))
+        return materialize(customer_records(self.mortgage, self.lookup, self.as_of, self.lenient))
 
     def records(self) -> list[DataFrame]:
         """``contacts`` and ``customers``, prepared side by side."""
@@ -50,22 +55,6 @@ class CustomerFiles:
         return concurrently(self.campaign.sparkSession, both)
 
 
-class Namesakes:
-    """Narrows tables to the names of some new rows, so that the rest is scanned but not linked.
-
-    Candidates and natural keys never cross names, so no other link can change. Names are compared
-    by hash; a collision only means that a name is linked again for nothing.
-    """
-
-    def __init__(self, new_rows: DataFrame) -> None:
-        self.names = materialize(new_rows.select(F.xxhash64(*NAME).alias("_name")).distinct())
-
-    def among(self, rows: DataFrame, row_id: str) -> DataFrame:
-        hashed = rows.withColumn("_name", F.xxhash64(*NAME))
-        found = lookup_join(hashed, self.names, ["_name"], row_id, "left_semi")
-        return materialize(found.drop("_name"))
-
-
 def prepare_campaign(campaign: DataFrame) -> DataFrame:
     """Suffix the columns and add ``area_c``, ``outer_code_c`` and, given answers, ``target``."""
     suffixed = suffix_columns(campaign, CAMPAIGN.suffix, keep=[CAMPAIGN.row_id])
@@ -84,8 +73,11 @@ def with_birth_date(mortgage: DataFrame) -> DataFrame:
     return compute_once(mortgage, birth_date=parse_date(F.col("dob")))
 
 
-def with_name_parts(mortgage: DataFrame) -> DataFrame:
+def with_name_parts(mortgage: DataFrame, lenient: bool = False) -> DataFrame:
     """Add ``name_title``, ``first_name``, ``middle_name`` and ``last_name``."""
+    if lenient:
+        parsed = parse_irregular_names(mortgage, "full_name", *mortgage.columns)
+        return parsed.select(*mortgage.columns, "name_title", "first_name", "middle_name", "last_name")
     return compute_once(mortgage, name=split_name(F.col("full_name"))).select(
         *mortgage.columns,
         F.col("name.title").alias("name_title"),
@@ -95,7 +87,11 @@ def with_name_parts(mortgage: DataFrame) -> DataFrame:
     )
 
 
-def _with_personal_details(mortgage: DataFrame, as_of: date) -> DataFrame:
+def with_personal_details(mortgage: DataFrame, as_of: date, lenient: bool = False) -> DataFrame:
+    """Add name parts, ``birth_date`` and ``age``. Leniently read placeholders have null names."""
+    if lenient:
+        named = with_name_parts(mortgage, lenient)
+        return parse_free_form_dates(named, "dob", as_of, *named.columns)
     parsed = with_birth_date(with_name_parts(mortgage))
     return parsed.withColumn("age", age_at(F.col("birth_date"), as_of))
 
@@ -103,7 +99,7 @@ def _with_personal_details(mortgage: DataFrame, as_of: date) -> DataFrame:
 def prepare_mortgage(mortgage: DataFrame, lookup: DataFrame, as_of: date) -> DataFrame:
     """Add name parts, birth date, age, post town and area: one row per lookup row of the town."""
     towns = lookup.select(F.col("post_town").alias("town"), "post_town", "postcode_area")
-    return lookup_join(_with_personal_details(mortgage, as_of), towns, ["town"], "mortgage_id")
+    return lookup_join(with_personal_details(mortgage, as_of), towns, ["town"], "mortgage_id")
 
 
 def contact_records(campaign: DataFrame) -> DataFrame:
@@ -121,7 +117,9 @@ def contact_records(campaign: DataFrame) -> DataFrame:
     )
 
 
-def customer_records(mortgage: DataFrame, lookup: DataFrame, as_of: date) -> DataFrame:
+def customer_records(
+    mortgage: DataFrame, lookup: DataFrame, as_of: date, lenient: bool = False
+) -> DataFrame:
     """The narrow form of the mortgage rows: one per distinct area of the town, null included."""
     towns = lookup.groupBy("post_town").agg(
         F.min("postcode_area").alias("first_area"),
@@ -131,7 +129,7 @@ def customer_records(mortgage: DataFrame, lookup: DataFrame, as_of: date) -> Dat
     areas = towns.select(
         F.col("post_town").alias("town"), "post_town", "first_area", F.inline("areas")
     )
-    people = _with_personal_details(use_idle_cores(mortgage, "mortgage_id"), as_of)
+    people = with_personal_details(use_idle_cores(mortgage, "mortgage_id"), as_of, lenient)
     return lookup_join(people, areas, ["town"], "mortgage_id").select(
         "mortgage_id",
         *preset.MORTGAGE_KEY,

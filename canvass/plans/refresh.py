@@ -1,4 +1,9 @@
-"""Bringing stored scores and the target list up to date, scoring only what can have changed."""
+"""Bringing stored scores and the target list up to date, scoring only what can have changed.
+
+A customer's score depends on the rows of both files that share their name, and on the model, the
+lookup and the as-of date. A digest of all that is stored per name, so a refresh can tell exactly
+which names to link and score again.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +15,14 @@ from pyspark.sql import functions as F
 
 from canvass.models.model import ResponseModel
 from canvass.operators.sizing import use_idle_cores
-from canvass.plans.prepare import NAME, CustomerFiles, Namesakes, with_name_parts
+from canvass.plans.namesakes import NAME_HASH, Namesakes, with_name_hash
+from canvass.plans.prepare import CustomerFiles, with_name_parts
 from canvass.plans.scoring import MAILING_DETAILS, score_customers, target_list
+from canvass.preset import RESPONSE
 from canvass.sources import storage
 from canvass.sources.keyed_table import KeyedTable, changes_between
 from canvass.sources.schemas import CAMPAIGN, MORTGAGE, Feed
+from canvass.workspace import materialize
 
 
 def stored_scores(spark: SparkSession, output: str) -> KeyedTable:
@@ -22,51 +30,77 @@ def stored_scores(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/scores", [MORTGAGE.row_id])
 
 
-def _is_before(feed: Feed, cutoff: date) -> Column:
-    return F.coalesce(F.to_date(feed.timestamp) < F.lit(cutoff), F.lit(False))
-
-
-def _touched_since(files: CustomerFiles, cutoff: date) -> CustomerFiles:
-    """All rows, old and new, that share a name with a new row."""
-    named = with_name_parts(use_idle_cores(files.mortgage, MORTGAGE.row_id))
-    new_contacts = files.campaign.where(~_is_before(CAMPAIGN, cutoff))
-    new_customers = named.where(~_is_before(MORTGAGE, cutoff))
-    touched = Namesakes(new_contacts.select(*NAME).union(new_customers.select(*NAME)))
-    return replace(
-        files,
-        campaign=touched.among(files.campaign, CAMPAIGN.row_id),
-        mortgage=touched.among(named, MORTGAGE.row_id).select(*files.mortgage.columns),
-    )
-
-
 def refresh_target_list(
     files: CustomerFiles, model: ResponseModel, cutoff: date, output: str
 ) -> DataFrame:
-    """Apply the rows from ``cutoff`` on, and those without a time, to the stored scores.
+    """Make the stored scores those of the files as they are now, and report on the target list.
 
-    The first run stores the scores of the earlier rows. Later runs must use the same model, lookup
-    and as-of date. Writes the new ``targets`` and the ``changes`` to that list, which it returns.
-    Repeating or resuming a refresh with the same cutoff gives the same tables.
+    The first run starts from the scores of the rows before ``cutoff``. After that times play no
+    part: late, altered and removed rows all count, and another model, lookup or as-of date has
+    everyone scored again. Writes the new ``targets`` and the ``changes`` to that list, which it
+    returns. Repeating or resuming a refresh gives the same tables.
     """
-    table, tag = stored_scores(files.mortgage.sparkSession, output), f"from-{cutoff}"
-    if not table.tags():
+    spark = files.mortgage.sparkSession
+    scores, digests = stored_scores(spark, output), KeyedTable(spark, f"{output}/names", [NAME_HASH])
+    if not digests.tags():
         earlier = replace(
             files,
             campaign=files.campaign.where(_is_before(CAMPAIGN, cutoff)),
             mortgage=files.mortgage.where(_is_before(MORTGAGE, cutoff)),
         )
-        table.apply(f"before-{cutoff}", score_customers(earlier, model, MAILING_DETAILS))
-    old = table.read(before=tag)
-    if tag not in table.tags():
-        touched = _touched_since(files, cutoff)
-        stale = old.join(touched.mortgage, "mortgage_id", "left_semi")
-        rescored = score_customers(touched, model, MAILING_DETAILS)
-        table.apply(tag, changes_between(stale, rescored, table.keys))
-    new = table.read()
+        _catch_up(earlier, model, scores, digests)
+    _catch_up(files, model, scores, digests)
+    new, tags = scores.read(), scores.tags()
+    old = scores.read(before=tags[-1]) if len(tags) > 1 else new
     storage.write_table(target_list(new), f"{output}/targets")
     return storage.write_table(_list_changes(old, new), f"{output}/changes")
 
 
+def _is_before(feed: Feed, cutoff: date) -> Column:
+    return F.to_date(feed.timestamp) < F.lit(cutoff)
+
+
+def _catch_up(
+    files: CustomerFiles, model: ResponseModel, scores: KeyedTable, digests: KeyedTable
+) -> None:
+    """Score the names whose digest is not the stored one, and then store their digests."""
+    named = with_name_parts(use_idle_cores(files.mortgage, MORTGAGE.row_id), files.lenient)
+    campaign = with_name_hash(files.campaign.drop(RESPONSE))
+    mortgage = with_name_hash(named).select(*files.mortgage.columns, NAME_HASH)
+    settings = f"{model.digest()} {_checksum(files.lookup)} {files.as_of} {files.lenient}"
+    rows = campaign.select(NAME_HASH, _row_hash()).union(mortgage.select(NAME_HASH, _row_hash()))
+    digest = F.xxhash64(F.lit(settings), F.bit_xor("row_hash")).alias("digest")
+    current = materialize(rows.groupBy(NAME_HASH).agg(digest))
+
+    applied, scored = digests.tags(), scores.tags()
+    known = digests.read() if applied else current.limit(0)
+    changed = materialize(changes_between(known, current, digests.keys))
+    # After a stop between the two commits below, the digests no longer say what was scored.
+    is_in_step = applied[-1:] == scored[-1:]
+    if applied and is_in_step and changed.isEmpty():
+        return
+    stale = scores.read() if scored else None
+    if applied and is_in_step:
+        touched = Namesakes(changed)
+        stale = touched.among(stale, MORTGAGE.row_id)
+        campaign = touched.among(campaign, CAMPAIGN.row_id)
+        mortgage = touched.among(mortgage, MORTGAGE.row_id)
+    book = replace(files, campaign=campaign, mortgage=mortgage)
+    fresh = score_customers(book, model, [NAME_HASH, *MAILING_DETAILS])
+    tag = f"refresh-{len(scored)}"
+    scores.apply(tag, fresh if stale is None else changes_between(stale, fresh, scores.keys))
+    digests.apply(tag, changed)
+
+
+def _row_hash() -> Column:
+    """Of all columns. As JSON, a value cannot be mistaken for the same one in a null's place."""
+    return F.xxhash64(F.to_json(F.struct("*"))).alias("row_hash")
+
+
+def _checksum(rows: DataFrame) -> int | None:
+    return rows.select(_row_hash()).distinct().agg(F.bit_xor("row_hash")).first()[0]
+
+
 def _list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     def state(scores: DataFrame, name: str) -> DataFrame:
         return scores.select(

@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.models import explain, store
+from canvass.models.binning import MAX_BINS
 from canvass.models.boosting import fit_booster
 from canvass.models.growth import BoostingParams
 from canvass.models.model import Cleaning, ResponseModel, predict
 from canvass.models.shapley import expected_log_odds
 from canvass.models.tuning import TREE_COUNT_GRID, Grid, Metric, grid_search
 from canvass.operators import evaluation, quality
-from canvass.operators.encoding import Encoder, fit_one_hot
+from canvass.operators.encoding import fit_one_hot
 from canvass.operators.frames import feature_rows, union_all
 from canvass.operators.ranking import top_rows
 from canvass.operators.sampling import TEST, TRAIN, sample, stratified_folds, stratified_split
-from canvass.plans.features import training_features
+from canvass.plans.features import features_of_contacts
+from canvass.plans.links import labelled_links
 from canvass.plans.prepare import CustomerFiles
 from canvass.preset import FEATURES, LABEL, SENSITIVE_FEATURES, FeatureSet
 from canvass.session import concurrently
@@ -33,18 +35,25 @@ SCORE, PREDICTION = "probability_response", "predicted_response"
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, split into a train and a test part. Only the train part is ever fitted on."""
+    """Labelled rows, split into a test part and the folds of a train part.
+
+    Only the train part is ever fitted on, with up to about ``max_bins`` cuts per numeric feature.
+    """
 
     rows: DataFrame
     features: FeatureSet = FEATURES
+    max_bins: int = MAX_BINS
 
     @classmethod
-    def split(cls, labelled: DataFrame, features: FeatureSet = FEATURES) -> TrainingSet:
-        return cls(materialize(stratified_split(labelled, LABEL, ROW_ID)), features)
-
-    @classmethod
-    def of(cls, files: CustomerFiles, features: FeatureSet = FEATURES) -> TrainingSet:
-        return cls.split(materialize(training_features(files)), features)
+    def of(
+        cls, files: CustomerFiles, features: FeatureSet = FEATURES, max_bins: int = MAX_BINS
+    ) -> TrainingSet:
+        """The narrow links are dealt into parts first, so the wide rows are stored only once."""
+        links = labelled_links(files).select(ROW_ID, "mortgage_id", "area_c", LABEL)
+        split = materialize(stratified_split(materialize(links), LABEL, ROW_ID))
+        dealt = stratified_folds(split, LABEL, ROW_ID)
+        rows = features_of_contacts(dealt, files, ["sample_name", "fold_no"])
+        return cls(materialize(rows), features, max_bins)
 
     @property
     def train(self) -> DataFrame:
@@ -58,8 +67,8 @@ class TrainingSet:
         return predict(model, self.rows).select(ROW_ID, LABEL, "sample_name", SCORE, PREDICTION)
 
 
-def _encoder(train: DataFrame, features: FeatureSet) -> Encoder:
-    return Encoder.of(fit_one_hot(train, features.categorical, features.numeric))
+def _layout(train: DataFrame, features: FeatureSet) -> DataFrame:
+    return materialize(fit_one_hot(train, features.categorical, features.numeric))
 
 
 def fit_model(
@@ -77,9 +86,9 @@ def fit_model(
         cleaning = Cleaning.fit(train, features.categorical, features.numeric)
         train = cleaning.apply(train)
         _warn_of_gaps(cleaning.apply(data.rows), features)
-    encoder = _encoder(train, features)
-    model = ResponseModel(encoder, fit_booster(train, encoder, LABEL, params), cleaning)
-    store.save_model(train.sparkSession, model, model_path)
+    layout = _layout(train, features)
+    forest = fit_booster(train, layout, LABEL, ROW_ID, params, data.max_bins)
+    store.save_model(train.sparkSession, ResponseModel.of(layout, forest, cleaning), model_path)
     return store.load_model(train.sparkSession, model_path)
 
 
@@ -94,9 +103,8 @@ def search_settings(
     data: TrainingSet, grid: Grid, base: BoostingParams = BoostingParams()
 ) -> DataFrame:
     """Cross-validate the grid on the train part: one row per setting and fold."""
-    folded = materialize(stratified_folds(data.train, LABEL, ROW_ID))
-    encoder = _encoder(folded, data.features)
-    return grid_search(folded, encoder, LABEL, grid, base, refit=False).results
+    table = data.train, _layout(data.train, data.features), LABEL, ROW_ID
+    return grid_search(*table, grid, base, refit=False, max_bins=data.max_bins).results
 
 
 def tune_model(
@@ -107,11 +115,10 @@ def tune_model(
     metric: Metric = "accuracy",
 ) -> ResponseModel:
     """Refit the best setting, save it with the search results, and return it as loaded back."""
-    spark = data.rows.sparkSession
-    folded = materialize(stratified_folds(data.train, LABEL, ROW_ID))
-    encoder = _encoder(folded, data.features)
-    search = grid_search(folded, encoder, LABEL, grid, base, metric=metric)
-    store.save_model(spark, ResponseModel(encoder, search.forest), model_path, search.results)
+    spark, layout = data.rows.sparkSession, _layout(data.train, data.features)
+    table = data.train, layout, LABEL, ROW_ID
+    search = grid_search(*table, grid, base, metric=metric, max_bins=data.max_bins)
+    store.save_model(spark, ResponseModel.of(layout, search.forest), model_path, search.results)
     return store.load_model(spark, model_path)
 
 
@@ -165,10 +172,14 @@ def report_on_model(data: TrainingSet, model: ResponseModel, output: str) -> Dat
 
 
 def train_response_model(
-    files: CustomerFiles, output: str, features: FeatureSet = FEATURES, grid: Grid = TREE_COUNT_GRID
+    files: CustomerFiles,
+    output: str,
+    features: FeatureSet = FEATURES,
+    grid: Grid = TREE_COUNT_GRID,
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
     """From the two customer files to a tuned model at ``<output>/model`` and its reports."""
-    data = TrainingSet.of(files, features)
+    data = TrainingSet.of(files, features, max_bins)
     return report_on_model(data, tune_model(data, f"{output}/model", grid), output)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from canvass.operators import drift, quality
 from canvass.plans import validation
+from canvass.plans.prepare import CustomerFiles
 from canvass.preset import AS_OF, CURRENT_MODEL, FEATURES
 from canvass.queries.features import scoring_features
 from canvass.queries.inputs import (
@@ -20,6 +21,8 @@ from canvass.queries.inputs import (
     table_to_parse,
 )
 from canvass.sources import deliveries
+from canvass.sources.schemas import CAMPAIGN, MORTGAGE
+from canvass.sources.tables import Tables
 
 
 def validate_scoring_run(
@@ -35,8 +38,11 @@ def validate_scoring_run(
 
 
 def check_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns, keys, label leakage, feature types and gaps of the loaded tables, one row each."""
-    return validation.check_model_inputs(customer_files(spark, data_dir))
+    """Columns, types, keys, label leakage and gaps of the stored files, and the encoder's fit."""
+    tables = Tables(spark, data_dir)
+    campaign, mortgage = map(tables.as_stored, (CAMPAIGN, MORTGAGE))
+    stored = CustomerFiles(campaign, mortgage, tables.read("post_towns"), AS_OF)
+    return validation.check_model_inputs(stored, catalog(spark, data_dir).layout(CURRENT_MODEL))
 
 
 def check_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:

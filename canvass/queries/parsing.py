@@ -38,7 +38,7 @@ def parse_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date of birth of every customer, also from month names, bare digits and two-digit years."""
     mortgage = table_to_parse(spark, data_dir, "mortgage")
-    return parsing.parse_free_form_dates(mortgage, "dob", "mortgage_id", AS_OF)
+    return parsing.parse_free_form_dates(mortgage, "dob", AS_OF, "mortgage_id")
 
 
 def prepare_mortgage(spark: SparkSession, data_dir: str) -> DataFrame:

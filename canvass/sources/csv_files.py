@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from canvass.functions.csv_text import null_if_token, read_value
+from canvass.functions.csv_text import (
+    null_if_token,
+    read_value,
+    shape_fault,
+    split_fields,
+    unescape_field,
+)
+from canvass.operators.frames import compute_once
 from canvass.operators.ranking import number_rows
+from canvass.sources import storage
+from canvass.sources.records import assemble_records, number_lines, place_in_files
 from canvass.sources.schemas import Feed
 from canvass.workspace import materialize
 
@@ -20,30 +30,70 @@ def read_csv(
     schema: StructType | None = None,
     extra_nulls: Collection[str] = (),
     row_id: str | None = None,
+    multi_line: bool = False,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Read files that share a header, with every usual spelling of "missing" as null.
 
     Columns are found by name. One that the files lack is left out, and an unreadable number is
     null. Without a schema, each column gets the narrowest of bigint, double and string that holds
-    all its values. ``row_id`` names a column to add, which numbers the rows in file order.
-    For deliveries whose headers differ, or whose bad lines must be kept, see ``deliveries``.
+    all its values. ``row_id`` names a column to add, which numbers the rows in file order. Empty
+    lines and repeats of the header are skipped.
+
+    A record with broken quoting or a wrong number of fields is never loaded. It fails the job,
+    or, given a ``quarantine`` path, is written there with its file and its fault.
+
+    Quoted fields may hold line breaks only with ``multi_line``. Files are then still split among
+    tasks, but their lines must be sorted and stored, which costs a few shuffles.
+    For deliveries whose headers differ, see ``deliveries``.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    text = {name: null_if_token(raw[f"`{name}`"], extra_nulls) for name in raw.columns}
+    header = _shared_header(spark, path)
+    names = next(csv.reader([header]))
+    records = _records(spark, path, multi_line).where(~F.col("raw_line").isin("", header))
+    split = compute_once(records, fields=split_fields(F.col("raw_line")))
+    fault = shape_fault(F.col("fields"), len(names))
+    if quarantine:
+        rejected = split.select("file", "raw_line", fault.alias("status")).dropna()
+        storage.write_table(rejected, quarantine)
+        raw = split.where(fault.isNull())
+    else:
+        complaint = F.format_string("CSV record with %s in %s: %.200s", fault, "file", "raw_line")
+        raw = split.where(F.when(fault.isNull(), True).otherwise(F.raise_error(complaint)))
+
+    text = {
+        name: null_if_token(unescape_field(F.col("fields")[names.index(name)]), extra_nulls)
+        for name in names
+    }
+    text.pop(row_id, None)
     fields = schema or _infer_schema(raw.select(*text.values()).toDF(*text))
     values = [read_value(text[f.name], f.dataType).alias(f.name) for f in fields if f.name in text]
     if row_id is None:
         return raw.select(*values)
-    # Generated ids rise within a file split, so this order is the same however splits are packed.
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    numbered = number_rows(
-        raw.select(F.struct(*values).alias("row"), place.alias("at")), [], ["at"]
-    )
+    numbered = number_rows(raw.select(F.struct(*values).alias("row"), "place"), [], ["place"])
     return materialize(numbered.select(F.col("row_no").alias(row_id), "row.*"))
 
 
+def _shared_header(spark: SparkSession, path: str) -> str:
+    """The first line that is not empty, which must be the same in all files."""
+    openings = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
+    placed = openings.select("value", place_in_files().alias("place"))
+    firsts = placed.groupBy("place.file_path").agg(F.min_by("value", "place").alias("header"))
+    headers = [row.header for row in firsts.select("header").distinct().take(2)]
+    if len(headers) != 1:
+        raise ValueError(f"The files at {path} must share one header, but have {headers or 'none'}")
+    return headers[0]
+
+
+def _records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Each record's ``file``, ``raw_line``, and ``place`` in the order of all files."""
+    scan = spark.read.text(path, lineSep="\n" if multi_line else None)
+    named = scan.withColumn("file", F.col("_metadata.file_path"))
+    if not multi_line:
+        return named.select("file", F.col("value").alias("raw_line"), place_in_files().alias("place"))
+    records = assemble_records(number_lines(named, ["file"]), ["file"], crlf=True)
+    return records.select("file", "raw_line", F.struct("file", "line_no").alias("place"))
+
+
 def _infer_schema(text: DataFrame) -> StructType:
     """Types are judged after the null tokens are gone; Spark's own inference knows only one."""
     candidates = (LongType(), DoubleType())
@@ -62,13 +112,13 @@ def is_csv(path: str) -> bool:
     return path.lower().rstrip("/").endswith((".csv", ".csv.gz"))
 
 
-def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, feed: Feed, multi_line: bool = False) -> DataFrame:
     """A customer file by its declared schema: CSV if the path ends in ``.csv``, else Parquet.
 
     Columns that the file lacks are left out, so that ``quality.check_columns`` can tell.
     """
     if is_csv(path):
-        return read_csv(spark, path, feed.columns, feed.extra_nulls, feed.row_id)
+        return read_csv(spark, path, feed.columns, feed.extra_nulls, feed.row_id, multi_line)
     present = spark.read.parquet(path).columns
     declared = StructType([field for field in feed.schema if field.name in present])
     return spark.read.schema(declared).parquet(path)

@@ -27,6 +27,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below the path."""
+    store, location = locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
 def escape_glob(path: str) -> str:
     """The path in a form that Spark and Hadoop will not read as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

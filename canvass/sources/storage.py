@@ -71,6 +71,14 @@ def write_parquet(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def write_partitioned(df: DataFrame, column: str, folder: str) -> None:
+    """Write one subfolder per value of a column. A very common value is split among tasks."""
+    df.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    if not files.matching(df.sparkSession, folder, f"{column}=*"):
+        # Without rows there is no file, and readers could not tell the columns.
+        df.limit(0).write.mode("append").parquet(folder)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path``, and return it as read back."""
     with publishing(df.sparkSession, path) as folder:

@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.preset import RESPONSE
 from canvass.sources import files
-from canvass.sources.csv_files import read_feed
-from canvass.sources.schemas import FEEDS, SCHEMAS
+from canvass.sources.csv_files import read_csv, read_feed
+from canvass.sources.schemas import FEEDS, SCHEMAS, Feed
 
 FILES_PER_BATCH = 10_000
+# Declared columns that a table may lack: the answer, which only training needs, and load times.
+OPTIONAL_COLUMNS = {feed.name: {RESPONSE, feed.timestamp} for feed in FEEDS}
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a table by its declared schema; a column that the files lack is null."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """Read a table by its declared schema, raising ValueError if it lacks a required column."""
+    present = spark.read.parquet(path).columns
+    _require_columns(present, table, path)
+    absent = set(SCHEMAS[table].names).difference(present)
+    return spark.read.schema(SCHEMAS[table]).parquet(path).drop(*absent)
+
+
+def _require_columns(present: Collection[str], table: str, path: str) -> None:
+    """Spark would read an absent column as null, and every job would carry on without it."""
+    excused = {*present, *OPTIONAL_COLUMNS.get(table, ())}
+    if missing := [name for name in SCHEMAS[table].names if name not in excused]:
+        raise ValueError(f"{path} lacks these columns: {', '.join(missing)}")
 
 
 @dataclass(frozen=True)
@@ -33,18 +47,35 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        csv_path = f"{self.folder}/{name}.csv"
-        for feed in FEEDS:
-            if feed.name == name and files.exists(self.spark, csv_path):
-                rows = read_feed(self.spark, csv_path, feed)
-                return rows.withColumn(feed.timestamp, F.lit(None).cast("timestamp_ntz"))
-        return read_parquet(self.spark, self.path(name), name)
+        """The table with its declared types, raising ValueError if it lacks a required column."""
+        feed = next((feed for feed in FEEDS if feed.name == name), None)
+        if feed and (csv_path := self._csv_path(feed)):
+            rows = read_feed(self.spark, csv_path, feed, multi_line=True)
+            _require_columns(rows.columns, name, csv_path)
+        else:
+            rows = read_parquet(self.spark, self.path(name), name)
+        if feed and feed.timestamp not in rows.columns:
+            return rows.withColumn(feed.timestamp, F.lit(None).cast("timestamp_ntz"))
+        return rows
+
+    def as_stored(self, feed: Feed) -> DataFrame:
+        """A customer file with the columns and types that it really has, for checking those."""
+        if csv_path := self._csv_path(feed):
+            return read_csv(self.spark, csv_path, None, feed.extra_nulls, feed.row_id, True)
+        return self.spark.read.parquet(self.path(feed.name))
+
+    def _csv_path(self, feed: Feed) -> str | None:
+        path = f"{self.folder}/{feed.name}.csv"
+        return path if files.exists(self.spark, path) else None
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of its Parquet files, those added later included."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         path = self.path(name)
-        if not files.is_folder(self.spark, path):
+        is_folder = files.is_folder(self.spark, path)
+        if not is_folder or files.matching(self.spark, path, "*.parquet"):
+            _require_columns(self.spark.read.parquet(path).columns, name, path)
+        if not is_folder:
             # A file stream rejects the path of a single file, but accepts a pattern matching it.
             path = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -2,6 +2,9 @@
 
 Each job takes what has arrived since its last run, updates ``<output>/table`` and returns that
 table. The result does not depend on the order of arrival or on where batches end.
+
+The file that stands still is copied once to ``<output>/standing``, in folders by name, and a batch
+reads only the folders of its own names. If that file changes, start again in a new ``output``.
 """
 
 from __future__ import annotations
@@ -15,13 +18,21 @@ from canvass.models.model import ResponseModel, predict
 from canvass.operators.frames import union_all
 from canvass.operators.joins import lookup_join
 from canvass.operators.linkage import nearest_match
+from canvass.operators.sizing import estimated_bytes
 from canvass.plans import links
 from canvass.plans.features import contact_details, features_of_customers
+from canvass.plans.namesakes import (
+    NAME_PART,
+    Namesakes,
+    StandingTable,
+    name_part,
+    with_name_hash,
+)
 from canvass.plans.prepare import (
     BLOCK,
     CustomerFiles,
-    Namesakes,
     contact_records,
+    customer_records,
     in_first_area,
     with_birth_date,
 )
@@ -53,11 +64,13 @@ def upsert_customers(mortgage: DataFrame, output: str) -> DataFrame:
 
 def score_arrivals(files: CustomerFiles, model: ResponseModel, output: str) -> DataFrame:
     """Score each row of the streaming ``files.mortgage`` alone, with its own best contact."""
-    path = f"{output}/table"
+    path, size = f"{output}/table", estimated_bytes(files.campaign)
+    standing = StandingTable.stored_once(files.campaign, size, f"{output}/standing")
 
     def scores(arrivals: DataFrame) -> DataFrame:
         customers = in_first_area(replace(files, mortgage=arrivals).customers)
-        campaign = Namesakes(customers).among(files.campaign, "campaign_id")
+        namesakes = Namesakes(with_name_hash(customers), standing.parts)
+        campaign = namesakes.among(standing.rows, "campaign_id")
         contacts = contact_records(campaign)
         chosen = nearest_match(customers, contacts, BLOCK, "mortgage_id", "campaign_id")
         chosen = materialize(chosen.withColumnRenamed("area", "postcode_area"))
@@ -77,19 +90,20 @@ def link_contacts(files: CustomerFiles, output: str) -> DataFrame:
     Beside the links, ``<output>/choices`` keeps the best row of every campaign key, displaced or
     not: a displaced contact returns when the winner's key later chooses another customer.
     """
-    customers = files.customers
-    choices, linked = (
-        KeyedTable(customers.sparkSession, f"{output}/{name}", ["campaign_id"])
-        for name in ("choices", "table")
-    )
+    spark, size = files.mortgage.sparkSession, estimated_bytes(files.mortgage)
+    customers = customer_records(files.mortgage, files.lookup, files.as_of, files.lenient)
+    standing = StandingTable.stored_once(customers, size, f"{output}/standing")
+    choices = KeyedTable(spark, f"{output}/choices", [NAME_PART, "campaign_id"], NAME_PART)
+    linked = KeyedTable(spark, f"{output}/table", ["campaign_id"])
 
     def settle(chosen: DataFrame) -> DataFrame:
         return links.answered_links(links.claim_customers(chosen))
 
     def relink(batch: DataFrame, tag: str) -> None:
-        contacts = replace(files, campaign=batch).contacts
-        namesakes = Namesakes(contacts)
-        matched = links.match_contacts(contacts, namesakes.among(customers, "mortgage_id"))
+        hashed = with_name_hash(replace(files, campaign=batch).contacts)
+        contacts = hashed.select("*", name_part(standing.parts))
+        namesakes = Namesakes(contacts, standing.parts)
+        matched = links.match_contacts(contacts, namesakes.among(standing.rows, "mortgage_id"))
         # Reading from before this batch makes a replay find the same changes as the first try.
         if set(choices.tags()) - {tag}:
             old = namesakes.among(choices.read(before=tag), "campaign_id")

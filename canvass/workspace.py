@@ -47,18 +47,26 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class LoopState:
-    """The materialized state of a long loop. Each update frees the space of the one before."""
+    """The materialized state of a long loop. Each update frees the space of the one before.
 
-    def __init__(self, initial: DataFrame) -> None:
-        self.rows = materialize(initial)
+    With ``cached``, executors also keep the rows, and reread the checkpoint only after a loss.
+    """
+
+    def __init__(self, initial: DataFrame, cached: bool = False) -> None:
+        self._cached = cached
+        self.rows = self._stored(initial)
 
     def update(self, rows: DataFrame) -> None:
-        following = materialize(rows)
+        following = self._stored(rows)
         self.close()
         self.rows = following
 
     def close(self) -> None:
         """Remove the checkpoint that this object wrote last."""
+        self.rows.unpersist()
         checkpoint = self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
         store, location = files.locate(self.rows.sparkSession, checkpoint)
         store.delete(location, True)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows).persist() if self._cached else materialize(rows)

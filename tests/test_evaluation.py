@@ -65,7 +65,8 @@ def test_approximate_area_is_close_however_scores_cluster(spark):
     assert estimates == [(*row[:3], pytest.approx(row[3], abs=0.002)) for row in exact]
 
 
-def test_isotonic_fit_matches_the_max_min_formula(table, many_ranges):
+def test_isotonic_fit_matches_the_max_min_formula(table, many_ranges, monkeypatch):
+    monkeypatch.setattr("canvass.operators.calibration.FAN_IN", 3)
     rng = random.Random(3)
     chances = {"rising": lambda s: s, "falling": lambda s: 1 - s, "never": lambda s: 0}
     rows = [

@@ -199,7 +199,7 @@ def test_worked_example_of_both_links(table):
 
 
 def test_candidates_of_one_contact_can_be_ranked_across_tasks(spark, awkward_dir, many_ranges):
-    pairs = identity.candidate_pairs(inputs.customer_files(spark, awkward_dir), window_rows=5)
+    pairs = identity.candidate_pairs(inputs.customer_files(spark, awkward_dir))
     assert_same_rows(pairs, sql_result(awkward_dir, sql.statement("candidate_pairs")))
 
 
@@ -221,7 +221,7 @@ def test_second_choices_accept_the_candidate_pairs_in_order(spark, awkward_dir):
     assert_same_rows(linking.link_with_second_choices(spark, awkward_dir), expected)
 
 
-def test_review_list_has_every_contact_in_reading_order(spark, awkward_dir):
+def test_review_list_has_every_contact_and_each_partition_in_reading_order(spark, awkward_dir):
     expected = sql_result(
         awkward_dir,
         f"""SELECT campaign_id, mortgage_id
@@ -230,5 +230,8 @@ def test_review_list_has_every_contact_in_reading_order(spark, awkward_dir):
         ORDER BY first_name_c, last_name_c, area_c, age_diff, coalesce(title_match_flag, 0) DESC,
             campaign_id, mortgage_id""",
     )
-    listed = linking.candidates_for_review(spark, awkward_dir).select(*expected.column_names)
-    assert listed.toArrow().to_pylist() == expected.to_pylist()
+    places = {pair: place for place, pair in enumerate(zip(*expected.to_pydict().values()))}
+    listed = linking.candidates_for_review(spark, awkward_dir)
+    rows = listed.select(F.spark_partition_id(), *expected.column_names).collect()
+    found = [(row[0], places[row[1:]]) for row in rows]
+    assert found == sorted(found) and sorted(place for _, place in found) == list(places.values())

@@ -73,6 +73,15 @@ def test_irregular_names(check):
             "Mr. and Mrs. Ben A Fox": "joint|Mr.|Ben|A|Fox|||Mrs.||Fox",
             "Ann & Dr. Ben Lee": "joint||Ann||Lee|||Dr.|Ben|Lee",
             "Lee, Ann and Ben": "joint||Ann||Lee||||Ben|Lee",
+            "Lord, Ann": "person||Ann||Lord|||||",
+            "Judge, Mary Jane": "person||Mary|Jane|Judge|||||",
+            "Lord, Lady Ann": "person|Lady|Ann||Lord|||||",
+            "Mr. van Roe": "person|Mr.|||van Roe|||||",
+            "Dr. de la Cruz": "person|Dr.|||de la Cruz|||||",
+            "Mr. Al Roe": "person|Mr.|Al||Roe|||||",
+            "Van Roe": "person||Van||Roe|||||",
+            "Mr. and Mrs. van Roe": "joint|Mr.|||van Roe|||Mrs.||van Roe",
+            "Mr. van Roe & Ann Lee": "joint|Mr.|||van Roe||||Ann|Lee",
             " Unknown": "placeholder",
             "-": "placeholder",
             None: "placeholder",
@@ -137,7 +146,7 @@ def test_age_at(check, as_of, ages):
 
 def test_free_form_dates(check):
     check(
-        lambda rows: parsing.parse_free_form_dates(rows, X, "id", preset.AS_OF).drop("age"),
+        lambda rows: parsing.parse_free_form_dates(rows, X, preset.AS_OF, "id").drop("age"),
         {
             "03/05/1970": (date(1970, 3, 5), "standard", True, True),
             "29 Aug 1970": (date(1970, 8, 29), "day_first", False, True),
@@ -149,6 +158,7 @@ def test_free_form_dates(check):
             "09.10.75": (date(1975, 10, 9), "day_first", True, True),
             "09/10/75": (date(1975, 9, 10), "month_first", True, True),
             "1.1.20": (date(2020, 1, 1), "day_first", False, False),
+            "25.12.21": (date(1921, 12, 25), "day_first", False, True),
             "31 Feb 1970": (None, None, False, False),
             "00/00/0000": (None, None, False, False),
             "unknown": (None, None, False, False),

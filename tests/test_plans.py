@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from canvass import workspace
 from canvass.operators import linkage
 from canvass.plans import prepare
-from canvass.queries import evaluation, features, inputs
+from canvass.queries import evaluation, features, inputs, linking
 
 
 @pytest.fixture
@@ -56,6 +56,12 @@ def test_a_block_of_ten_billion_pairs_yields_one_candidate_per_row(spark):
     assert listed.agg(F.count("*"), F.expr("bool_and(b = a % 150)")).first() == (100_000, True)
 
 
+@pytest.mark.parametrize("query", [linking.candidate_pairs, linking.candidates_for_review])
+def test_pairs_are_not_shuffled_once_they_are_made(spark, small_dir, plan_of, query):
+    above_the_last_join, _, _ = plan_of(query(spark, small_dir)).partition("Join")
+    assert "Exchange" not in above_the_last_join
+
+
 def test_a_loop_keeps_only_its_latest_checkpoint(spark):
     folder = Path(urlparse(workspace.shared_folder(spark)).path)
     others = set(folder.iterdir())

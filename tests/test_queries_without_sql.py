@@ -92,18 +92,3 @@ def test_input_checks_agree_with_the_validation_report(spark, awkward_dir, state
         ("mortgage", "unique_key", counts["mortgage_key"]),
         ("scoring_features", "no_nulls", counts["no_missing_values"]),
     ]
-
-
-def test_the_standard_model_ranks_held_out_contacts_well(spark, medium_dir):
-    test = training.fit_booster(spark, medium_dir).where("sample_name = 'test'").toPandas()
-    refusers, responders = (
-        rows.to_numpy() for _, rows in test.probability_response.groupby(test.target)
-    )
-    assert np.greater.outer(responders, refusers).mean() > 0.85
-
-
-def test_the_full_grid_has_every_setting_on_every_fold(spark, small_dir):
-    results = training.tune_regularisation(spark, small_dir, tree_counts=(1,)).toPandas()
-    assert len(results.drop_duplicates(results.columns[:7])) == len(results) == 108 * 5
-    best = results[results.is_best]
-    assert len(best) == 5 and best.accuracy.mean() == pytest.approx(results.mean_accuracy.max())

@@ -1,6 +1,7 @@
 """Scoring from raw deliveries, incremental refreshes and the command line."""
 
 import shutil
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.csv
@@ -10,9 +11,10 @@ import pytest
 from canvass import cli
 from canvass.plans import refresh
 from canvass.plans.replies import merge_late_replies, stored_campaign
-from canvass.plans.scoring import IDS, SCORES
-from canvass.queries import scoring, sql, updates
+from canvass.plans.scoring import IDS, SCORES, score_customers
+from canvass.queries import inputs, scoring, sql, updates
 from canvass.sources import storage
+from canvass.sources.keyed_table import KeyedTable
 from canvass.sources.schemas import FEEDS
 from canvass.sources.tables import Tables
 from tests.comparison import assert_same_rows, rows_of, sql_result
@@ -28,15 +30,19 @@ def book_with(data_dir, folder, **replaced):
     return sql_result(str(folder), BOOK)
 
 
-def test_delivered_files_are_scored_like_loaded_tables(spark, awkward_dir, tmp_path):
-    loaded = {
+def loaded_from(files):
+    """SQL for both customer files, from the good lines of the scoring files among these."""
+    return {
         feed.name: f"""SELECT line_id AS {feed.row_id},
             {", ".join(f"{name}{feed.suffix} AS {name}" for name in feed.columns.names)}
-            FROM ({sql.statement(f"ingest_{feed.name}_files")}) JOIN csv_files USING (file_id)
+            FROM ({sql.statement(f"ingest_{feed.name}_files")}) JOIN {files} USING (file_id)
             WHERE status = 'ok' AND stage = 'score'"""
         for feed in FEEDS
     }
-    expected = rows_of(book_with(awkward_dir, tmp_path / "loaded", **loaded))
+
+
+def test_delivered_files_are_scored_like_loaded_tables(spark, awkward_dir, tmp_path):
+    expected = rows_of(book_with(awkward_dir, tmp_path / "loaded", **loaded_from("csv_files")))
     scores = scoring.score_delivered_files(spark, awkward_dir, str(tmp_path))
     assert_same_rows(scores.drop("file_id"), expected)
     lines = Tables(spark, awkward_dir).read("csv_lines")
@@ -50,6 +56,53 @@ def test_delivered_files_are_scored_like_loaded_tables(spark, awkward_dir, tmp_p
     assert len(histogram) == 10 and histogram.row_count.sum() == len(expected)
 
 
+def test_the_gate_scores_only_complete_files_and_accounts_for_all(spark, awkward_dir, tmp_path):
+    headers = f"({sql.statement('check_file_columns')})"
+    loaded = loaded_from(f"(FROM {headers} WHERE missing_columns = '')")
+    pq.write_table(book_with(awkward_dir, tmp_path / "data", **loaded), tmp_path / "book.parquet")
+    expected = f"""
+        WITH book AS (FROM '{tmp_path}/book.parquet'), outcomes AS (
+            SELECT mortgage_id AS line_id, book.* FROM mortgage LEFT JOIN book USING (mortgage_id)
+            UNION ALL SELECT campaign_id, book.* FROM campaign LEFT JOIN book USING (campaign_id))
+        SELECT file_id, feed, missing_columns, missing_columns = '' AS accepted,
+            count(*) FILTER (raw_line != '') AS line_count, count(outcomes.line_id) AS loaded_rows,
+            count(probability_response) AS scored,
+            count(*) FILTER (predicted_response = 1) AS targeted,
+            max(probability_response) AS max_probability
+        FROM {headers} LEFT JOIN csv_lines USING (file_id) LEFT JOIN outcomes USING (line_id)
+        WHERE stage = 'score' GROUP BY ALL"""
+    report = scoring.gate_scoring_deliveries(spark, awkward_dir, f"{tmp_path}/out")
+    assert_same_rows(report, sql_result(f"{tmp_path}/data", expected))
+    refused = storage.read_table(spark, f"{tmp_path}/out/refused")
+    assert_same_rows(refused, report.where("NOT accepted").select(*refused.columns))
+    assert not refused.isEmpty() and not report.where("scored > 0").isEmpty()
+
+
+def test_lenient_parsing_finds_links_that_the_standard_rules_miss(spark, awkward_dir, tmp_path):
+    # The people are made up; all their other columns are those of one sample row.
+    people = {
+        "mortgage": """SELECT m.* REPLACE (id AS mortgage_id, name AS full_name, born AS dob,
+                'ONEAREA' AS town)
+            FROM (FROM mortgage LIMIT 1) m, (VALUES (1::BIGINT, 'Lady Ann Lee', '1980-01-01'),
+                (2, 'Ben Fox', '1970-01-01'), (3, 'Not Known', '1970-01-01'),
+                (4, 'Cy Day', '3 May 1990'), (5, 'Cy Day', '4 May 1950')) v(id, name, born)""",
+        "campaign": """SELECT c.* REPLACE (id AS campaign_id, given AS first_name, years AS age,
+                family AS last_name, id::VARCHAR AS company_email, 'BB1 1AA' AS postcode)
+            FROM (FROM campaign LIMIT 1) c, (VALUES (1::BIGINT, 'Ann', 'Lee', 41),
+                (2, 'Ben', 'Fox', 51), (3, 'Not', 'Known', 51), (4, 'Cy', 'Day', 71),
+                (5, 'Cy', 'Day', 31)) v(id, given, family, years)""",
+    }
+    book_with(awkward_dir, tmp_path / "data", **people)
+    scores = scoring.score_with_lenient_parsing(spark, f"{tmp_path}/data")
+    assert rows_of(scores.drop(*SCORES)) == [
+        (1, 1, date(1980, 1, 1), "gained"),
+        (2, 2, date(1970, 1, 1), "same"),
+        (3, None, date(1970, 1, 1), "lost"),
+        (4, 5, date(1990, 5, 3), "switched"),
+        (5, 4, date(1950, 5, 4), "newly_scored"),
+    ]
+
+
 def test_refresh_reaches_the_scores_of_a_full_run_and_can_be_repeated(spark, awkward_dir, tmp_path):
     earlier = {f.name: f"FROM {f.name} WHERE {f.timestamp} < '2021-06-01'" for f in FEEDS}
     old = {row[0]: row[2] for row in rows_of(book_with(awkward_dir, tmp_path / "may", **earlier))}
@@ -71,6 +124,40 @@ def test_refresh_reaches_the_scores_of_a_full_run_and_can_be_repeated(spark, awk
     assert_same_rows(stored.read().select(*IDS, *SCORES), full)
 
 
+def test_the_store_equals_a_full_run_after_every_kind_of_change(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    whole, model = inputs.customer_files(spark, small_dir), inputs.current_model(spark, small_dir)
+    stored = refresh.stored_scores(spark, str(tmp_path))
+
+    def delivered(condition):
+        kept = {f.name: condition.format(id=f.row_id, time=f.timestamp) for f in FEEDS}
+        return replace(whole, **{name: getattr(whole, name).where(kept[name]) for name in kept})
+
+    def check(files, model):
+        refresh.refresh_target_list(files, model, date(2021, 6, 1), str(tmp_path))
+        assert_same_rows(stored.read().select(*IDS, *SCORES), score_customers(files, model))
+
+    check(delivered("{time} < '2021-06-15' AND {id} % 9 != 0"), model)
+    check(delivered("{id} % 9 != 0"), model)
+    # Rows dated long before the cutoff arrive late, while others are withdrawn.
+    check(delivered("{id} % 10 != 0"), model)
+
+    apply = KeyedTable.apply
+
+    def stop_after_scores(table, tag, changes):
+        apply(table, tag, changes)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "apply", stop_after_scores)
+        check(whole, model)
+    check(delivered("{id} % 10 != 0"), model)
+    later = replace(delivered("{id} % 10 != 0"), as_of=date(2024, 1, 1))
+    check(later, model)
+    check(later, inputs.catalog(spark, small_dir).load("previous"))
+
+
 def test_replies_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
     campaign, replies = map(Tables(spark, awkward_dir).read, ("campaign", "campaign_replies"))
     merge_late_replies(campaign.where("campaign_id < 50"), replies.limit(0), str(tmp_path))

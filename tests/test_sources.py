@@ -28,9 +28,11 @@ def test_csv_columns_are_found_by_name_and_null_tokens_depend_on_the_feed(spark,
 
 
 def test_a_data_folder_may_hold_a_customer_file_as_csv(spark, tmp_path):
-    (tmp_path / "campaign.csv").write_text("age,first_name\n41,Ann\n")
+    fields = dict.fromkeys(CAMPAIGN.columns.names, "") | {"first_name": "Ann", "age": "41"}
+    (tmp_path / "campaign.csv").write_text(f"{','.join(fields)}\n{','.join(fields.values())}\n")
     row = Tables(spark, str(tmp_path)).read("campaign").first()
-    assert row.asDict() == {"campaign_id": 1, "first_name": "Ann", "age": 41, "contacted_at": None}
+    given = {"campaign_id": 1, "first_name": "Ann", "age": 41}
+    assert row.asDict() == dict.fromkeys(CAMPAIGN.schema.names) | given
 
 
 def test_csv_types_are_inferred_after_null_tokens_are_removed(spark, tmp_path):
@@ -148,8 +150,19 @@ def test_a_failed_write_leaves_the_last_table_in_place(spark, tmp_path):
         storage.read_table(spark, f"{tmp_path}/absent")
 
 
+def test_a_few_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 3)
+    stored = KeyedTable(spark, str(tmp_path), ["part", "id"], "part")
+    rows = spark.range(50_000).selectExpr("id", "hash(id) AS n", "int(id % 4) AS part")
+    stored.apply("all", rows)
+    for number in range(5):
+        stored.apply(f"n{number}", rows.where(f"id = {number}").selectExpr("*", f"true AS {DELETED}"))
+    assert len(list(tmp_path.glob("*/_SNAPSHOT"))) == 1 and list(tmp_path.glob("*/_MERGED"))
+    assert_same_rows(stored.read().where("id < 20"), rows.where("id BETWEEN 5 AND 19"))
+
+
 def test_keyed_table_applies_each_tag_once_across_snapshots(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 3)
     stored, expected, states = KeyedTable(spark, f"{tmp_path}/all", ["key"]), {}, []
     commits = [
         [("a", 1, False), (None, 1, False), ("gone", 1, True)],

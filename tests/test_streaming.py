@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from canvass.plans import namesakes
+from canvass.plans.namesakes import Namesakes, StandingTable, with_name_hash
 from canvass.queries import sql, updates
 from canvass.sources import files
 from tests.comparison import assert_same_rows, rows_of, sql_result
@@ -20,6 +22,12 @@ STREAMED_TABLE = {
 }
 
 
+@pytest.fixture(autouse=True)
+def small_parts(monkeypatch):
+    """Splits even the sample tables into several folders."""
+    monkeypatch.setattr(namesakes, "PART_BYTES", 10_000)
+
+
 def deliveries(source, folder, name, parts=3):
     """Copy the tables, then yield after each random part of one of them has arrived."""
     shutil.copytree(source, folder, ignore=shutil.ignore_patterns(f"{name}.parquet"))
@@ -84,3 +92,16 @@ def test_a_stream_without_arrivals_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "past_scores.parquet").mkdir()
     weekly = updates.stream_score_monitor(spark, str(tmp_path))
     assert weekly.isEmpty() and "week_start" in weekly.columns
+
+
+def test_a_small_batch_reads_only_the_folders_of_its_own_names(spark, small_dir, tmp_path):
+    campaign = spark.read.parquet(f"{small_dir}/campaign.parquet")
+    standing = StandingTable.stored_once(campaign, 100_000, str(tmp_path))
+    batch = with_name_hash(campaign.where("campaign_id = 1"))
+    own_part = batch.select(namesakes.name_part(standing.parts)).first()[0]
+    others = [f for f in tmp_path.rglob("*.parquet") if not f.parent.name.endswith(f"={own_part}")]
+    assert len(others) == 10
+    for file in others:
+        file.write_text("made unreadable")
+    found = Namesakes(batch, standing.parts).among(standing.rows, "campaign_id")
+    assert (1,) in rows_of(found.select("campaign_id"))
