@@ -1,36 +1,32 @@
 """One-to-one matching in which a record that loses its best partner takes the next best.
 
 Pairs take turns in order of age gap, title agreement, left id and right id, and a pair is accepted
-unless an accepted pair already holds either person. No list of candidate pairs is ever built.
+unless an accepted pair already holds either person. Names are independent of one another, and each
+takes the route that suits its size. All routes give the same result.
 
-A decision can depend on all earlier ones for the same name, so the route depends on its size:
-
-* one row on each side is a join;
-* up to ``TASK_ROWS`` rows are settled in order by one task;
-* a larger name is split by age, because pairs of equal age all come first and are nearly all the
-  pairs. What is left of the name is then settled as one group.
-
-A group that is still too large is settled in instalments: a task sees only the lowest ids of each
-profile and stops where an unseen row could matter. Every route gives the exact result.
+* Up to ``CROWD`` rows, as most names have, the pairs are listed and folded in the JVM.
+* Up to ``TASK_ROWS`` rows, a task deals partners from queues, without listing pairs.
+* A larger name is spread over any number of tasks, until what is left of it fits one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.operators.assignment_step import PAIR, Record, accept_in_order
-from canvass.operators.batches import scan_groups
+from canvass.operators.assignment_steps import PAIR, settle_name
+from canvass.operators.crowded_assignment import settle_best_tier
 from canvass.operators.frames import union_all
-from canvass.operators.joins import join_back, lookup_join, salts_used
-from canvass.operators.linkage import as_partners, with_evidence
-from canvass.operators.ranking import number_rows
+from canvass.operators.joins import join_back, salts_used
+from canvass.operators.linkage import CROWD, as_partners, closest_first, sort_key, with_evidence
 from canvass.workspace import materialize
 
 TASK_ROWS = 200_000
 
+_PERSONS = ("left_person", "right_person")
+
 
 def greedy_match(
     left: DataFrame,
@@ -43,19 +39,24 @@ def greedy_match(
     """The accepted pairs among the rows that agree in ``name`` and ``area``.
 
     ``ids`` and ``keys`` give the row id and the natural key of each table; rows with one key
-    must have one name. A task holds at most about twice ``task_rows`` rows.
+    must have one name. A task holds on the order of ``task_rows`` rows.
     """
     records = _records(left, True, name, ids[0], keys[0]).union(
         _records(right, False, name, ids[1], keys[1])
     )
-    live, size = _with_candidates(records, name), F.col("size")
-    accepted = [
-        _only_pairs(live.where(size == 2), name),
-        _settle(_unabridged(live.where(size.between(3, task_rows))), name),
-        *_settle_large_names(live.where(size > max(task_rows, 2)).drop("size"), name, task_rows),
-    ]
-    pairs = union_all(accepted).select("left_id", "right_id", "age_diff", "title_match_flag")
-    return pairs.toDF(*ids, *pairs.columns[2:])
+    live, fits = _with_candidates(records, name), F.col("size") <= task_rows
+    fitting, accepted = [live.where(fits)], []
+    while not (crowded := live.where(~fits).drop("size")).isEmpty():
+        contenders = _first_of_each_profile(crowded)
+        accepted.append(settle_best_tier(contenders, name, task_rows))
+        matched = accepted[-1].select(F.explode(F.array(*_PERSONS)).alias("person"))
+        live = _with_candidates(contenders.join(matched, "person", "left_anti"), name)
+        fitting.append(live.where(fits))
+
+    rest, is_small = union_all(fitting), F.col("size") <= CROWD
+    accepted.append(_folded(rest.where(is_small), name))
+    accepted.append(rest.where(~is_small).groupBy(*name).applyInArrow(settle_name, PAIR))
+    return union_all(accepted).select(*PAIR.names).toDF(*ids, *PAIR.names[2:])
 
 
 def _records(
@@ -66,118 +67,39 @@ def _records(
     return table.select(*name, F.col(row_id).alias("row_id"), side, person, "area", "title", "age")
 
 
-def _with_candidates(records: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The records that have a candidate within their group, with the ``size`` of that group."""
-    block = [*group, "area"]
+def _with_candidates(records: DataFrame, name: Sequence[str]) -> DataFrame:
+    """The records that have a candidate, with the number of those in their name as ``size``."""
+    block = [*name, "area"]
     two_sided = (
         records.dropna(subset=block)
         .groupBy(*block)
         .agg(F.count("*").alias("rows"), F.count_if("is_left").alias("lefts"), salts_used("row_id"))
         .where(F.col("lefts").between(1, F.col("rows") - 1))
     )
-    size = F.sum("rows").over(Window.partitionBy(*group)).alias("size")
+    size = F.sum("rows").over(Window.partitionBy(*name)).alias("size")
     sized = two_sided.select(*block, "_salts", size)
     return materialize(join_back(records, sized, block, "row_id", "inner"))
 
 
-def _only_pairs(records: DataFrame, name: Sequence[str]) -> DataFrame:
-    def side(is_left: bool, row_id: str) -> DataFrame:
-        rows = records.where(F.col("is_left") == is_left)
-        return rows.select(*name, F.col("row_id").alias(row_id), "title", "age")
-
-    lefts, rights = side(True, "left_id"), as_partners(side(False, "right_id"))
-    return with_evidence(lefts.join(rights, list(name)))
-
-
-def _unabridged(records: DataFrame) -> DataFrame:
-    return records.withColumns({"areas": F.array("area"), "is_edge": F.lit(False)})
-
-
-def _settle(
-    records: DataFrame, group: Sequence[str], leavers: DataFrame | None = None
-) -> DataFrame:
-    """Run ``accept_in_order`` on each group."""
-    if leavers is None:
-        records = records.withColumn("leaves_at", F.lit(None).cast("array<long>"))
-    else:
-        records = records.join(leavers, ["person", "age"], "left")
-    # The keys are copied because age can be both a key and a field of the record.
-    keys = {f"_{column}": column for column in group}
-    keyed = records.select(*(F.col(old).alias(new) for new, old in keys.items()), *Record._fields)
-    grouped = keyed.repartition(*keys).sortWithinPartitions(*keys)
-    return scan_groups(grouped, len(keys), accept_in_order, PAIR).withColumnsRenamed(keys)
-
-
-def _settle_large_names(
-    records: DataFrame, name: Sequence[str], task_rows: int
-) -> Iterator[DataFrame]:
-    if records.isEmpty():
-        return
-    # Of a person's rows with one profile, only the first can ever be accepted.
+def _first_of_each_profile(records: DataFrame) -> DataFrame:
+    """Of a person's rows with one area, title and age, only the first can ever be accepted."""
     copies = records.groupBy(*(column for column in records.columns if column != "row_id"))
-    free = materialize(copies.agg(F.min("row_id").alias("row_id")))
-    for group in ([*name, "age"], name):
-        while not (contested := _with_candidates(free, group)).isEmpty():
-            shown = _instalment(contested, group, task_rows)
-            if "age" in group:
-                pairs = _settle_ages_apart(materialize(shown), name)
-            else:
-                pairs = materialize(_settle(shown, name).dropna(subset="persons"))
-            yield pairs
-            matched = pairs.select(F.explode("persons").alias("person"))
-            free = materialize(free.join(matched, "person", "left_anti"))
-
-
-def _instalment(records: DataFrame, group: Sequence[str], task_rows: int) -> DataFrame:
-    """Each profile's share of ``task_rows``, lowest ids first, and one edge row for the rest."""
-    if records.where(F.col("size") > task_rows).isEmpty():
-        return _unabridged(records)
-    traits = list(dict.fromkeys([*group, "is_left", "title", "age"]))
-    areas = F.sort_array(F.collect_list("area")).alias("areas")
-    rows = records.groupBy(*traits, "person", "row_id").agg(areas)
-    numbered = materialize(number_rows(rows, [*traits, "areas"], ["row_id"]))
-    sizes = numbered.groupBy(*group).agg(
-        F.count("*").alias("rows"), F.count_if(F.col("row_no") == 1).alias("profiles")
-    )
-    # The even share keeps rare profiles from running out early and ending the instalment.
-    portion = F.greatest(F.col("group_rows") / F.col("rows"), 1 / F.col("profiles"))
-    shown = F.ceil(portion * task_rows)
-    sized = lookup_join(numbered, materialize(sizes), group, "row_id")
-    return sized.where(F.col("row_no") <= shown + 1).withColumn("is_edge", F.col("row_no") > shown)
+    return materialize(copies.agg(F.min("row_id").alias("row_id")))
 
 
-def _turn() -> Column:
-    return F.array("age_diff", 1 - F.col("title_match_flag"), "left_id")
+def _folded(records: DataFrame, name: Sequence[str]) -> DataFrame:
+    """The accepted pairs of names that are small enough to list all their pairs."""
 
+    def side(is_left: bool, prefix: str) -> DataFrame:
+        rows = records.where(F.col("is_left") == is_left).drop("is_left", "size")
+        return rows.withColumnsRenamed({"row_id": f"{prefix}_id", "person": f"{prefix}_person"})
 
-def _settle_ages_apart(records: DataFrame, name: Sequence[str]) -> DataFrame:
-    """The pairs of equal age, with every age of a name in a task of its own.
+    def take_turn(won: Column, pair: Column) -> Column:
+        left, right = (F.array_contains(won[person], pair[person]) for person in _PERSONS)
+        return F.when(left | right, won).otherwise(F.array_append(won, pair))
 
-    Ages depend on one another only through persons whose rows state several. Each attempt tells
-    the tasks when the attempt before first matched such a person at another age. That corrects at
-    least the earliest wrong decision, so the attempts stop changing, and are then exact.
-    """
-    appearances, leavers = records.select("person", "age"), None
-    while True:
-        pairs = _before_first_stop(materialize(_settle(records, [*name, "age"], leavers)), name)
-        first_match = (
-            pairs.select(F.explode("persons").alias("person"), _turn().alias("turn"), "age")
-            .groupBy("person")
-            .agg(F.min("turn").alias("leaves_at"), F.min_by("age", "turn").alias("matched_age"))
-        )
-        elsewhere = appearances.join(first_match, "person").where("age != matched_age")
-        found = materialize(elsewhere.select("person", "age", "leaves_at").distinct())
-        either = found if leavers is None else found.union(leavers)
-        if either.groupBy(*found.columns).count().where("count = 1").isEmpty():
-            return pairs
-        leavers = found
-
-
-def _before_first_stop(attempt: DataFrame, name: Sequence[str]) -> DataFrame:
-    """The pairs that come before any task of their name had to stop at an edge row."""
-    stops = attempt.where(F.isnull("persons"))
-    if stops.isEmpty():
-        return attempt
-    first_stops = materialize(stops.groupBy(*name).agg(F.min(_turn()).alias("stop")))
-    bounded = lookup_join(attempt, first_stops, name, "left_id")
-    return bounded.where(F.isnull("stop") | (_turn() < F.col("stop"))).drop("stop")
+    pairs = side(True, "left").join(as_partners(side(False, "right")), [*name, "area"])
+    turn = F.struct(sort_key(closest_first()), *PAIR.names, *_PERSONS)
+    listed = with_evidence(pairs).groupBy(*name).agg(F.collect_list(turn).alias("pairs"))
+    nobody = F.slice("pairs", 1, 0)
+    return listed.select(F.inline(F.aggregate(F.sort_array("pairs"), nobody, take_turn)))

@@ -1,17 +1,11 @@
-"""Running a sequential step over the sorted groups of each partition."""
+"""Reading the sorted groups of a partition from a stream of Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-_BATCH_ROWS = 10_000
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -28,28 +22,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch[last_group:])
     if held:
         yield pa.Table.from_batches(held)
-
-
-def scan_groups(
-    df: DataFrame, key_count: int, step: Callable[[Iterator[tuple]], Iterable[tuple]], result: str
-) -> DataFrame:
-    """Feed ``step`` each run of rows that agree in their first ``key_count`` columns.
-
-    ``step`` gets the other columns and yields rows of the DDL schema ``result``; the keys are put
-    back in front. Unlike ``applyInPandas``, this streams a group instead of loading it, and has no
-    fixed cost per group.
-    """
-    schema = StructType([*df.schema.fields[:key_count], *StructType.fromDDL(result)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        results = (
-            key + tuple(found)
-            for key, group in groupby(rows, lambda row: row[:key_count])
-            for found in step(row[key_count:] for row in group)
-        )
-        while chunk := list(islice(results, _BATCH_ROWS)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
-
-    return df.mapInArrow(scan, schema)

@@ -171,16 +171,16 @@ def shortlist(
     ]
     small = (rows.where(F.isnull("_crowded")).drop("_crowded") for rows in marked)
     large = (rows.where("_crowded").drop("_crowded", "_block") for rows in marked)
-    return joined(*small).unionByName(_search_by_age(*large, block, left_id, right_id, carry))
+    return joined(*small).unionByName(search_by_age(*large, block, left_id, right_id, carry))
 
 
-def _search_by_age(
+def search_by_age(
     left: DataFrame,
     right: DataFrame,
     block: Sequence[str],
     left_id: str,
     right_id: str,
-    carry: Sequence[str],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each left row with its preferred candidate, for blocks of any size.
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canvass import preset
-from canvass.operators import linkage
+from canvass.operators import crowded_assignment, linkage
 from canvass.operators.assignment import greedy_match
 from canvass.operators.clustering import connected_components
 from canvass.operators.fuzzy import one_edit_join
@@ -88,15 +88,7 @@ def tangled_people(seed):
     ]
 
 
-@pytest.mark.parametrize(
-    "left, right, task_rows",
-    [
-        pytest.param(people(3, 220), people(4, 200), 1000, id="one task per name"),
-        pytest.param(people(5, 220), people(6, 200), 150, id="split by age"),
-        pytest.param(tangled_people(1), tangled_people(2), 16, id="in instalments"),
-    ],
-)
-def test_greedy_match_equals_accepting_pairs_in_order(table, left, right, task_rows):
+def assert_matched_in_order(table, left, right, task_rows):
     taken, expected = set(), []
     for a, b, gap, flag in ranked_pairs(left, right):
         persons = {("left", a.name, a.key), ("right", b.name, b.key)}
@@ -108,6 +100,57 @@ def test_greedy_match_equals_accepting_pairs_in_order(table, left, right, task_r
     assert_same_rows(greedy_match(*sides, ["name"], IDS, keys, task_rows), expected)
 
 
+def far_apart(seed, ages, areas):
+    """Three names, whose best tiers have a gap on both sides, a gap on one side, and no ages."""
+    rng = random.Random(seed)
+    return [
+        Person(row_id, name, area, None, age, key)
+        for row_id, name in zip(rng.sample(range(-99, 99), 120), [*ages] * 40)
+        for age, key in [(rng.choice(ages[name]), rng.randrange(200))]
+        for area in rng.choice(areas)
+    ]
+
+
+@pytest.mark.parametrize(
+    "left, right, task_rows",
+    [
+        pytest.param(people(3, 220), people(4, 200), 1000, id="whole names"),
+        pytest.param(tangled_people(1), tangled_people(2), 24, id="persons in several windows"),
+        pytest.param(
+            far_apart(1, {"a": [30, 34], "b": [-(2**31)], "c": [None]}, "AAB"),
+            far_apart(2, {"a": [28, 32, 36], "b": [50], "c": [None, 9]}, ["AB", "A", "B"]),
+            24,
+            id="later tiers",
+        ),
+    ],
+)
+def test_greedy_match_equals_accepting_pairs_in_order(table, left, right, task_rows):
+    assert_matched_in_order(table, left, right, task_rows)
+
+
+@pytest.mark.parametrize("rows, is_tangled, most", [(60, 0, 1), (600, 0, 1), (600, 1, 7)])
+def test_ten_times_the_rows_of_a_name_need_few_more_attempts(
+    table, monkeypatch, rows, is_tangled, most
+):
+    """A town in two areas; when tangled, with repeated persons and namesakes from a second town."""
+    rng, attempts, attempt = random.Random(5), [], crowded_assignment._attempt
+    monkeypatch.setattr(
+        crowded_assignment, "_attempt", lambda *state: attempts.append(1) or attempt(*state)
+    )
+
+    def rarely(exception, rule):
+        return exception if is_tangled and rng.random() < 0.05 else rule
+
+    def namesake(row_id, areas):
+        key = rarely(rng.randrange(rows), row_id)
+        return [Person(row_id, "hot", area, "Dr.", 30, key) for area in areas]
+
+    left = [row for n in range(rows) for row in namesake(n, rng.choice("AB"))]
+    right = [row for n in range(rows) for row in namesake(n, rarely("A", "AB"))]
+    assert_matched_in_order(table, left, right, task_rows=120)
+    assert 1 <= len(attempts) <= most
+
+
 def test_candidate_join_spreads_a_large_block_and_makes_each_pair_once(table):
     left, right = people(7, 200), people(8, 200)
     sides = as_table(table, left, "left"), linkage.as_partners(as_table(table, right, "right"))
