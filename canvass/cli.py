@@ -75,8 +75,8 @@ def _grid(args: Namespace) -> Grid:
 def train(spark: SparkSession, args: Namespace) -> int:
     """Tune, evaluate, explain and save a response model."""
     files, features = _files(spark, args), preset.FEATURES.without(args.withhold)
-    metrics = training.train_response_model(files, args.output, features, _grid(args), args.max_bins)
-    metrics.show(vertical=True)
+    settings = features, _grid(args), args.max_bins
+    training.train_response_model(files, args.output, *settings).show(vertical=True)
     return 0
 
 

@@ -15,6 +15,8 @@ from canvass.operators.ranking import RANGE, SortedRanges
 # A task merges the surviving pools of this many neighbouring tasks of the level below.
 FAN_IN = 32
 
+_POOLED_BY = {"row_count": np.add, "responders": np.add, "last_range": np.maximum}
+
 
 def pool_starts(rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
     """Where the pools of the isotonic fit begin, for points given by ascending score.
@@ -85,7 +87,7 @@ def _merged(pools: DataFrame, by: Sequence[str], span: int) -> DataFrame:
         group = group.sort_by("score")
         starts = pool_starts(group["row_count"].to_numpy(), group["responders"].to_numpy())
         merged = dict(zip(group.column_names, group.take(starts).columns))
-        for name, how in (("row_count", np.add), ("responders", np.add), ("last_range", np.maximum)):
+        for name, how in _POOLED_BY.items():
             merged[name] = how.reduceat(group[name].to_numpy(), starts)
         return pa.table(merged)
 

@@ -83,8 +83,9 @@ def with_level_slots(
     addresses = (_address(F.lit(name), F.lit(INDICATOR), F.col(name)) for name in categorical)
     listed = F.posexplode_outer(F.array(*addresses).cast("array<string>"))
     levels = df.select(row_id, listed.alias("position", "address"))
-    found = lookup_join(levels, _addressed(layout, "slot"), ["address"], row_id).fillna({"slot": -1})
-    in_order = F.sort_array(F.collect_list(F.struct("position", "slot")))["slot"]
+    found = lookup_join(levels, _addressed(layout, "slot"), ["address"], row_id)
+    slot = F.coalesce("slot", F.lit(-1)).alias("slot")
+    in_order = F.sort_array(F.collect_list(F.struct("position", slot)))["slot"]
     slots = found.groupBy(row_id).agg(F.slice(in_order, 1, len(categorical)).alias("level_slots"))
     return df.join(slots, row_id)
 

@@ -77,7 +77,7 @@ def ingest_records(spark: SparkSession, inbox: str, output: str, strict: bool =
 
     A delivery is the text in ``<inbox>/feed=<name>/file_id=<id>``: one file, or parts in name
     order. Its first line is its header, and only line feeds end lines. Good records are written to
-    ``<output>/<feed>`` with all their columns, and the others to ``quarantine`` with their raw text.
+    ``<output>/<feed>`` with all their columns, and the others to ``quarantine`` as raw text.
     With ``strict``, a record with too many fields raises ValueError before anything is written.
     """
     scan = spark.read.schema("value string, feed string, file_id long").text(inbox, lineSep="\n")

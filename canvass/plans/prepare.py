@@ -77,7 +77,8 @@ def with_name_parts(mortgage: DataFrame, lenient: bool = False) -> DataFrame:
     """Add ``name_title``, ``first_name``, ``middle_name`` and ``last_name``."""
     if lenient:
         parsed = parse_irregular_names(mortgage, "full_name", *mortgage.columns)
-        return parsed.select(*mortgage.columns, "name_title", "first_name", "middle_name", "last_name")
+        parts = ("name_title", "first_name", "middle_name", "last_name")
+        return parsed.select(*mortgage.columns, *parts)
     return compute_once(mortgage, name=split_name(F.col("full_name"))).select(
         *mortgage.columns,
         F.col("name.title").alias("name_title"),

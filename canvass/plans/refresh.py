@@ -41,7 +41,8 @@ def refresh_target_list(
     returns. Repeating or resuming a refresh gives the same tables.
     """
     spark = files.mortgage.sparkSession
-    scores, digests = stored_scores(spark, output), KeyedTable(spark, f"{output}/names", [NAME_HASH])
+    scores = stored_scores(spark, output)
+    digests = KeyedTable(spark, f"{output}/names", [NAME_HASH])
     if not digests.tags():
         earlier = replace(
             files,

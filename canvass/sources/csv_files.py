@@ -89,7 +89,8 @@ def _records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     scan = spark.read.text(path, lineSep="\n" if multi_line else None)
     named = scan.withColumn("file", F.col("_metadata.file_path"))
     if not multi_line:
-        return named.select("file", F.col("value").alias("raw_line"), place_in_files().alias("place"))
+        place = place_in_files().alias("place")
+        return named.select("file", F.col("value").alias("raw_line"), place)
     records = assemble_records(number_lines(named, ["file"]), ["file"], crlf=True)
     return records.select("file", "raw_line", F.struct("file", "line_no").alias("place"))
 

@@ -156,7 +156,8 @@ def test_a_few_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path
     rows = spark.range(50_000).selectExpr("id", "hash(id) AS n", "int(id % 4) AS part")
     stored.apply("all", rows)
     for number in range(5):
-        stored.apply(f"n{number}", rows.where(f"id = {number}").selectExpr("*", f"true AS {DELETED}"))
+        removal = rows.where(f"id = {number}").selectExpr("*", f"true AS {DELETED}")
+        stored.apply(f"n{number}", removal)
     assert len(list(tmp_path.glob("*/_SNAPSHOT"))) == 1 and list(tmp_path.glob("*/_MERGED"))
     assert_same_rows(stored.read().where("id < 20"), rows.where("id BETWEEN 5 AND 19"))
 
