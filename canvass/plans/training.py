@@ -155,15 +155,15 @@ def report_on_model(data: TrainingSet, model: ResponseModel, output: str) -> Dat
         "predictions": data.predictions(model),
         "contributions": explain.shap_values(model, data.test, ROW_ID),
     }
-    predictions, contributions = storage.write_tables(by_row, output).values()
-    test, layout = sample(predictions, TEST), model.layout(spark)
-    importances = explain.feature_importance(model.nodes(spark), layout)
+    predictions = storage.write_tables(by_row, output)["predictions"]
+    test = sample(predictions, TEST)
+    importances = explain.feature_importance(model.nodes(spark), model.layout(spark))
     tables = {
         "roc_curve": evaluation.roc_curve(test, LABEL, SCORE),
         "confusion_matrix": evaluation.confusion_matrix(test, LABEL, PREDICTION),
         "importances": explain.top_features(importances, k=None),
         "top_features": explain.top_features(importances),
-        "contribution_summary": explain.shap_summary(contributions, layout),
+        "contribution_summary": explain.shap_summary(model, data.test),
     }
     storage.write_tables(tables, output)
     # Written last, so that its presence shows the report to be complete.
