@@ -95,8 +95,8 @@ def _leaf_reached(nodes: list[Node], node_no: int, matrix: Matrix) -> np.ndarray
 
 
 def unpack(rows: pa.Array) -> np.ndarray:
-    """A column of equally long arrays as a two-dimensional array, entries by rows."""
-    values = rows.flatten().to_numpy()
+    """A column of equally long arrays as a two-dimensional array, entries by rows; null is NaN."""
+    values = rows.flatten().to_numpy(zero_copy_only=False)
     return np.ascontiguousarray(values.reshape(len(rows), len(values) // max(len(rows), 1)).T)
 
 
