@@ -40,11 +40,11 @@ def deliveries(source, folder, name, parts=3):
 
 
 def crash(run, monkeypatch, after_commit):
-    """Run a stream that dies at its first commit to a stored table, just before or just after."""
+    """Run a stream that dies at the first commit of a batch, just before or just after."""
     create_marker = files.create_marker
 
     def die(spark, path):
-        is_commit = path.endswith("_COMMITTED")
+        is_commit = path.endswith("_COMMITTED") and "/standing/" not in path
         if after_commit or not is_commit:
             create_marker(spark, path)
         if is_commit:
