@@ -28,7 +28,7 @@ class Trees(NamedTuple):
     def fit(cls, rows: np.ndarray, labels: np.ndarray) -> Trees:
         """Newton boosting of the logistic loss on binned features."""
         cuts = np.array([_cuts(values) for values in rows.T])
-        bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(cuts, rows.T)])
+        bins = np.column_stack(list(map(np.searchsorted, cuts, rows.T)))
         prior = (labels.sum() + 0.5) / (len(labels) + 1)
         base = float(np.log(prior / (1 - prior)))
         margins, trees = np.full(len(rows), base), []
@@ -97,12 +97,13 @@ def _cuts(values: np.ndarray) -> np.ndarray:
 def _grow(bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, ...]:
     """One tree's features, last left bins and leaf values, and the leaf of each row."""
     row_count, width = bins.shape
+    slopes = np.repeat([gradient, hessian], width, axis=1)
     node = np.zeros(row_count, np.intp)
     features, split_bins = [], []
     for level in range(DEPTH):
         cells = ((node[:, None] * width + np.arange(width)) * _BINS + bins).ravel()
         shape = (2**level, width, _BINS)
-        sums = [np.bincount(cells, np.repeat(v, width), np.prod(shape)) for v in (gradient, hessian)]
+        sums = [np.bincount(cells, slope, np.prod(shape)) for slope in slopes]
         left = np.reshape(sums, (2, *shape)).cumsum(axis=3)
         whole = left[..., -1:]
         gain = _worth(left) + _worth(whole - left) - _worth(whole)

@@ -89,7 +89,7 @@ class LineIndex:
         return self._recounted(self.references.unionByName(added), materialize(touched))
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
-        """Forget all rows with one of these ``doc_id`` values, null included; others are ignored."""
+        """Forget all rows with these ``doc_id`` values, null included. Unknown ids are ignored."""
         gone = doc_ids.select(F.col("doc_id").alias("gone")).distinct()
         gone = broadcast_if_small(materialize(gone))
         is_gone = F.col("row_key.doc_id").eqNullSafe(F.col("gone"))
@@ -171,8 +171,8 @@ class LineIndex:
         live = touched.where(F.col("documents") > 0).drop("before")
         counts = materialize(self.counts.join(keys, "digest", "left_anti").unionByName(live))
 
-        crossing = touched.where(_is_shared("before") != _is_shared())
-        changes = _located(crossing, self.shards).select("shard", "hash", _is_shared().alias("adds"))
+        crossing = _located(touched.where(_is_shared("before") != _is_shared()), self.shards)
+        changes = crossing.select("shard", "hash", _is_shared().alias("adds"))
         shards = changes.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         updated = materialize(shards.applyInArrow(_update_filter, _FILTERS))
         overflowed = broadcast_if_small(updated.where(F.col("slots").isNull()).select("shard"))

@@ -48,7 +48,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``length``, joined ``token_ids``, and its ``doc_ids`` and ``offsets``."""
+    """One row per sequence: ``length``, joined ``token_ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

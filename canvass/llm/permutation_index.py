@@ -140,7 +140,8 @@ class PermutationIndex:
             return _ranked(literal_rows(queries.sparkSession, [], _NEIGHBOURS), self.settings.k)
         shelves = _Shelves(np.append(0, self.file_sizes.cumsum()), self.settings.shelf_rows)
         route = partial(_route, pivots=self.pivots, shelves=shelves, files=reach.files)
-        visits = queries.mapInArrow(route, queries.withColumn("shelf", F.lit(0).cast("long")).schema)
+        with_shelf = queries.withColumn("shelf", F.lit(0).cast("long")).schema
+        visits = queries.mapInArrow(route, with_shelf)
         postings = shelves.place(_posted(self.entries, self.settings))
         # A fixed count stops Spark from merging shelves, which are small but costly to search.
         tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -289,7 +290,7 @@ def _reranked(
 def _brute_force(
     batches: Iterator[pa.RecordBatch], *, queries: pa.RecordBatch, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """The nearest entries of every batch for a few queries; one more allows for the query itself."""
+    """Each batch's nearest entries for a few queries; one more allows for the query itself."""
     for batch in filter(len, batches):
         distances = squared_distances(matrix(queries["vector"]), matrix(batch["vector"]))
         nearest = np.argpartition(distances, min(k, len(batch) - 1), axis=1)[:, : k + 1]

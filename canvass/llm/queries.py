@@ -98,7 +98,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to an earlier one, and a digest of what it keeps."""
     cleaned = deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,13 +103,14 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     signatures = map_texts(minhashes, F.col("text"), "array<long>")
     earliest = F.min("doc_id").over(Window.partitionBy("label", "minhash"))
-    copies = (
+    copies = materialize(
         sample.select("doc_id", "label", signatures.alias("signature"))
         .select("doc_id", "label", F.explode_outer("signature").alias("minhash"))
         .withColumn("earliest", earliest)
         .where(F.col("doc_id") != F.col("earliest"))
+        .select("doc_id")
     )
-    originals = sample.join(F.broadcast(materialize(copies.select("doc_id"))), "doc_id", "left_anti")
+    originals = sample.join(F.broadcast(copies), "doc_id", "left_anti")
     return originals.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(FOLDS)))
 
 

@@ -12,6 +12,9 @@ import numpy as np
 import xxhash
 from tokenizers import Tokenizer
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+
 
 def words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
@@ -55,11 +58,11 @@ def mix_targets(sizes: Mapping[str | None, int], max_repeats: int = 3) -> dict[s
     return targets
 
 
-def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def pieces(rows: Sequence[tuple], capacity: int, name: str = "word_bpe_49k.json") -> Iterator[tuple]:
+def pieces(rows: Sequence[tuple], capacity: int, name: str = WORD_TOKENIZER) -> Iterator[tuple]:
     """Id, piece number, start, length and checksum for rows of id and text."""
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     for doc_id, text in rows:
@@ -82,9 +85,8 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> int:
 
 def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     matches = {
-        "assign": [m for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 12],
+        "assign": [m for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12],
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }

@@ -48,10 +48,10 @@ def test_a_second_surge_is_kept_but_not_the_trough_between():
     assert LineBlocks().main_text(page) == f"{LONG}\n{OTHER}"
 
 
-_PARTS = "< > </ <! <![ <!-- --> <p> </p> <div> </div> <nav> <article> <h1> <li> <a> & &# ' x".split()
+_PARTS = "< > </ <! <![ <!-- --> <p> </p> <div> </div> <nav> <article> <h1> <li> <a> & &# ' x"
 
 
-@given(st.lists(st.sampled_from([*_PARTS, " ", "\n", LONG])).map("".join))
+@given(st.lists(st.sampled_from([*_PARTS.split(), " ", "\n", LONG])).map("".join))
 def test_any_markup_gives_trimmed_blocks(page):
     text = LineBlocks().main_text(page)
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

@@ -16,7 +16,7 @@ from tests.llm.conftest import ODD_ROWS
 
 PIECES = "doc_id long, piece int, length long"
 # Made-up text on which encoding word by word could go wrong.
-TRICKY = "It's 's\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}e ΟΔΟΣ 12,5 \xa0 <|endoftext|>x"
+TRICKY = "It's 's\u0301 \u0301e ΟΔΟΣ 12,5 \xa0 <|endoftext|>x"
 
 
 @pytest.mark.parametrize(

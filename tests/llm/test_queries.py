@@ -47,7 +47,8 @@ def test_query_matches_sql(spark, medium_dir, docs, query, statement):
 
 
 def test_main_texts_are_the_marked_articles(result, medium_dir):
-    found = result(queries.page_main_texts, "page_id bigint, url string, text string, n_chars bigint")
+    columns = "page_id bigint, url string, text string, n_chars bigint"
+    found = result(queries.page_main_texts, columns)
     pages = pd.read_parquet(f"{medium_dir}/pages.parquet").sort_values("page_id")
     for page, text in zip(pages.html, found.text, strict=True):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.S)[1])
@@ -57,7 +58,8 @@ def test_main_texts_are_the_marked_articles(result, medium_dir):
 
 
 def test_nearest_embeddings_reach_the_recall(result, medium_dir):
-    found = result(queries.nearest_embeddings, "query_id bigint, rank int, vec_id bigint, score double")
+    columns = "query_id bigint, rank int, vec_id bigint, score double"
+    found = result(queries.nearest_embeddings, columns)
     stored = pd.read_parquet(f"{medium_dir}/embeddings.parquet")
     vectors = dict(zip(stored.vec_id, stored.embedding))
     truth = {(q, row[2]) for q in vectors if q % 100 == 0 for row in naive.neighbours(vectors, q)}
@@ -110,12 +112,13 @@ def test_secret_findings(result, docs):
         assert set(spans) <= set(row.spans.split(","))
 
 
-def test_toxicity_is_accurate_on_labels_that_it_never_saw(spark, result, medium_dir, docs, tmp_path):
+def test_toxicity_is_accurate_on_unseen_labels(spark, result, medium_dir, docs, tmp_path):
     columns = "doc_id bigint, held_out boolean, score double, predicted int"
     found = result(queries.toxicity_scores, columns)
     labels = pd.read_parquet(f"{medium_dir}/labels.parquet")
     held = found[found.held_out].merge(labels)
-    assert (held.predicted == held.toxic).mean() > 0.9 and held.predicted[held.toxic == 1].mean() > 0.6
+    assert (held.predicted == held.toxic).mean() > 0.9
+    assert held.predicted[held.toxic == 1].mean() > 0.6
 
     unseen = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)
     labels.assign(toxic=labels.toxic ^ unseen).to_parquet(tmp_path / "labels.parquet")

@@ -72,7 +72,8 @@ def test_near_copies_do_not_taint_the_words_that_they_share(model):
 
 def test_the_end_of_a_very_long_text_counts(model, corpus, documents):
     clean = " ".join(text for n, text in corpus if n % 8)
-    scores = dict(rows_of(model.score(documents([(0, clean), (1, f"{clean} GROKKA grokmo!")]))[["doc_id", "score"]]))
+    scored = model.score(documents([(0, clean), (1, f"{clean} GROKKA grokmo!")]))
+    scores = dict(rows_of(scored.select("doc_id", "score")))
     assert scores[0] < 0.5 < scores[1]
 
 
