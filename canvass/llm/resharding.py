@@ -30,6 +30,9 @@ from canvass.operators.sizing import broadcast_if_small
 from canvass.sources import files, storage
 from canvass.workspace import materialize
 
+# Files are rewritten in waves of this many, whose blocks are few enough to broadcast.
+FILES_PER_WAVE = 20_000
+
 # Spark spells one local file as file:/a or file:///a, depending on how it was listed.
 _EMPTY_AUTHORITY = r"(?<=:)//(?=/)"
 
@@ -122,9 +125,10 @@ class ShardSet:
         untouched = set(self.files).difference(affected)
         listed = [file for file in self.files if file in untouched]
         with storage.publishing(self.spark, output) as folder:
-            if affected:
-                moving = [block for file in affected for block in blocks[file]]
-                listed += self._rewrite(affected, moving, f"{folder}/data")
+            for first in range(0, len(affected), FILES_PER_WAVE):
+                wave = affected[first : first + FILES_PER_WAVE]
+                moving = [block for file in wave for block in blocks[file]]
+                listed += self._rewrite(wave, moving, f"{folder}/data-{first // FILES_PER_WAVE}")
             listed.sort(key=lambda file: file.shard)
             records = [(position, *file) for position, file in enumerate(listed)]
             columns = "position int, shard int, uri string, rows long, size long"

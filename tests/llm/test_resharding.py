@@ -51,7 +51,10 @@ def assert_gapless(shards):
     assert places == [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
 
 
-def test_growing_and_shrinking_rewrite_only_what_they_must(spark, tmp_path, many_ranges):
+def test_growing_and_shrinking_rewrite_only_what_they_must(
+    spark, tmp_path, many_ranges, monkeypatch
+):
+    monkeypatch.setattr("canvass.llm.resharding.FILES_PER_WAVE", 3)
     docs = spark.range(900, numPartitions=3).selectExpr(
         "id AS doc_id", "repeat('é', int(id % 20) * if(id < 300, 1, 4)) AS text"
     )
