@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,8 @@ from canvass.operators.calibration import pool_starts
 TREES, DEPTH, LEARNING_RATE = 60, 3, 0.15
 
 _BINS = 64
+# Each level of a tree sees a random few features, so that no single one carries the whole model.
+_FEATURES_PER_LEVEL = 6
 _LEAF_PENALTY, _LEAST_CHILD_HESSIAN = 1.0, 0.5
 # The share of the raw probability in a score. It orders the rows that calibration would tie.
 _RAW_SHARE = 1e-3
@@ -25,16 +28,19 @@ class Trees(NamedTuple):
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray) -> Trees:
-        """Newton boosting of the logistic loss on binned features."""
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, rising: Sequence[int] = ()) -> Trees:
+        """Newton boosting of the logistic loss on binned features.
+
+        A split on one of the ``rising`` features must give its greater values the higher score.
+        """
         cuts = np.array([_cuts(values) for values in rows.T])
         bins = np.column_stack(list(map(np.searchsorted, cuts, rows.T)))
         prior = (labels.sum() + 0.5) / (len(labels) + 1)
         base = float(np.log(prior / (1 - prior)))
-        margins, trees = np.full(len(rows), base), []
+        margins, trees, random = np.full(len(rows), base), [], np.random.default_rng(0)
         for _ in range(TREES):
             chance = _sigmoid(margins)
-            *tree, leaf_of_row = _grow(bins, chance - labels, chance * (1 - chance))
+            *tree, leaf_of_row = _grow(bins, chance - labels, chance * (1 - chance), rising, random)
             margins += tree[-1][leaf_of_row]
             trees.append(tree)
         features, split_bins, leaves = map(np.array, zip(*trees))
@@ -58,15 +64,17 @@ class CalibratedTrees(NamedTuple):
     rates: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> CalibratedTrees:
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, rising: Sequence[int] = ()
+    ) -> CalibratedTrees:
         """The curve is fitted to what each fold scores under trees that have not seen it."""
-        trees = Trees.fit(rows, labels)
+        trees = Trees.fit(rows, labels, rising)
         if not len(rows):
             return cls(trees, np.zeros(1), np.zeros(1))
         unseen = np.empty(len(rows))
         for fold in np.unique(folds):
             held = folds == fold
-            unseen[held] = Trees.fit(rows[~held], labels[~held]).margins(rows[held])
+            unseen[held] = Trees.fit(rows[~held], labels[~held], rising).margins(rows[held])
 
         points, point_of, counts = np.unique(unseen, return_inverse=True, return_counts=True)
         positives = np.bincount(point_of[labels == 1], minlength=len(points))
@@ -94,7 +102,13 @@ def _cuts(values: np.ndarray) -> np.ndarray:
     return np.append(middles, np.full(_BINS - len(middles), np.inf))
 
 
-def _grow(bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, ...]:
+def _grow(
+    bins: np.ndarray,
+    gradient: np.ndarray,
+    hessian: np.ndarray,
+    rising: Sequence[int],
+    random: np.random.Generator,
+) -> tuple[np.ndarray, ...]:
     """One tree's features, last left bins and leaf values, and the leaf of each row."""
     row_count, width = bins.shape
     slopes = np.repeat([gradient, hessian], width, axis=1)
@@ -105,19 +119,30 @@ def _grow(bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> tuple[
         shape = (2**level, width, _BINS)
         sums = [np.bincount(cells, slope, np.prod(shape)) for slope in slopes]
         left = np.reshape(sums, (2, *shape)).cumsum(axis=3)
-        whole = left[..., -1:]
-        gain = _worth(left) + _worth(whole - left) - _worth(whole)
-        gain[np.minimum(left[1], (whole - left)[1]) < _LEAST_CHILD_HESSIAN] = -1
+        gain = _gains(left, np.isin(np.arange(width), rising))
+        gain[:, random.permutation(width)[_FEATURES_PER_LEVEL:]] = -1
         # The last bin sends every row left, which stands for not splitting.
         gain[..., -1] = 0
         feature, split_bin = np.divmod(gain.reshape(2**level, -1).argmax(axis=1), _BINS)
         node = 2 * node + (bins[np.arange(row_count), feature[node]] > split_bin[node])
         features.append(feature)
         split_bins.append(split_bin)
-    pull, curvature = (np.bincount(node, values, 2**DEPTH) for values in (gradient, hessian))
-    leaves = -LEARNING_RATE * pull / (curvature + _LEAF_PENALTY)
-    return np.concatenate(features), np.concatenate(split_bins), leaves, node
+    sums = np.array([np.bincount(node, values, 2**DEPTH) for values in (gradient, hessian)])
+    return np.concatenate(features), np.concatenate(split_bins), LEARNING_RATE * _step(sums), node
+
+
+def _gains(left: np.ndarray, must_rise: np.ndarray) -> np.ndarray:
+    """Nodes by features by bins: the gain of splitting after that bin, or -1 if it is barred."""
+    whole = left[..., -1:]
+    right = whole - left
+    too_light = np.minimum(left[1], right[1]) < _LEAST_CHILD_HESSIAN
+    falls = must_rise[:, None] & (_step(left) > _step(right))
+    return np.where(too_light | falls, -1, _worth(left) + _worth(right) - _worth(whole))
+
+
+def _step(sums: np.ndarray) -> np.ndarray:
+    return -sums[0] / (sums[1] + _LEAF_PENALTY)
 
 
 def _worth(sums: np.ndarray) -> np.ndarray:
-    return sums[0] ** 2 / (sums[1] + _LEAF_PENALTY)
+    return -sums[0] * _step(sums)

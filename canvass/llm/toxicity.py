@@ -1,7 +1,7 @@
 """Toxicity scoring by gradient-boosted trees over dense text features, with isotonic calibration.
 
 The lexicon behind the features is learnt from the labels, so it covers any language: a word or
-stem weighs as much as its documents are surely toxic. A training row gets its features from a
+stem weighs as much as its mentions are surely toxic. A training row gets its features from a
 lexicon that its own fold did not shape, or the trees would trust chance terms that name that row.
 
 Fitting sees a bounded sample of the labelled documents. Scoring is one scan without a shuffle.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from canvass.llm.calibrated_trees import CalibratedTrees
 from canvass.llm.texts import map_texts, reduce_runs, shingle_hashes, sliced, whole_text
-from canvass.llm.toxicity_features import TIERS, Lexicon, Tokens, dense_features
+from canvass.llm.toxicity_features import TIERS, Lexicon, Tokens, dense_features, signs_of_toxicity
 from canvass.models.forest import as_lists
 from canvass.workspace import materialize
 
@@ -31,6 +31,8 @@ FOLDS = 5
 TRAINING_ROWS, CANDIDATE_TERMS = 30_000, 300_000
 
 _LEAST_TOXIC_DOCUMENTS = 3
+# Abuse repeats itself and chance words do not, so a document counts for up to this many mentions.
+_MOST_MENTIONS = 4
 # Weights are the lower end of a Wilson interval that is this many standard errors wide.
 _CONFIDENCE = 2.0
 # Odd multipliers, each of which turns a shingle hash into another MinHash function.
@@ -55,10 +57,11 @@ class ToxicityModel:
         """
         sample = _without_copies(materialize(_labelled_sample(docs, labels, training_rows)))
         terms = _candidate_terms(sample)
-        counts = _document_counts(sample, terms)
+        counts = _term_counts(sample, terms)
         totals = counts.sum(axis=0)
         rows = _cross_fitted(sample, [_lexicon(terms, totals - held) for held in counts])
-        return cls(_lexicon(terms, totals), CalibratedTrees.fit(*rows))
+        trees = CalibratedTrees.fit(*rows, rising=np.flatnonzero(signs_of_toxicity()))
+        return cls(_lexicon(terms, totals), trees)
 
     def probability(self) -> Column:
         """The calibrated chance that a row's ``text`` is toxic."""
@@ -79,7 +82,7 @@ class ToxicityModel:
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """One ``text`` and ``label`` for each of at most ``size`` ids, drawn by their hash."""
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
+    known = labels.where(F.col("toxic").cast("double").isin(0, 1)).groupBy("doc_id")
     drawn = (
         known.agg(F.max("toxic").cast("int").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -114,13 +117,13 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return originals.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(FOLDS)))
 
 
-def _holders(tokens: Tokens, term_nos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and term, given each spelling's term number or -1."""
-    of_word = term_nos[tokens.spelling_nos]
+def _mentions(tokens: Tokens, term_nos: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of text and term, and how often it occurs, given each spelling's term or null."""
+    of_word = term_nos.fill_null(-1).to_numpy()[tokens.spelling_nos]
     known = of_word >= 0
-    pairs = np.sort(tokens.text_nos[known].astype(np.int64) << 32 | of_word[known])
-    distinct = pairs[np.diff(pairs, prepend=-1) != 0]
-    return distinct >> 32, distinct & 0xFFFF_FFFF
+    pairs = tokens.text_nos[known].astype(np.int64) << 32 | of_word[known]
+    distinct, times = np.unique(pairs, return_counts=True)
+    return distinct >> 32, distinct & 0xFFFF_FFFF, times
 
 
 def _candidate_terms(sample: DataFrame) -> pa.Array:
@@ -130,7 +133,7 @@ def _candidate_terms(sample: DataFrame) -> pa.Array:
         for batch in sliced(batches):
             tokens = Tokens(batch["text"])
             for numbered in map(pc.dictionary_encode, tokens.terms()):
-                _, term_nos = _holders(tokens, numbered.indices.fill_null(-1).to_numpy())
+                _, term_nos, _ = _mentions(tokens, numbered.indices)
                 yield pa.record_batch({"term": numbered.dictionary, "n": np.bincount(term_nos)})
 
     toxic = sample.where(F.col("label") == 1).mapInArrow(count, "term string, n long")
@@ -139,9 +142,9 @@ def _candidate_terms(sample: DataFrame) -> pa.Array:
     return common.limit(CANDIDATE_TERMS).toArrow()["term"].combine_chunks()
 
 
-def _document_counts(sample: DataFrame, terms: pa.Array) -> np.ndarray:
-    """Folds by labels by terms: how many documents hold the term."""
-    shape = (FOLDS, 2, len(terms))
+def _term_counts(sample: DataFrame, terms: pa.Array) -> np.ndarray:
+    """Per fold, three counts of each term: clean mentions, toxic mentions and toxic documents."""
+    shape = (FOLDS, 3, len(terms))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
@@ -149,8 +152,9 @@ def _document_counts(sample: DataFrame, terms: pa.Array) -> np.ndarray:
             tokens = Tokens(batch["text"])
             folds, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
             for spelt in tokens.terms():
-                texts, nos = _holders(tokens, pc.index_in(spelt, terms).fill_null(-1).to_numpy())
-                np.add.at(counts, (folds[texts], labels[texts], nos), 1)
+                texts, nos, times = _mentions(tokens, pc.index_in(spelt, terms))
+                np.add.at(counts, (folds[texts], labels[texts], nos), times.clip(0, _MOST_MENTIONS))
+                np.add.at(counts, (folds[texts], -1, nos), labels[texts])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
@@ -161,11 +165,11 @@ def _document_counts(sample: DataFrame, terms: pa.Array) -> np.ndarray:
 
 
 def _lexicon(terms: pa.Array, counts: np.ndarray) -> Lexicon:
-    clean, toxic = counts
-    holders, z = np.maximum(clean + toxic, 1), _CONFIDENCE
-    spread = z * np.sqrt(clean * toxic / holders + z**2 / 4)
-    weights = (toxic + z**2 / 2 - spread) / (holders + z**2)
-    listed = (weights >= TIERS[0]) & (toxic >= _LEAST_TOXIC_DOCUMENTS)
+    clean, toxic, toxic_documents = counts
+    mentions, z = np.maximum(clean + toxic, 1), _CONFIDENCE
+    spread = z * np.sqrt(clean * toxic / mentions + z**2 / 4)
+    weights = (toxic + z**2 / 2 - spread) / (mentions + z**2)
+    listed = (weights >= TIERS[0]) & (toxic_documents >= _LEAST_TOXIC_DOCUMENTS)
     return Lexicon(terms.filter(listed), weights[listed])
 
 
@@ -174,7 +178,7 @@ def _cross_fitted(sample: DataFrame, lexicons: list[Lexicon]) -> tuple[np.ndarra
     describe = partial(_describe, lexicons=lexicons)
     columns = "doc_id long, label int, fold int, features array<double>"
     rows = sample.mapInArrow(describe, columns).toArrow().sort_by("doc_id")
-    width = dense_features(pa.array([""]), lexicons[0]).shape[1]
+    width = len(signs_of_toxicity())
     features = pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), width)
     return features, rows["label"].to_numpy(), rows["fold"].to_numpy()
 

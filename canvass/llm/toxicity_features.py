@@ -77,6 +77,12 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     return np.column_stack(list(named_features(texts, lexicon).values())).astype(np.float64)
 
 
+def signs_of_toxicity() -> list[bool]:
+    """For each dense feature, whether more of it can only speak against a text."""
+    names = named_features(pa.array([""]), Lexicon(pa.array([], pa.string()), np.empty(0)))
+    return [name != "words" for name in names]
+
+
 def named_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """Lexicon counts and densities, and rates of address, capitals, punctuation and disguise."""
     tokens = Tokens(texts)

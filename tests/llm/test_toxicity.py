@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.llm.calibrated_trees import CalibratedTrees
+from canvass.llm.calibrated_trees import CalibratedTrees, Trees
 from canvass.llm.toxicity import ToxicityModel
 from canvass.llm.toxicity_features import Lexicon, named_features
 from tests.comparison import rows_of
@@ -37,6 +37,13 @@ def test_trees_learn_an_interaction_and_are_calibrated():
     assert (np.diff(model.rates) >= 0).all()
 
 
+def test_a_rising_feature_never_lowers_the_score():
+    values = np.linspace(0, 1, 500)[:, None]
+    labels = (np.abs(values[:, 0] - 0.6) < 0.3).astype(int)
+    assert (np.diff(Trees.fit(values, labels).margins(values)) < -1).any()
+    assert np.diff(Trees.fit(values, labels, rising=[0]).margins(values)).min() > -1e-9
+
+
 def invented_text(rng, toxic):
     syllables = "ka mo ri te su na lo pe".split()
     words = ["".join(rng.choices(syllables, k=3)) for _ in range(rng.randint(20, 120))]
