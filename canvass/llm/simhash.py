@@ -1,8 +1,11 @@
 """Near-duplicate detection by SimHash fingerprints and Golay-code fuzzy hashing.
 
 Documents with one fingerprint are merged first. Distinct fingerprints then meet under their Golay
-keys, which miss no close pair, and are verified bit by bit. A crowded key is cut into tiles of
-bounded size, and a task reports a spanning forest of what it has verified instead of every pair.
+keys, which miss no close pair, and are verified bit by bit. A task reports a spanning forest of
+what it has verified instead of every pair.
+
+A crowded key is replaced by finer keys that miss no close pair either. So a bucket never holds
+much more than ``BUCKET_ROWS``, and the work stays linear however large or alike the corpus is.
 """
 
 from __future__ import annotations
@@ -19,12 +22,14 @@ from canvass.llm.rows import attach, resample, row_key
 from canvass.llm.texts import map_texts, reduce_runs, shingle_hashes, whole_text
 from canvass.operators.batches import whole_groups
 from canvass.operators.clustering import connected_components
+from canvass.operators.frames import union_all
 from canvass.operators.joins import lookup_join
 from canvass.workspace import materialize
 
 SEED = 42
-# A tile holds two strips of about this many fingerprints.
-STRIP_ROWS = 1024
+BUCKET_ROWS = 2048
+
+_BITS = 1 << np.arange(64)
 
 
 def fingerprint(texts: Column, shingle_words: int = 4) -> Column:
@@ -87,7 +92,7 @@ def _with_winners(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     )
 
 
-def spanning_links(rows: DataFrame, max_distance: int, strip_rows: int = STRIP_ROWS) -> DataFrame:
+def spanning_links(rows: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Pairs of ``fingerprint`` values that connect just what all close pairs would connect."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys find distances of 0 to {MAX_DISTANCE}, not {max_distance}.")
@@ -100,41 +105,70 @@ def spanning_links(rows: DataFrame, max_distance: int, strip_rows: int = STRIP_R
             yield pa.record_batch({"key": keys, "fingerprint": fingerprints[positions]})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in whole_groups(batches, "tile"):
-            tiles, fingerprints = chunk["tile"].to_numpy(), chunk["fingerprint"].to_numpy()
-            yield _spanning_forest(tiles, fingerprints, max_distance)
-
-    distinct = materialize(rows.select("fingerprint").distinct())
-    postings = distinct.mapInArrow(post, "key int, fingerprint long")
-    tiled = _tiled(postings, strip_rows).repartition("tile").sortWithinPartitions("tile")
-    return tiled.mapInArrow(verify, "fingerprint long, root long")
-
-
-def _tiled(postings: DataFrame, strip_rows: int) -> DataFrame:
-    """One ``tile`` per key, or for a crowded key one per pair of its strips."""
-    crowded = materialize(
-        postings.groupBy("key")
-        .agg(F.ceil(F.count("*") / strip_rows).alias("strips"))
-        .where(F.col("strips") > 2)
-    )
-    own, other = F.pmod(F.xxhash64("fingerprint"), "strips"), F.col("other")
-    others = F.array_remove(F.sequence(F.lit(0), F.col("strips") - 1), own)
-    tile = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
+        for chunk in whole_groups(batches, "key"):
+            keys, fingerprints = chunk["key"].to_numpy(), chunk["fingerprint"].to_numpy()
+            yield _spanning_forest(keys, fingerprints, max_distance)
+
+    postings = _distinct_fingerprints(rows).mapInArrow(post, "key int, fingerprint long")
+    buckets = union_all(_bounded_buckets(postings, bucket_rows))
+    ordered = buckets.repartition("key").sortWithinPartitions("key")
+    return ordered.mapInArrow(verify, "fingerprint long, root long")
+
+
+def _distinct_fingerprints(rows: DataFrame) -> DataFrame:
+    # A fixed count stops Spark from merging these small partitions, as each row gets many keys.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows.select("fingerprint").distinct().repartition(tasks, "fingerprint"))
+
+
+def _bounded_buckets(postings: DataFrame, bucket_rows: int) -> Iterator[DataFrame]:
+    """The postings, with finer keys in place of those that too many fingerprints share."""
+    for finer_keys in (_stripe_keys, _midpoint_keys):
+        sizes = postings.groupBy("key").count()
+        crowded = materialize(sizes.where(F.col("count") > bucket_rows).select("key"))
+        if crowded.isEmpty():
+            break
+        yield lookup_join(postings, crowded, ["key"], "fingerprint", "left_anti")
+        postings = finer_keys(lookup_join(postings, crowded, ["key"], "fingerprint", "left_semi"))
+    yield postings
+
+
+def _stripe_keys(postings: DataFrame) -> DataFrame:
+    """Extend a key by each of five stripes of the bits; close fingerprints agree in one of them.
+
+    This thins out the keys that unrelated documents share in a corpus of billions.
+    """
+    stripes = MAX_DISTANCE + 1
+    masks = (int(_BITS[first::stripes].sum()) for first in range(stripes))
+    keys = (F.xxhash64("key", F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    return postings.select(F.explode(F.array(*keys)).alias("key"), "fingerprint")
+
+
+def _midpoint_keys(postings: DataFrame) -> DataFrame:
+    """Post a fingerprint under all 2,081 values within two bits, where it meets every close one.
+
+    No more than as many can share such a key, which bounds even a dense cloud of near copies.
+    """
+    flips = F.lit([0, *_BITS.tolist()])
+    first, second = F.col("first"), F.col("second")
+    midpoint = F.col("fingerprint").bitwiseXOR(first).bitwiseXOR(second)
     return (
-        lookup_join(postings, crowded, ["key"], "fingerprint")
-        .withColumn("other", F.explode_outer(others))
-        .select(tile.alias("tile"), "fingerprint")
+        _distinct_fingerprints(postings)
+        .withColumn("first", F.explode(flips))
+        .withColumn("second", F.explode(flips))
+        .where((first < second) | (first.bitwiseOR(second) == 0))
+        .select(midpoint.alias("key"), "fingerprint")
     )
 
 
 def _spanning_forest(
-    tiles: np.ndarray, fingerprints: np.ndarray, max_distance: int
+    keys: np.ndarray, fingerprints: np.ndarray, max_distance: int
 ) -> pa.RecordBatch:
-    """Compare rows 1, 2, 3, ... places apart within each tile; link each to the root of its set."""
+    """Compare rows 1, 2, 3, ... places apart within each key; link each to the root of its set."""
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
     roots = np.arange(len(nodes))
-    _, sizes = np.unique(tiles, return_counts=True)
-    rows = np.arange(len(tiles))
+    _, sizes = np.unique(keys, return_counts=True)
+    rows = np.arange(len(keys))
     following = np.repeat(np.cumsum(sizes), sizes) - rows - 1
     for apart in range(1, sizes.max()):
         rows = rows[following[rows] >= apart]

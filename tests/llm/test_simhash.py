@@ -39,8 +39,8 @@ def test_unrelated_fingerprints_seldom_share_a_key():
     assert (sizes * (sizes - 1)).sum() / count**2 < 1e-4
 
 
-@pytest.mark.parametrize("max_distance, strip_rows", [(4, 1024), (4, 4), (1, 4)])
-def test_links_connect_what_all_pairs_would(table, max_distance, strip_rows, setting, many_ranges):
+@pytest.mark.parametrize("max_distance, bucket_rows", [(4, 1024), (4, 60), (4, 4), (1, 4)])
+def test_links_connect_what_all_pairs_would(table, max_distance, bucket_rows, setting, many_ranges):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     random = np.random.default_rng(2)
     centres = random.integers(2**64, size=12, dtype=np.uint64).tolist()
@@ -50,7 +50,7 @@ def test_links_connect_what_all_pairs_would(table, max_distance, strip_rows, set
     }
     values = sorted(noisy, key=signed)
     rows = table("fingerprint long", [(signed(value),) for value in values])
-    found = connected_components(spanning_links(rows, max_distance, strip_rows))
+    found = connected_components(spanning_links(rows, max_distance, bucket_rows))
     firsts = enumerate(naive.components(values, max_distance))
     assert rows_of(found) == [(signed(values[n]), signed(values[f])) for n, f in firsts if n != f]
 
