@@ -9,31 +9,44 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from canvass.llm.html_lines import BLANK, Line, page_lines
+from canvass.llm.html_lines import Line, page_lines
 from canvass.llm.texts import map_texts, whole_text
 
 
+class _Region(NamedTuple):
+    """The line numbers of a surge, of its longest line and of its dive, and the text between."""
+
+    surge: int
+    peak: int
+    dive: int
+    chars: int
+
+
 @dataclass(frozen=True)
 class LineBlocks:
     """A block is ``window`` lines. It surges at ``surge_chars``, or at the peak of a shorter page.
 
     After a surge, the first blank line whose block is below ``dive_chars`` is the dive. Lines with
-    over ``link_share`` of their text in links count as menus.
+    over ``link_share`` of their text in links count as menus. A surge outside the container of the
+    largest one is kept only if it is nested as deeply and has ``sequel_share`` of its size.
     """
 
     window: int = 3
     surge_chars: int = 160
     dive_chars: int = 80
     link_share: float = 0.7
+    sequel_share: float = 0.25
 
     def main_text(self, html: str) -> str:
         lines = self._candidates(page_lines(html))
-        kept = [line for start, stop in self._regions(lines) for line in lines[start:stop]]
+        regions = self._article(lines, list(self._regions(lines)))
+        kept = (line for region in regions for line in lines[region.surge : region.dive])
         return "\n".join(line.text for line in kept if line.text)
 
     def _candidates(self, lines: Sequence[Line]) -> list[Line]:
@@ -41,13 +54,12 @@ class LineBlocks:
         prose = []
         for is_links, group in groupby(lines, lambda line: line.link_share > self.link_share):
             run = list(group)
-            if not is_links or len(run) == 1 and (run[0].scope or run[0].is_heading):
+            if not is_links or len(run) == 1 and (run[0].scope or run[0].heading):
                 prose += run
         scope = max((line.scope for line in prose), default=0)
-        return [line if line.scope == scope else BLANK for line in prose]
+        return [line if line.scope == scope else Line(line.depth) for line in prose]
 
-    def _regions(self, lines: Sequence[Line]) -> Iterator[tuple[int, int]]:
-        """The line numbers from each surge up to its dive."""
+    def _regions(self, lines: Sequence[Line]) -> Iterator[_Region]:
         lengths = [len(line.text) for line in lines]
         blocks = [sum(lengths[at : at + self.window]) for at in range(len(lines))]
         threshold = min(self.surge_chars, max(blocks, default=0)) or 1
@@ -60,7 +72,20 @@ class LineBlocks:
             dive = longest
             while dive < len(lines) and (lengths[dive] or blocks[dive] >= self.dive_chars):
                 dive += 1
-            yield surge, dive
+            between = lengths[surge:dive]
+            yield _Region(surge, surge + between.index(max(between)), dive, sum(between))
+
+    def _article(self, lines: Sequence[Line], regions: Sequence[_Region]) -> Iterator[_Region]:
+        """The regions but for notices and comments, which surge too if nothing names them."""
+        if not regions:
+            return
+        main = max(regions, key=lambda region: region.chars)
+        container = _container(lines, main.peak)
+        for region in regions:
+            is_level = lines[region.peak].depth == lines[main.peak].depth
+            is_sequel = is_level and region.chars >= self.sequel_share * main.chars
+            if is_sequel or region.peak in container:
+                yield region
 
 
 def _foot_of_surge(lines: Sequence[Line], peak: int, floor: int) -> int:
@@ -68,14 +93,26 @@ def _foot_of_surge(lines: Sequence[Line], peak: int, floor: int) -> int:
     start = peak
     while start > floor and lines[start - 1].text:
         start -= 1
-    if not lines[start].is_heading:
+    if not lines[start].heading:
         while start > floor and not lines[start - 1].text:
             start -= 1
-        while start > floor and lines[start - 1].is_heading:
+        while start > floor and lines[start - 1].heading:
             start -= 1
     return start
 
 
+def _container(lines: Sequence[Line], peak: int) -> range:
+    """The innermost container of a line and the headline above it, or else of any other text."""
+    depths = [line.depth for line in lines]
+    above = list(accumulate(reversed(depths[: peak + 1]), min))
+    shared = [*reversed(above[1:]), *accumulate(depths[peak:], min)]
+    headlines = [shared[at] for at in range(peak) if lines[at].heading == "h1"]
+    others = [depth for at, depth in enumerate(shared) if lines[at].text and at != peak]
+    least = max(headlines or others, default=0)
+    inside = [at for at, depth in enumerate(shared) if depth >= least]
+    return range(inside[0], inside[-1] + 1)
+
+
 def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> DataFrame:
     """Add ``text``, the article in each row's whole ``html``, replacing any column of that name.
 

@@ -38,25 +38,28 @@ _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 
 
 class Line(NamedTuple):
-    """One block of text. ``scope`` is 2 within an article, 1 within main, and 0 elsewhere."""
+    """One block of text, within ``depth`` containers.
 
+    ``scope`` is 2 within an article, 1 within main, and 0 elsewhere. ``heading`` is the tag of the
+    heading that it stands in, if any.
+    """
+
+    depth: int
     text: str = ""
     link_share: float = 0.0
     scope: int = 0
-    is_heading: bool = False
-
-
-BLANK = Line()
+    heading: str = ""
 
 
 class _Fragment(NamedTuple):
-    """Text between two tags; None marks an edge of a container."""
+    """Text between two tags, or an ``edge``: 1 where a container opens and -1 where it closes."""
 
     line_no: int
-    text: str | None
+    text: str = ""
     in_link: bool = False
     scope: int = 0
-    is_heading: bool = False
+    heading: str = ""
+    edge: int = 0
 
 
 @dataclass(slots=True)
@@ -74,15 +77,16 @@ def page_lines(html: str) -> list[Line]:
     stripper = _Stripper()
     stripper.feed(html)
     stripper.close()
-    lines = []
+    lines, depth = [], 0
     for _, group in groupby(stripper.content(), lambda fragment: fragment.line_no):
         fragments = list(group)
         first = fragments[0]
-        if first.text is None:
-            lines.append(BLANK)
+        if first.edge:
+            lines.append(Line(min(depth, depth + first.edge)))
+            depth += first.edge
         elif text := " ".join("".join(part.text for part in fragments).split()):
             linked = sum(len(part.text.strip()) for part in fragments if part.in_link)
-            lines.append(Line(text, linked / len(text), first.scope, first.is_heading))
+            lines.append(Line(depth, text, linked / len(text), first.scope, first.heading))
     return lines
 
 
@@ -93,7 +97,8 @@ class _Stripper(HTMLParser):
         self._open: list[_Element] = []
         self._depth: Counter[str] = Counter()
         self._furniture: list[_Element] = []
-        self._line_no = self._open_headings = 0
+        self._headings = [""]
+        self._line_no = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -102,14 +107,15 @@ class _Stripper(HTMLParser):
                 self._close_innermost()
             if self._open and not self._open[-1].holds_blocks:
                 self._open[-1].holds_blocks = True
-                self._mark_edge(self._open[-1])
+                self._mark_edge(self._open[-1], 1)
         self._line_no += tag in _BLOCKS or tag == "br"
         if tag not in _VOID:
             element = _Element(tag, self._is_furniture(tag, attrs), len(self._fragments))
             element.holds_headline = tag in ("h1", "main")
             self._open.append(element)
             self._depth[tag] += 1
-            self._open_headings += tag in _HEADINGS
+            if tag in _HEADINGS:
+                self._headings.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         self._close_up_to(tag)
@@ -117,7 +123,7 @@ class _Stripper(HTMLParser):
     def handle_data(self, data: str) -> None:
         scope = 2 if self._depth["article"] else min(self._depth["main"], 1)
         self._fragments.append(
-            _Fragment(self._line_no, data, self._depth["a"] > 0, scope, self._open_headings > 0)
+            _Fragment(self._line_no, data, self._depth["a"] > 0, scope, self._headings[-1])
         )
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -134,7 +140,7 @@ class _Stripper(HTMLParser):
             self._close_innermost()
         text_before = [0]
         for fragment in self._fragments:
-            text_before.append(text_before[-1] + len(fragment.text or ""))
+            text_before.append(text_before[-1] + len(fragment.text))
         sizes = [text_before[part.stop] - text_before[part.start] for part in self._furniture]
         unseen = sum(size for part, size in zip(self._furniture, sizes) if part.tag in _NEVER_TEXT)
         half = (text_before[-1] - unseen) / 2
@@ -170,20 +176,21 @@ class _Stripper(HTMLParser):
     def _close_innermost(self) -> None:
         element = self._open.pop()
         self._depth[element.tag] -= 1
-        self._open_headings -= element.tag in _HEADINGS
+        if element.tag in _HEADINGS:
+            self._headings.pop()
         self._line_no += element.tag in _BLOCKS
         if element.holds_blocks:
-            self._mark_edge(element)
+            self._mark_edge(element, -1)
         element.stop = len(self._fragments)
         if element.is_furniture:
             self._furniture.append(element)
         if element.holds_headline and self._open:
             self._open[-1].holds_headline = True
 
-    def _mark_edge(self, element: _Element) -> None:
+    def _mark_edge(self, element: _Element, edge: int) -> None:
         """An article is one body of text, so the containers within it leave no blank lines."""
         if element.tag == "article" or element.tag in _CONTAINERS and not self._depth["article"]:
-            self._fragments.append(_Fragment(self._line_no + 1, None))
+            self._fragments.append(_Fragment(self._line_no + 1, edge=edge))
             self._line_no += 2
 
 

@@ -13,6 +13,8 @@ BODY = f"<h1>Flood</h1><p>{LONG}</p><p>No.</p><p>{OTHER}</p><p>End.</p>"
 ARTICLE = f"Flood\n{LONG}\nNo.\n{OTHER}\nEnd."
 LINKS = "<ul>" + "<li><a href='/'>A link to another section of this site</a></li>" * 9 + "</ul>"
 CHATTER = "<p>" + "A reader goes on at length about something else. " * 30 + "</p>"
+NOTICE = "<p>" + "This site stores cookies on your device. " * 5 + "</p>"
+COMMENTS = "<h3>Replies</h3>" + f"<div><p>A reader</p>{NOTICE}</div>" * 4
 
 PAGES = {
     "semantic": f"<title>T</title><header><h1>Site</h1></header><nav>{LINKS}</nav>"
@@ -21,6 +23,8 @@ PAGES = {
     f"<div class='post with-sidebar'>{BODY}</div><div class='user-comments'>{CHATTER}</div>",
     "nameless divs": f"<div>Site name</div><div>{LINKS}</div><div>Buy now!</div><div>{BODY}</div>"
     f"<div>{LINKS}</div><div><p>Copyright 2020</p></div>",
+    "nameless prose": f"<div>{NOTICE}</div><div><div>{BODY}</div><div>{COMMENTS}</div></div>"
+    f"<div>{NOTICE}</div>",
     "layout table": f"<table><tr><td>{LINKS}<td>{BODY}<td><p>Buy now!</table>",
     "furniture within": f"<article><header><h1>Flood</h1></header><div><p>{LONG}</p></div>"
     f"<div class='ad'>{CHATTER}</div><p>No.<form>{CHATTER}</form><p class='promo'>Buy!<p>{OTHER}"
@@ -48,6 +52,13 @@ def test_a_second_surge_is_kept_but_not_the_trough_between():
     assert LineBlocks().main_text(page) == f"{LONG}\n{OTHER}"
 
 
+@pytest.mark.parametrize("headline", ["", "<h1>Flood</h1>"])
+def test_a_small_surge_within_the_container_of_the_article_is_kept(headline):
+    parts = f"<div><p>{LONG * 9}</div><div>{LINKS}</div><div><div><p>{OTHER}</div></div>"
+    text = LineBlocks().main_text(f"<div>{headline}{parts}</div><div>{COMMENTS}</div>")
+    assert text.removeprefix("Flood\n") == f"{LONG * 9}\n{OTHER}"
+
+
 _PARTS = "< > </ <! <![ <!-- --> <p> </p> <div> </div> <nav> <article> <h1> <li> <a> & &# ' x"
 
 
