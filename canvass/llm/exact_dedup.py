@@ -1,9 +1,9 @@
 """Exact deduplication by skew-safe combining.
 
-Copies are merged in three stages: within each batch of a task, within each salted part of a
-digest, and across the salts. Every stage groups by the digest and the whole text, so a digest
-collision cannot merge different texts. A text that fills a third of the corpus leaves one row per
-batch after the first stage, and one per salt after the second.
+Copies are merged in three stages: within each task, within each salted part of a digest, and
+across the salts. Every stage groups by the digest and the whole text, so a digest collision cannot
+merge different texts. A text that fills a third of the corpus leaves one row per task after the
+first stage, and one per salt after the second.
 
 A first pass over digests alone finds those that repeat. Other texts never reach the later stages.
 """
@@ -12,16 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.rows import repeat_rows, resample, row_key
-from canvass.llm.texts import sliced, whole_text
-from canvass.operators.joins import SALTS
+from canvass.llm.rows import attach, repeat_rows, resample, row_key
+from canvass.llm.texts import SLICE_BYTES, sliced, whole_text
 from canvass.operators.sizing import broadcast_if_small
 from canvass.workspace import materialize
 
+# The last stage gets at most this many copies of a text, however long it is.
+SALTS = 128
+
 # Runs of ASCII white space, but for single spaces, which would only be replaced by themselves.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
@@ -61,46 +65,38 @@ def _salt(doc_id: str) -> Column:
 
 def _grouped_keys(docs: DataFrame, digest: Digest) -> DataFrame:
     """Per row key: its group, how many rows are ``present``, and whether it ``wins``."""
-    text = F.col("text")
-    rows = docs.select(F.col("doc_id").cast("long"), _normalised().alias("text")).select(
-        "doc_id", "text", row_key(text), digest(text).alias("digest"), _salt("doc_id")
+    text, doc_id = F.col("text"), F.col("row_key.doc_id")
+    rows = docs.select("doc_id", _normalised().alias("text")).select(
+        row_key(text), digest(text).alias("digest"), "text"
     )
-    members = materialize(rows.select("row_key", "digest", "salt"))
-    groups = materialize(_combine(rows, members))
+    members = materialize(rows.drop("text"))
+    groups = _combine(rows, members)
+    by_digest = materialize(groups.drop("text"))
 
     # Rows find their group by digest. Only after a collision are their texts needed again.
-    if groups.where(F.col("witness").isNotNull()).isEmpty():
-        rows = members.withColumn("text", F.lit(None).cast("string"))
-    belongs = [
-        F.col("digest") == F.col("group_digest"),
-        F.col("salt") == F.col("group_salt"),
-        F.col("witness").isNull() | (F.col("witness") == text),
-    ]
-    doc_id = F.col("row_key.doc_id")
-    labelled = rows.join(broadcast_if_small(groups), belongs, "left").select(
+    if by_digest.groupBy("digest").count().where(F.col("count") > 1).isEmpty():
+        labelled = attach(members, by_digest, "digest")
+    else:
+        labelled = attach(rows, materialize(groups.drop("digest")), "text")
+    keys = labelled.groupBy(
         "row_key",
         "digest",
         F.coalesce("keep_id", doc_id).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
-    keys = labelled.groupBy(labelled.columns).agg(F.count("*").alias("present"))
+    ).agg(F.count("*").alias("present"))
     return keys.withColumn("wins", doc_id.eqNullSafe(F.col("keep_id")))
 
 
 def _combine(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The groups of all repeated digests, once per salt in use.
-
-    ``witness`` is the group's text if another group has the same digest, and null otherwise.
-    """
+    """``digest``, ``text``, ``keep_id`` and ``group_size`` of the texts whose digest repeats."""
     repeated = materialize(
         members.groupBy("digest")
-        .agg(F.count("*").alias("rows"), F.collect_set("salt").alias("salts"))
+        .agg(F.count("*").alias("rows"), F.collect_set(_salt("row_key.doc_id")).alias("salts"))
         .where(F.col("rows") > 1)
         .select("digest", F.explode("salts").alias("salt"))
     )
-    candidates = rows.select(
-        "digest", "text", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
-    )
+    alone = [F.col("row_key.doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")]
+    candidates = rows.select("digest", "text", *alone)
     local_winners = candidates.mapInArrow(_merge_locally, candidates.schema)
     merged = [F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")]
     salt_winners = (
@@ -109,16 +105,23 @@ def _combine(rows: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy("digest", "salt", "text")
         .agg(*merged)
     )
-    winners = salt_winners.repartition("digest").groupBy("digest", "text").agg(*merged)
-    collides = F.count("*").over(Window.partitionBy("digest")) > 1
-    witnessed = winners.withColumn("witness", F.when(collides, F.col("text"))).drop("text")
-    return witnessed.join(repeated, "digest").withColumnsRenamed(
-        {"digest": "group_digest", "salt": "group_salt"}
-    )
+    return salt_winners.groupBy("digest", "text").agg(*merged)
 
 
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most repeated texts, as many as fill a slice, are held back to meet the next slice."""
+    held: list[pa.RecordBatch] = []
     for batch in sliced(batches):
-        groups = pa.table(batch).group_by(["digest", "text"], use_threads=False)
-        merged = groups.aggregate([("keep_id", "min"), ("group_size", "sum")])
-        yield from merged.rename_columns(batch.schema.names).to_batches()
+        merged = (
+            pa.Table.from_batches([*held, batch])
+            .group_by(["digest", "text"], use_threads=False)
+            .aggregate([("keep_id", "min"), ("group_size", "sum")])
+            .rename_columns(batch.schema.names)
+            .cast(batch.schema)
+            .sort_by([("group_size", "descending")])
+        )
+        fits = pc.binary_length(merged["text"]).to_numpy().cumsum() <= SLICE_BYTES
+        staying = np.count_nonzero(fits & (merged["group_size"].to_numpy() > 1))
+        held = merged[:staying].to_batches()
+        yield from merged[staying:].to_batches()
+    yield from held

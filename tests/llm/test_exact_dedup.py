@@ -25,7 +25,8 @@ def test_groups_are_exact_even_if_digests_collide(odd_docs, digest):
     assert_same_rows(exact_duplicates(odd_docs, digest).drop("digest"), expected_groups(odd_docs))
 
 
-def test_a_text_in_a_third_of_the_rows_without_broadcasts(spark, nothing_broadcast, many_ranges):
+def test_a_text_in_a_third_of_the_rows(spark, nothing_broadcast, many_ranges, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "250")
     text = "if(id % 3 = 0, 'hot' || repeat(' ', int(id % 5) + 1), 'cold ' || id % 4000) AS text"
     docs = spark.range(9000, numPartitions=5).selectExpr("id AS doc_id", text)
     assert_same_rows(exact_duplicates(docs).drop("digest"), expected_groups(docs))
