@@ -23,7 +23,7 @@ from canvass.operators.frames import union_all
 from canvass.operators.ranking import number_rows, running_totals
 from canvass.workspace import materialize
 
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 1024
 
 
 def cycling_weights(weights: Sequence[float]) -> Column:
