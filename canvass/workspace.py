@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import shutil
+import sys
 import tempfile
 import uuid
 
@@ -43,7 +44,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and forget how they were made."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return _without_wild_estimate(df.checkpoint())
+
+
+def _without_wild_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint keeps its plan's size estimate, which for a join is the product of both sides.
+
+    In a loop its number of digits doubles with every join, until planning takes longer than work.
+    """
+    spark, scan = stored.sparkSession, stored._jdf.queryExecution().analyzed()
+    if scan.stats().sizeInBytes() <= sys.maxsize:
+        return stored
+    bare = spark._jsparkSession.internalCreateDataFrame(scan.rdd(), scan.schema(), False)
+    return DataFrame(bare, spark)
 
 
 class LoopState:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from canvass import workspace
 from canvass.operators import linkage
+from canvass.operators.sizing import estimated_bytes
 from canvass.plans import prepare
 from canvass.queries import evaluation, features, inputs, linking
 
@@ -74,6 +75,13 @@ def test_a_loop_keeps_only_its_latest_checkpoint(spark):
     assert set(folder.iterdir()) <= others
 
 
+def test_size_estimates_do_not_compound_over_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(7):
+        rows = workspace.materialize(rows.join(rows, "id"))
+    assert estimated_bytes(rows) < 2**63 and rows.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
