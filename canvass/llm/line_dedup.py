@@ -35,7 +35,7 @@ MIN_LENGTH = 10
 # By default there is a filter for this many distinct keys, of which it holds the shared ones.
 KEYS_PER_SHARD = 250_000
 # A shard with more lines to probe than this, as under a very common line, is probed in lanes.
-PROBES_PER_LANE = 250_000
+PROBES_PER_LANE = 50_000
 
 _DIGEST_BYTES = 16
 _FILTERS = "shard int, slots binary"
