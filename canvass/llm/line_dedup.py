@@ -37,6 +37,7 @@ KEYS_PER_SHARD = 250_000
 # A shard with more lines to probe than this, as under a very common line, is probed in lanes.
 PROBES_PER_LANE = 50_000
 
+_MOST_SHARD_GROWTH = 4
 _DIGEST_BYTES = 16
 _FILTERS = "shard int, slots binary"
 _TABLES = ("references", "counts", "filters")
@@ -66,15 +67,17 @@ class LineIndex:
     def build(
         cls, docs: DataFrame, min_length: int = MIN_LENGTH, shards: int | None = None
     ) -> LineIndex:
-        """Index a first batch. Pass ``shards`` if the corpus will grow far beyond it."""
+        """Index a first batch, by default with as many ``shards`` as its keys need."""
         references = _references(docs, min_length)
         counts = materialize(_counted(references))
-        shards = shards or max(1, math.ceil(counts.count() / KEYS_PER_SHARD))
-        filters = materialize(_new_filters(_located(counts.where(_is_shared()), shards)))
-        return cls(references, counts, filters, shards, min_length)
+        shards = shards or _shards_needed(counts)
+        return cls(references, counts, _all_filters(counts, shards), shards, min_length)
 
     def insert(self, docs: DataFrame) -> LineIndex:
-        """Add documents. Adding one again changes no result; to replace one, delete it first."""
+        """Add documents. Adding one again changes no result; to replace one, delete it first.
+
+        Filters are updated in place, and dealt anew only once the keys have outgrown the shards.
+        """
         added = _references(docs, self.min_length)
         batch = materialize(_counted(added))
         known = self.counts.join(broadcast_if_small(batch.select("digest")), "digest", "left_semi")
@@ -86,7 +89,10 @@ class LineIndex:
             F.min("owner").alias("owner"),
             F.sum("before").alias("before"),
         )
-        return self._recounted(self.references.unionByName(added), materialize(touched))
+        grown = self._recounted(self.references.unionByName(added), materialize(touched))
+        if (shards := _shards_needed(grown.counts)) <= _MOST_SHARD_GROWTH * self.shards:
+            return grown
+        return replace(grown, filters=_all_filters(grown.counts, shards), shards=shards)
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """Forget all rows with these ``doc_id`` values, null included. Unknown ids are ignored."""
@@ -238,6 +244,14 @@ def _filter_row(shard: pa.Scalar, held: CuckooFilter | None) -> pa.Table:
     return pa.table({"shard": pa.array([shard], pa.int32()), "slots": slots})
 
 
+def _shards_needed(counts: DataFrame) -> int:
+    return max(1, math.ceil(counts.count() / KEYS_PER_SHARD))
+
+
+def _all_filters(counts: DataFrame, shards: int) -> DataFrame:
+    return materialize(_new_filters(_located(counts.where(_is_shared()), shards)))
+
+
 def _new_filters(keys: DataFrame) -> DataFrame:
     def fill(rows: pa.Table) -> pa.Table:
         return _filter_row(rows["shard"][0], CuckooFilter.holding(rows["hash"].to_numpy()))

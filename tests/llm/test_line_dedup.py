@@ -89,5 +89,12 @@ def test_inserts_and_deletes_give_what_a_fresh_index_would(spark, corpus, tmp_pa
     assert tags == index.counts.where("documents >= 2").count()
 
 
+def test_an_index_that_outgrows_its_shards_gets_more(corpus, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 50)
+    index = LineIndex.build(corpus.limit(0)).insert(corpus)
+    assert index.shards > 10
+    assert_deduplicated(index.deduplicate(corpus), corpus)
+
+
 def test_an_empty_table_stays_empty(documents):
     assert deduplicate_lines(documents([])).isEmpty()
