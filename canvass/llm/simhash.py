@@ -14,13 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.golay import MAX_DISTANCE, GolayHasher
 from canvass.llm.rows import attach, resample, row_key
 from canvass.llm.texts import map_texts, reduce_runs, shingle_hashes, whole_text
-from canvass.operators.batches import whole_groups
 from canvass.operators.clustering import connected_components
 from canvass.operators.frames import union_all
 from canvass.operators.joins import lookup_join
@@ -105,7 +105,7 @@ def spanning_links(rows: DataFrame, max_distance: int, bucket_rows: int = BUCKET
             yield pa.record_batch({"key": keys, "fingerprint": fingerprints[positions]})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in whole_groups(batches, "key"):
+        for chunk in _whole_buckets(batches):
             keys, fingerprints = chunk["key"].to_numpy(), chunk["fingerprint"].to_numpy()
             yield _spanning_forest(keys, fingerprints, max_distance)
 
@@ -161,6 +161,20 @@ def _midpoint_keys(postings: DataFrame) -> DataFrame:
     )
 
 
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no key is split. A table may hold many keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch["key"]
+        last_bucket = pc.index(keys, keys[-1]).as_py()
+        if last_bucket or (held and held[-1]["key"][-1] != keys[0]):
+            yield pa.Table.from_batches([*held, batch[:last_bucket]])
+            held = []
+        held.append(batch[last_bucket:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _spanning_forest(
     keys: np.ndarray, fingerprints: np.ndarray, max_distance: int
 ) -> pa.RecordBatch:
