@@ -11,6 +11,8 @@ import pandas as pd
 import pytest
 
 from canvass.llm import queries, sql
+from canvass.llm.__main__ import main
+from canvass.sources import storage
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import naive
 
@@ -125,3 +127,9 @@ def test_toxicity_is_accurate_on_unseen_labels(spark, result, medium_dir, docs,
     docs.to_parquet(tmp_path / "documents.parquet")
     flipped = queries.toxicity_scores(spark, str(tmp_path))
     assert_same_rows(flipped, found.itertuples(index=False))
+
+
+def test_the_command_line_stores_the_result_of_a_query(spark, small_dir, tmp_path):
+    main(["secret_findings", "--data", small_dir, "--output", str(tmp_path)])
+    stored = storage.read_table(spark, f"{tmp_path}/result")
+    assert_same_rows(stored, queries.secret_findings(spark, small_dir))
