@@ -7,12 +7,15 @@ describes, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.llm import recipe
 from canvass.llm.exact_dedup import drop_exact_duplicates
 from canvass.llm.mixing import apply_mix
 from canvass.llm.simhash import drop_near_duplicates
+from canvass.session import build_session
 from canvass.sources import storage
 from canvass.workspace import scratch_folder
 
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             storage.write_table(stage(spark, docs, sf_dir), path)
         docs = storage.read_table(spark, path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
