@@ -21,6 +21,8 @@ SEQUENCE_TOKENS, END_ID = 2048, 0
 # This tokenizer drops white space and merges only within words.
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, row_id: str = "doc_id") -> DataFrame:
     """A corpus table. One that is a single small file is spread over the cores."""
@@ -44,9 +46,16 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, cycling_weights(SOURCE_WEIGHTS), share=1.0, max_repeats=MAX_REPEATS)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids."""
+def packing_layout(
+    docs: DataFrame, with_tokens: bool = False, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document goes, with a checksum of its ids or ``with_tokens`` too.
+
+    The tokenizer leaves a worker little room, so a session without a batch size gets a small one.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID, by_word=True)
-    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pack_best_fit(summed, SEQUENCE_TOKENS)
+    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    return pack_best_fit(summed if with_tokens else summed.drop("token_ids"), SEQUENCE_TOKENS)

@@ -21,10 +21,17 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name)
 
 
+def release_memory() -> None:
+    """Workers are reused, and Arrow would keep the memory of the largest step that one ever ran."""
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        release_memory()
 
 
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

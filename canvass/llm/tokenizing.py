@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from canvass.llm.texts import positions_in_runs, reduce_runs, sliced, split_words, whole_text
+from canvass.llm.texts import (
+    positions_in_runs,
+    reduce_runs,
+    release_memory,
+    sliced,
+    split_words,
+    whole_text,
+)
 
 # A task forgets the words that it has encoded once it knows this many.
 CACHED_WORDS = 1_000_000
@@ -49,6 +56,8 @@ def token_pieces(
             ids, lengths = encoder.encode(batch["text"])
             ended = np.insert(ids, np.cumsum(lengths), end_id)
             yield _cut(batch["doc_id"], ended, lengths + 1, capacity)
+        del encoder
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(to_pieces, _PIECES)
 
@@ -81,14 +90,24 @@ class _WordEncoder(_TextEncoder):
         if len(self._words) > CACHED_WORDS:
             self._forget()
         words, counts = split_words(texts)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._lists = pa.concat_arrays([self._lists, self._encode_words(self._words[known:])])
-        lists = pc.take(self._lists, numbered.indices[known:])
+        numbered = words.cast(pa.string()).dictionary_encode()
+        places = self._learnt(numbered.dictionary)
+        lists = self._lists.take(places[numbered.indices.to_numpy()])
         lengths = reduce_runs(np.add, lists.value_lengths().to_numpy(), counts)
         return lists.flatten().to_numpy(), lengths
 
+    def _learnt(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place in the cache, after adding those that it lacks."""
+        # Seeking the cache in the words, not the words in the cache, needs a far smaller table.
+        word_nos = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1, np.int32)
+        places[word_nos.drop_null().to_numpy()] = np.flatnonzero(word_nos.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._lists = pa.concat_arrays([self._lists, self._encode_words(new)])
+        return places
+
     def _forget(self) -> None:
         self._words, self._lists = pa.array([], pa.string()), _id_lists([])
 

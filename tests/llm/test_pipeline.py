@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from canvass.llm import recipe
 from canvass.sources import storage
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import naive
@@ -48,6 +49,8 @@ def test_every_stage_takes_effect_and_a_finished_run_is_not_redone(
     assert words_by_source(mixed) == pytest.approx(targets, rel=0.1)
     assert mixed.doc_id.isin(unlike.doc_id).all() and mixed.doc_id.value_counts().max() <= 3
     assert_packed(layout, stages[-1])
+    with_tokens = recipe.packing_layout(stages[-1], with_tokens=True)
+    assert_same_rows(with_tokens.where("crc32(token_ids) = ids_crc32").drop("token_ids"), layout)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
     assert_same_rows(corpus_pipeline.run(spark, medium_dir, str(tmp_path)), layout)
