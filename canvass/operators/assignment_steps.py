@@ -160,12 +160,13 @@ def correct_starts(plan: pa.Table) -> pa.Table:
         for pool in _pools(sorted(of_window, key=lambda part: part["profile"])):
             shift = sum(reached[part["profile"]] - part["start"] for part in pool)
             use = sum(part["passed"] for part in pool)
-            for part in pool:
-                share = shift * part["passed"] // use if use else shift
-                shift, use = shift - share, use - part["passed"]
-                start, end = reached[part["profile"]], part["start"] + part["passed"] + share
+            # The busiest queue comes last, and takes whatever part of the shift the others cannot.
+            for part in sorted(pool, key=lambda part: part["passed"]):
+                start, old_end = reached[part["profile"]], part["start"] + part["passed"]
+                share = round(shift * part["passed"] / use) if use else shift
+                end = reached[part["profile"]] = min(max(start, old_end + share), part["size"])
+                shift, use = shift - (end - old_end), use - part["passed"]
                 part.update(start=start, has_moved=start != part["start"])
-                reached[part["profile"]] = min(max(start, end), part["size"])
     return pa.Table.from_pylist(slices, plan.schema)
 
 

@@ -7,7 +7,7 @@ and all windows choose at once, each from the slices of the queues at which it i
 
 Among persons with a single row and a single queue the first prediction is exact, and rows pair off
 by rank. Otherwise each attempt corrects the predictions and tells the next one when a person was
-matched in another window. That settles at least the earliest wrong window, and in practice most.
+matched in another window. That settles at least the earliest wrong window, and usually many more.
 Once an attempt changes nothing, its pairs are those of choosing strictly in turn.
 """
 
@@ -84,7 +84,7 @@ def _ranked_members(tiered: DataFrame, name: Sequence[str]) -> DataFrame:
 
 
 def _predicted(members: DataFrame) -> DataFrame:
-    """A slice per window and queue, supposing that a lane draws on its queues by their size."""
+    """A slice per window and queue, supposing that a lane draws by its part of each queue."""
     laned = members.withColumns({"lane": F.explode("lanes"), "weight": 1 / F.size("lanes")})
     demand = (
         laned.where("is_left")
@@ -92,7 +92,8 @@ def _predicted(members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.sum("weight").alias("weight"))
     )
     size = F.col("group_rows")
-    share = size / F.sum(size).over(Window.partitionBy("circle", "lane"))
+    part = size * F.col("weight")
+    share = part / F.sum(part).over(Window.partitionBy("circle", "lane"))
     supply = laned.where(~F.col("is_left") & (F.col("row_no") == 1)).select(
         "circle", "lane", "profile", size.alias("size"), share.alias("share")
     )
