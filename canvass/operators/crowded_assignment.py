@@ -7,7 +7,7 @@ and all windows choose at once, each from the slices of the queues at which it i
 
 Among persons with a single row and a single queue the first prediction is exact, and rows pair off
 by rank. Otherwise each attempt corrects the predictions and tells the next one when a person was
-matched in another window. That settles at least the earliest wrong window, and usually many more.
+matched in another window. That settles at least the earliest wrong window, at worst no more.
 Once an attempt changes nothing, its pairs are those of choosing strictly in turn.
 """
 
