@@ -14,6 +14,9 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from canvass.functions.recoding import nan_as_null
 from canvass.operators.frames import feature_rows, levels_long, union_all
 from canvass.operators.joins import lookup_join
 from canvass.operators.ranking import number_rows
-from canvass.operators.sizing import collect_bounded
+from canvass.operators.sizing import collect_bounded, fits_broadcast
 from canvass.operators.statistics import level_order
 
 NUMERIC, INDICATOR = "numeric", "indicator"
@@ -78,8 +81,12 @@ def with_level_slots(
 ) -> DataFrame:
     """Add ``level_slots``: per feature the slot of the row's level, or -1 if the layout lacks it.
 
-    This is a join too, so the levels need not fit in memory.
+    A layout that is small enough to broadcast is looked up within each row. A larger one is joined
+    cell by cell, so the levels need not fit in memory.
     """
+    indicators = layout.where(F.col("kind") == INDICATOR).select("feature", "level_text", "slot")
+    if categorical and fits_broadcast(indicators):
+        return df.withColumn("level_slots", _slots_of(categorical, indicators.toArrow()))
     addresses = (_address(F.lit(name), F.lit(INDICATOR), F.col(name)) for name in categorical)
     listed = F.posexplode_outer(F.array(*addresses).cast("array<string>"))
     levels = df.select(row_id, listed.alias("position", "address"))
@@ -90,6 +97,22 @@ def with_level_slots(
     return df.join(slots, row_id)
 
 
+def _slots_of(categorical: Sequence[str], indicators: pa.Table) -> Column:
+    """Arrow finds a level by its hash, where Spark would search a map from the start."""
+    known = [indicators.filter(pc.equal(indicators["feature"], name)) for name in categorical]
+
+    @F.arrow_udf("array<int>")
+    def find_slots(*features: pa.Array) -> pa.Array:
+        slots = [
+            own["slot"].take(pc.index_in(levels, own["level_text"])).fill_null(-1).to_numpy()
+            for levels, own in zip(features, known)
+        ]
+        offsets = np.arange(len(features[0]) + 1, dtype=np.int32) * len(slots)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(slots).ravel())
+
+    return find_slots(*(F.col(name).cast("string") for name in categorical))
+
+
 def _address(feature: Column, kind: Column, level: Column) -> Column:
     # Feature names hold no colon, and a null level leaves no trailing one.
     return F.concat_ws(":", kind, feature, level.cast("string")).alias("address")

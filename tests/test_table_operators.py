@@ -214,3 +214,20 @@ def test_distinct_key_estimates_are_close(spark, medium_dir):
     assert estimates == [
         (*row[:3], pytest.approx(row[3], rel=0.03, abs=2)) for row in rows_of(exact)
     ]
+
+
+def test_a_small_layout_gives_level_slots_without_a_shuffle(table, capsys, monkeypatch):
+    schema = "id int, s string, n int, unused string"
+    layout = encoding.fit_one_hot(table(schema, [(1, "", 7, "a"), (2, None, 8, "a")]), ["s", "n"])
+    rows = table(schema, [(1, "", 8, "a"), (2, None, None, None), (3, "new", 7, "a")])
+
+    def coded():
+        return encoding.with_level_slots(rows, layout, ["s", "n", "unused"], "id")
+
+    expected = {1: [0, 3, -1], 2: [1, -1, -1], 3: [-1, 2, -1]}
+    looked_up = coded()
+    looked_up.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+    for found in (looked_up, coded()):
+        assert dict(found.select("id", "level_slots").collect()) == expected
