@@ -227,11 +227,25 @@ def apply_one_hot(df: DataFrame, encoder: Encoder, keep: Sequence[str] = ()) ->
     """
     names = [re.sub("[.`]", "", slot.column_name) for slot in encoder.slots]
     uses = Counter(map(str.lower, names))
-    columns = (
-        _slot_value(slot).alias(name if uses[name.lower()] == 1 else f"{name}_{slot.slot}")
+    inputs, values = {}, {}
+    # Text is compared once per feature, which leaves each of its many columns a test of a number.
+    for entry, slots in enumerate(encoder.by_input()):
+        name, value = f"_input_{entry}", F.col(slots[0].feature)
+        if slots[0].kind == NUMERIC:
+            inputs[name] = value.cast("double")
+            values |= {slot: name for slot in slots}
+        else:
+            levels = [level for level in level_codes(slots) if level is not None]
+            found = F.array_position(F.lit(levels).cast("array<string>"), value.cast("string"))
+            inputs[name] = F.coalesce(found, F.lit(-1))
+            places = {None: -1} | {level: place for place, level in enumerate(levels, start=1)}
+            values |= {slot: f"double({name} = {places[slot.level_text]})" for slot in slots}
+    unique = (
+        name if uses[name.lower()] == 1 else f"{name}_{slot.slot}"
         for slot, name in zip(encoder.slots, names)
     )
-    return df.select(*keep, *columns)
+    columns = (F.expr(values[slot]) for slot in encoder.slots)
+    return df.withColumns(inputs).select(*keep, *columns).toDF(*keep, *unique)
 
 
 def assemble_features(df: DataFrame, encoder: Encoder, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canvass import workspace
-from canvass.operators import linkage
+from canvass.operators import encoding, linkage
 from canvass.operators.sizing import estimated_bytes
 from canvass.plans import prepare
 from canvass.queries import evaluation, features, inputs, linking
@@ -39,6 +39,18 @@ def test_model_table_needs_no_python_product_or_single_task(
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
 
 
+def test_a_dense_matrix_reads_a_feature_once_for_all_its_levels(spark, plan_of):
+    levels = [*map(str, range(150)), None]
+    slots = (encoding.Slot(no, "n", encoding.INDICATOR, level) for no, level in enumerate(levels))
+    rows = workspace.materialize(spark.range(148, 152).selectExpr("id", "nullif(id, 151) AS n"))
+    dense = encoding.apply_one_hot(rows, encoding.Encoder(tuple(slots)), ["id"])
+    assert plan_of(dense).count("as string") == 1
+    expected = {148: 148, 149: 149, 150: None, 151: 150}
+    assert {row[0]: row[1:] for row in dense.collect()} == {
+        key: tuple(float(no == slot) for no in range(151)) for key, slot in expected.items()
+    }
+
+
 def test_score_filters_reach_the_scan(spark, small_dir, plan_of):
     (pushed,) = re.findall("PushedFilters.*", plan_of(evaluation.threshold_sweep(spark, small_dir)))
     assert "LessThanOrEqual(score,1.0)" in pushed and "In(outcome" in pushed
