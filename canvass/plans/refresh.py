@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.models.model import ResponseModel
+from canvass.operators.frames import union_all
 from canvass.operators.sizing import use_idle_cores
 from canvass.plans.namesakes import NAME_HASH, Namesakes, with_name_hash
 from canvass.plans.prepare import CustomerFiles, with_name_parts
@@ -43,14 +44,16 @@ def refresh_target_list(
     spark = files.mortgage.sparkSession
     scores = stored_scores(spark, output)
     digests = KeyedTable(spark, f"{output}/names", [NAME_HASH])
+    names = _name_digests(files, model, cutoff)
     if not digests.tags():
         earlier = replace(
             files,
             campaign=files.campaign.where(_is_before(CAMPAIGN, cutoff)),
             mortgage=files.mortgage.where(_is_before(MORTGAGE, cutoff)),
         )
-        _catch_up(earlier, model, scores, digests)
-    _catch_up(files, model, scores, digests)
+        earlier_names = names.select(NAME_HASH, F.col("earlier_digest").alias("digest")).dropna()
+        _catch_up(earlier, model, earlier_names, scores, digests)
+    _catch_up(files, model, names.select(NAME_HASH, "digest"), scores, digests)
     new, tags = scores.read(), scores.tags()
     old = scores.read(before=tags[-1]) if len(tags) > 1 else new
     storage.write_table(target_list(new), f"{output}/targets")
@@ -61,21 +64,43 @@ def _is_before(feed: Feed, cutoff: date) -> Column:
     return F.to_date(feed.timestamp) < F.lit(cutoff)
 
 
-def _catch_up(
-    files: CustomerFiles, model: ResponseModel, scores: KeyedTable, digests: KeyedTable
-) -> None:
-    """Score the names whose digest is not the stored one, and then store their digests."""
+def _with_name_hashes(files: CustomerFiles) -> tuple[DataFrame, DataFrame]:
+    """The campaign rows without their answers, and the mortgage rows."""
     named = with_name_parts(use_idle_cores(files.mortgage, MORTGAGE.row_id), files.lenient)
-    campaign = with_name_hash(files.campaign.drop(RESPONSE))
     mortgage = with_name_hash(named).select(*files.mortgage.columns, NAME_HASH)
+    return with_name_hash(files.campaign.drop(RESPONSE)), mortgage
+
+
+def _name_digests(files: CustomerFiles, model: ResponseModel, cutoff: date) -> DataFrame:
+    """Per name, in one scan: its ``digest``, and the ``earlier_digest`` if it had rows by then."""
     settings = f"{model.digest()} {_checksum(files.lookup)} {files.as_of} {files.lenient}"
-    rows = campaign.select(NAME_HASH, _row_hash()).union(mortgage.select(NAME_HASH, _row_hash()))
-    digest = F.xxhash64(F.lit(settings), F.bit_xor("row_hash")).alias("digest")
-    current = materialize(rows.groupBy(NAME_HASH).agg(digest))
+    hashes = union_all(
+        rows.select(NAME_HASH, _row_hash(rows), _is_before(feed, cutoff).alias("is_earlier"))
+        for rows, feed in zip(_with_name_hashes(files), (CAMPAIGN, MORTGAGE))
+    )
 
+    def digest(row_hash: Column) -> Column:
+        combined = F.bit_xor(row_hash)
+        return F.when(combined.isNotNull(), F.xxhash64(F.lit(settings), combined))
+
+    earlier = digest(F.when(F.col("is_earlier"), F.col("row_hash"))).alias("earlier_digest")
+    whole = digest(F.col("row_hash")).alias("digest")
+    return materialize(hashes.groupBy(NAME_HASH).agg(whole, earlier))
+
+
+def _catch_up(
+    files: CustomerFiles,
+    model: ResponseModel,
+    current: DataFrame,
+    scores: KeyedTable,
+    digests: KeyedTable,
+) -> None:
+    """Score the names whose ``current`` digest is not the stored one, and then store those."""
+    campaign, mortgage = _with_name_hashes(files)
     applied, scored = digests.tags(), scores.tags()
-    known = digests.read() if applied else current.limit(0)
-    changed = materialize(changes_between(known, current, digests.keys))
+    changed = current
+    if applied:
+        changed = materialize(changes_between(digests.read(), current, digests.keys))
     # After a stop between the two commits below, the digests no longer say what was scored.
     is_in_step = applied[-1:] == scored[-1:]
     if applied and is_in_step and changed.isEmpty():
@@ -93,13 +118,14 @@ def _catch_up(
     digests.apply(tag, changed)
 
 
-def _row_hash() -> Column:
-    """Of all columns. As JSON, a value cannot be mistaken for the same one in a null's place."""
-    return F.xxhash64(F.to_json(F.struct("*"))).alias("row_hash")
+def _row_hash(rows: DataFrame) -> Column:
+    """Of all columns. Nulls are marked, so that a value cannot be mistaken for its neighbour's."""
+    marked = (part for name in rows.columns for part in (F.isnull(name), name))
+    return F.xxhash64(*marked).alias("row_hash")
 
 
 def _checksum(rows: DataFrame) -> int | None:
-    return rows.select(_row_hash()).distinct().agg(F.bit_xor("row_hash")).first()[0]
+    return rows.select(_row_hash(rows)).distinct().agg(F.bit_xor("row_hash")).first()[0]
 
 
 def _list_changes(old: DataFrame, new: DataFrame) -> DataFrame:

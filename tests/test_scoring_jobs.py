@@ -124,6 +124,13 @@ def test_refresh_reaches_the_scores_of_a_full_run_and_can_be_repeated(spark, awk
     assert_same_rows(stored.read().select(*IDS, *SCORES), full)
 
 
+def test_a_first_refresh_digests_the_files_once(spark, small_dir, tmp_path, monkeypatch):
+    hashed, row_hash = [], refresh._row_hash
+    monkeypatch.setattr(refresh, "_row_hash", lambda *args: hashed.append(args) or row_hash(*args))
+    updates.refresh_target_list(spark, small_dir, str(tmp_path))
+    assert len(hashed) == len(["campaign", "mortgage", "post_towns"])
+
+
 def test_the_store_equals_a_full_run_after_every_kind_of_change(
     spark, small_dir, tmp_path, monkeypatch
 ):
