@@ -7,37 +7,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.operators.joins import candidate_join, join_back, salts_used
+from canvass.operators.joins import candidate_join, join_back, large_blocks, lookup_join, salts_used
+from canvass.operators.linkage import CROWD
 from canvass.workspace import materialize
 
+# How one edit can change the length of a text.
+_GROWTHS = (-1, 0, 1)
 
-def _signatures(df: DataFrame, exact: Sequence[str], text: str) -> DataFrame:
-    """One row for the text itself and one for each way of deleting a character from it."""
+
+def _halves(df: DataFrame, exact: Sequence[str], text: str, growths: Sequence[int]) -> DataFrame:
+    """One row per ``_block``: either end of the text, as the half of a text so much longer."""
+    blocks = []
+    for growth in growths:
+        length = F.length(text) + growth
+        front = F.shiftright(length, 1)
+        ends = F.left(text, front), F.right(text, length - front)
+        blocks += [F.xxhash64(*exact, length, F.lit(no), end) for no, end in enumerate(ends)]
+    return df.withColumn("_block", F.explode(F.array(*blocks)))
+
+
+def _split_crowds(halves: DataFrame, crowded: DataFrame, text: str) -> DataFrame:
+    """Replace a crowded block by one for the text and one for each deletion of a character."""
 
     def without(position: Column) -> Column:
-        return F.xxhash64(*exact, F.overlay(text, F.lit(""), position, 1))
+        return F.xxhash64("_block", F.overlay(text, F.lit(""), position, 1))
 
     variants = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
-    return df.withColumn("_signature", F.explode(variants))
+    marked = lookup_join(halves, crowded.withColumn("_crowded", F.lit(True)), ["_block"], text)
+    blocks = F.when(F.col("_crowded"), variants).otherwise(F.array("_block"))
+    return marked.withColumn("_block", F.explode(blocks)).drop("_crowded")
 
 
 def one_edit_join(
-    left: DataFrame, right: DataFrame, exact: Sequence[str], text: str, left_id: str, right_id: str
+    left: DataFrame,
+    right: DataFrame,
+    exact: Sequence[str],
+    text: str,
+    left_id: str,
+    right_id: str,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """All pairs that agree in ``exact`` and whose ``text`` is at most one edit apart.
 
-    Adds ``edits``, 0 or 1. Two such texts become equal when at most one character is deleted
-    from each, so the distinct spellings meet in an equi-join on their deletions. Spellings that
-    are further apart are hardly ever compared, however many share the ``exact`` columns.
-    Both tables are read several times.
+    Adds ``edits``, 0 or 1. An edit leaves one half of a text as it was, so the distinct spellings
+    meet in an equi-join on their halves. Where more than ``crowd`` rows share a half, they meet on
+    their deletions instead: two such texts become equal when at most one character is deleted from
+    each. That takes a row per character, but hardly ever compares spellings that are further apart,
+    however many are alike. Both tables are read several times.
     """
     keys = [*exact, text]
+    asking = _halves(left.dropna(subset=keys), exact, text, _GROWTHS)
     right = right.dropna(subset=keys).withColumnRenamed(text, "_near")
+    crowded = large_blocks(asking, _halves(right, exact, "_near", [0]), crowd).select("_block")
+
     spellings = left.dropna(subset=keys).groupBy(*keys).agg(salts_used(left_id))
-    targets = right.select(*exact, "_near").distinct()
+    sides = {
+        text: _halves(spellings, exact, text, _GROWTHS),
+        "_near": _halves(right.select(*exact, "_near").distinct(), exact, "_near", [0]),
+    }
+    if not crowded.isEmpty():
+        sides = {name: _split_crowds(rows, crowded, name) for name, rows in sides.items()}
     near = (
-        _signatures(spellings, exact, text)
-        .join(_signatures(targets, exact, "_near"), ["_signature", *exact])
+        sides[text]
+        .join(sides["_near"], ["_block", *exact])
         .select(*keys, "_near", "_salts", F.levenshtein(text, "_near", 1).alias("edits"))
         .where(F.col("edits") >= 0)
         .dropDuplicates([*keys, "_near"])

@@ -185,6 +185,24 @@ def test_one_edit_join_misses_no_pair(table):
     )
 
 
+@pytest.mark.parametrize("crowd", [0, 12, 1000])
+def test_one_edit_join_finds_the_same_pairs_by_halves_and_by_deletions(table, crowd):
+    words = ["".join(letters) for n in range(6) for letters in product("aé", repeat=n)]
+    left, right = (table(f"{i} long, word string", list(enumerate(words))) for i in IDS)
+    every = left.crossJoin(right.withColumnRenamed("word", "other"))
+    expected = every.selectExpr(*IDS, "levenshtein(word, other) AS edits").where("edits <= 1")
+    found = one_edit_join(left, right, [], "word", *IDS, crowd).select(*IDS, "edits")
+    assert_same_rows(found, rows_of(expected))
+
+
+def test_uncrowded_spellings_are_not_copied_for_each_character(table, monkeypatch, capsys):
+    monkeypatch.setattr("canvass.operators.fuzzy.materialize", lambda df: df.explain() or df)
+    left, right = (table(f"{i} long, word string", [(1, "abcdefghij" + i[0])]) for i in IDS)
+    assert rows_of(one_edit_join(left, right, [], "word", *IDS).select("edits")) == [(1,)]
+    plan = capsys.readouterr().out
+    assert "levenshtein" in plan and "overlay" not in plan
+
+
 def test_connected_components_follow_long_paths(table):
     nodes = random.Random(9).sample(range(1000), 130)
     paths = [nodes[:100], nodes[100:128], nodes[128:]]
