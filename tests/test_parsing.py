@@ -235,3 +235,14 @@ def test_nan_is_not_positive(check):
         {0.1: 1, 0.0: 0, -1.0: 0, float("nan"): 0, None: 0},
         kind="double",
     )
+
+
+def test_sparing_standard_dates_the_other_readings_changes_no_date(table):
+    texts = ["1980-03-04", "03/04/1980", "23/04/1980", "3rd of May 1970", "03/05/70", "soon", None]
+    rows = table("id int, dob string", list(enumerate(texts)))
+    flagged, spared = (
+        parsing.parse_free_form_dates(rows, "dob", preset.AS_OF, "id", flag_ambiguous=flag)
+        for flag in (True, False)
+    )
+    assert sorted(spared.collect()) == sorted(flagged.drop("ambiguous").collect())
+    assert spared.where("birth_date IS NOT NULL").count() == 5
