@@ -13,6 +13,8 @@ import pyarrow as pa
 from canvass.operators.encoding import Packing
 
 LEAF = -1
+# A batch remembers the outcomes of splits in up to this many bytes.
+REMEMBERED_BYTES = 2**25
 
 
 class Node(NamedTuple):
@@ -111,11 +113,19 @@ class Matrix:
 
     def __init__(self, packed: np.ndarray, packing: Packing) -> None:
         self.packed, self.packing, self.rows = packed, packing, packed.shape[1]
+        self._outcomes: dict[tuple[int, float, bool], np.ndarray] = {}
 
     def column(self, slot: int) -> np.ndarray:
         entry, code = self.packing[slot]
         return self.packed[entry] if code is None else self.packed[entry] == code
 
     def goes_left(self, node: Node) -> np.ndarray:
-        values = self.column(node.slot)
-        return ~(values >= node.threshold) if node.missing_left else values < node.threshold
+        """The result is shared and read-only, since the trees of a forest repeat their splits."""
+        split = node.slot, node.threshold, node.missing_left
+        if (outcome := self._outcomes.get(split)) is None:
+            values = self.column(node.slot)
+            outcome = ~(values >= node.threshold) if node.missing_left else values < node.threshold
+            outcome.flags.writeable = False
+            if len(self._outcomes) * self.rows < REMEMBERED_BYTES:
+                self._outcomes[split] = outcome
+        return outcome

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from canvass.models import forest
 from canvass.models.forest import LEAF, Matrix, Node, _leaf_reached
 
 
@@ -15,3 +16,14 @@ def test_rows_find_their_leaves_in_as_few_bytes_as_the_tree_needs(splits, bytes_
     reached = _leaf_reached([*nodes, leaf], 0, matrix)
     assert reached.tolist() == [*range(1, 2 * splits, 2), 2 * splits]
     assert reached.itemsize == bytes_per_row
+
+
+def test_a_repeated_split_is_compared_once_while_there_is_room(monkeypatch):
+    monkeypatch.setattr(forest, "REMEMBERED_BYTES", 6)
+    matrix = Matrix(np.array([[0.0, 1.0, np.nan]]), {0: (0, None)})
+    first = Node(0, 1.0, 1, 2, False, 0.0, 1.0, 1.0)
+    splits = [first, first._replace(missing_left=True), first._replace(threshold=2.0)]
+    outcomes = list(map(matrix.goes_left, splits))
+    assert np.array(outcomes, int).tolist() == [[1, 0, 0], [1, 0, 1], [1, 1, 0]]
+    again = [matrix.goes_left(split._replace(left_no=5, right_no=6)) for split in splits]
+    assert [a is b for a, b in zip(again, outcomes)] == [True, True, False]
