@@ -222,7 +222,8 @@ def compare_without_features(
 
     def measured(name: str, variant: TrainingSet) -> DataFrame:
         model = fit_model(variant, f"{output}/{name}", params)
-        return holdout_metrics(materialize(variant.predictions(model)), params.trees).select(
+        on_test_part = replace(variant, rows=variant.test).predictions(model)
+        return holdout_metrics(materialize(on_test_part), params.trees).select(
             F.lit(name).alias("variant"),
             F.lit(len(variant.features.names)).alias("feature_count"),
             "trees",
